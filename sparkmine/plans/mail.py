@@ -24,13 +24,27 @@ def subjects(spark: SparkSession, data_dir: str) -> DataFrame:
 class CountModel:
     """Priors, wide term counts and class labels trained on a subjects table."""
 
-    def __init__(self, docs: DataFrame):
+    def __init__(self, docs: DataFrame | None = None):
+        if docs is None:
+            return
         train = ops.training_set(docs)
         self.train = train
         self.priors = ops.class_priors(train).cache()
         self.labels = ops.class_labels(self.priors)
         self.wide = ops.wide_term_counts(train, self.labels).cache()
 
+    def save(self, path: str) -> None:
+        self.priors.write.mode("overwrite").parquet(f"{path}/priors")
+        self.wide.write.mode("overwrite").parquet(f"{path}/counts")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "CountModel":
+        model = cls()
+        model.priors = spark.read.parquet(f"{path}/priors").cache()
+        model.labels = ops.class_labels(model.priors)
+        model.wide = spark.read.parquet(f"{path}/counts").cache()
+        return model
+
     def score(self, docs: DataFrame) -> DataFrame:
         rows = docs.filter(F.col("subject").isNotNull())
         return ops.score(rows, self.wide, self.priors, self.labels)

@@ -141,3 +141,9 @@ def remove_own(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists and is a file rather than a folder."""
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath)) and not fs.getFileStatus(hpath).isDirectory()
