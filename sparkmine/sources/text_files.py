@@ -94,8 +94,12 @@ def read_vectors(spark: SparkSession, path: str, dims: int = 30) -> DataFrame:
 
 
 def read_labeled_text(spark: SparkSession, path: str) -> DataFrame:
-    """``text, label`` from a two-column quoted CSV without a header."""
-    return spark.read.csv(path, schema="text string, label string", escape='"', multiLine=True)
+    """``text, label`` from a two-column quoted CSV without a header.
+
+    An empty text field is an empty text, not a missing one.
+    """
+    raw = spark.read.csv(path, schema="text string, label string", escape='"', multiLine=True)
+    return raw.select(F.coalesce("text", F.lit("")).alias("text"), "label")
 
 
 def read_time_series(spark: SparkSession, path: str, formats: Sequence[str]) -> DataFrame:

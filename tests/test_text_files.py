@@ -63,14 +63,16 @@ def test_vectors_and_labels(spark, tmp_path):
 def test_labeled_text_round_trip(spark, sf001, tmp_path):
     subjects = read_table(spark, sf001, "mail_subjects").select(
         F.col("subject").alias("text"), "label").filter(F.col("text").isNotNull())
-    subjects.coalesce(1).write.csv(str(tmp_path / "s"), escape='"', quoteAll=True)
+    subjects.coalesce(1).write.csv(str(tmp_path / "s"), escape='"', quoteAll=True,
+                                   ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     got = tf.read_labeled_text(spark, str(tmp_path / "s"))
     assert spark_rows(got) == spark_rows(subjects)
 
 
 def test_observations_round_trip(spark, sf001, tmp_path):
     rows = read_table(spark, sf001, "load_readings").drop("station_id")
-    rows.coalesce(1).write.csv(str(tmp_path / "o"), header=True, nullValue="N/A")
+    rows.coalesce(1).write.csv(str(tmp_path / "o"), header=True, nullValue="N/A",
+                               ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     got = tf.read_observations(spark, str(tmp_path / "o"))
     want = rows.select(*[F.when(F.col(c) != "N/A", F.col(c)).alias(c)
                          if t == "string" else F.col(c) for c, t in rows.dtypes])
