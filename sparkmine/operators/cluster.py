@@ -7,6 +7,7 @@ needs no join and no shuffle; each Lloyd round is one partial aggregation.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
 
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.functions.vectors import nearest_centre
-from sparkmine.session import list_children, path_exists
+from sparkmine.session import list_children, path_exists, read_marker, write_marker
 
 
 def mllib_kmeans(points: DataFrame, k: int = 2, max_iter: int = 20, tol: float = 1e-4,
@@ -109,20 +110,21 @@ def lloyd(points: DataFrame, centres: Sequence[Sequence[float]], tol: float = 1e
 
 def _save_round(spark: SparkSession, state_dir: str, rounds: int,
                 centres: list[list[float]], done: bool) -> None:
-    rows = [(rounds, i, c, done) for i, c in enumerate(centres)]
-    (spark.createDataFrame(rows, "round int, cluster int, center array<double>, done boolean")
-     .coalesce(1).write.mode("overwrite").parquet(f"{state_dir}/round={rounds:05d}"))
+    # k centres are model-sized: one small JSON file per round, no Spark job.
+    text = json.dumps({"round": rounds, "centres": centres, "done": done})
+    write_marker(spark, f"{state_dir}/round={rounds:05d}.json", text)
 
 
 def _load_last_round(spark: SparkSession, state_dir: str):
     if not path_exists(spark, state_dir):
         return None
-    done_rounds = [name for name in list_children(spark, state_dir)
-                   if name.startswith("round=")
-                   and path_exists(spark, f"{state_dir}/{name}/_SUCCESS")]
-    if not done_rounds:
-        return None
-    last = sorted(done_rounds)[-1]
-    rows = sorted(spark.read.parquet(f"{state_dir}/{last}").collect(), key=lambda r: r.cluster)
-    return (int(last.split("=")[1]), [[float(x) for x in r.center] for r in rows],
-            bool(rows[0].done))
+    saved = sorted(name for name in list_children(spark, state_dir)
+                   if name.startswith("round=") and name.endswith(".json"))
+    for name in reversed(saved):
+        text = read_marker(spark, f"{state_dir}/{name}")
+        try:
+            state = json.loads(text)
+        except (TypeError, ValueError):
+            continue
+        return int(state["round"]), state["centres"], bool(state["done"])
+    return None

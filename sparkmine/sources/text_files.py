@@ -1,8 +1,8 @@
 """Loaders for the delimited text files the mining jobs were first written for.
 
 Each is a whole-file Spark read followed by column expressions; none collects
-anything. Where "the last line wins", the line's position comes from the file
-path and row index Spark reports for it.
+anything. Where "the last line wins", a line's position is its file path and
+a per-partition increasing id, which follows line order within a file.
 """
 
 from __future__ import annotations
