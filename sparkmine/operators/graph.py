@@ -219,8 +219,9 @@ def minimum_spanning_forest(vertices: DataFrame, edges: DataFrame, vid: str = "i
         lo_c = labels.select(F.col("node").alias("lo"), F.col("comp").alias("c_lo"))
         hi_c = labels.select(F.col("node").alias("hi"), F.col("comp").alias("c_hi"))
         crossing = (graph.join(lo_c, "lo").join(hi_c, "hi")
-                    .filter(F.col("c_lo") != F.col("c_hi")))
+                    .filter(F.col("c_lo") != F.col("c_hi"))).persist()
         if crossing.isEmpty():
+            crossing.unpersist()
             break
         if round_no >= max_rounds:
             raise RoundLimitExceeded(f"forest not complete after {max_rounds} rounds")
@@ -241,4 +242,5 @@ def minimum_spanning_forest(vertices: DataFrame, edges: DataFrame, vid: str = "i
                            labels=new_labels,
                            forest=forest.unionByName(chosen.withColumn("round", F.lit(round_no))))
         graph, labels, forest = state["graph"], state["labels"], state["forest"]
+        crossing.unpersist()
     return forest.select(F.col("lo").alias("src"), F.col("hi").alias("dst"), "weight")
