@@ -72,13 +72,18 @@ def term_class_counts(wide: DataFrame, labels: list[str]) -> DataFrame:
 
 
 def score(docs: DataFrame, wide: DataFrame, priors: DataFrame, labels: list[str],
-          key: str = "msg_id", text: str = "subject") -> DataFrame:
+          key: str = "msg_id", text: str = "subject", scoring: str = "squared",
+          smoothing: float = 0.0) -> DataFrame:
     """``key, prediction, log_score`` for every row of ``docs``.
 
     Terms outside the vocabulary are skipped. The prediction is the class with
     the highest positive score, ties to the lowest label; null when every class
-    has a zero count.
+    has a zero count. ``scoring="standard"`` instead scores naive Bayes over
+    document presence, ``P(c) * prod_t (n(t, c) + a) / (N_c + 2a)`` with
+    ``a = smoothing`` and ``N_c`` the class's training documents.
     """
+    if scoring == "standard":
+        return _score_standard(docs, wide, priors, labels, key, text, smoothing)
     vocabulary = wide.count()
     prior = {r["label"]: r["prior"] for r in priors.collect()}
     terms = docs.select(key, F.explode(distinct_terms(F.col(text))).alias("term"))
@@ -106,6 +111,35 @@ def score(docs: DataFrame, wide: DataFrame, priors: DataFrame, labels: list[str]
         key, F.col("_best.label").alias("prediction"), F.col("_best.s").alias("log_score"))
 
 
+def _score_standard(docs: DataFrame, wide: DataFrame, priors: DataFrame, labels: list[str],
+                    key: str, text: str, smoothing: float) -> DataFrame:
+    stats = {r["label"]: (r["prior"], r["n_docs"]) for r in priors.collect()}
+    terms = docs.select(key, F.explode(distinct_terms(F.col(text))).alias("term"))
+    matched = terms.join(wide, "term")
+    aggs = [F.count(F.lit(1)).alias("_k")]
+    for i in range(len(labels)):
+        n = F.col(_count_col(i)).cast("double") + F.lit(float(smoothing))
+        aggs.append(F.sum(F.when(n == 0, 1).otherwise(0)).alias(f"_z{i}"))
+        aggs.append(F.sum(F.when(n > 0, F.log(n))).alias(f"_l{i}"))
+    per_doc = matched.groupBy(key).agg(*aggs)
+    scored = docs.select(key).join(per_doc, key, "left")
+    candidates = []
+    for i, c in enumerate(labels):
+        p, n_c = stats[c]
+        denom = n_c + 2.0 * smoothing
+        if p <= 0 or denom <= 0:
+            continue
+        k = F.coalesce(F.col("_k"), F.lit(0))
+        log_score = (F.lit(math.log(p)) + F.coalesce(F.col(f"_l{i}"), F.lit(0.0))
+                     - k * F.lit(math.log(denom)))
+        alive = F.coalesce(F.col(f"_z{i}"), F.lit(0)) == 0
+        candidates.append(F.when(alive, F.struct(
+            log_score.alias("s"), F.lit(-i).alias("o"), F.lit(c).alias("label"))))
+    best = F.array_max(F.filter(F.array(*candidates), lambda x: x.isNotNull()))
+    return scored.select(key, best.alias("_best")).select(
+        key, F.col("_best.label").alias("prediction"), F.col("_best.s").alias("log_score"))
+
+
 def class_metrics(pairs: DataFrame, labels: list[str], label: str = "label",
                   prediction: str = "prediction") -> DataFrame:
     """``label, precision, recall, accuracy`` over (label, prediction) rows.

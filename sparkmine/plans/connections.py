@@ -7,10 +7,11 @@ numbers are set aside. Repeated rows count each time.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmine.functions.vectors import has_no_nulls
 from sparkmine.operators import cluster as ops
 from sparkmine.session import input_fingerprint, new_run_dir, stable_dir
 from sparkmine.sources.tables import CONN_NUMERIC_COLUMNS, read_table, table_path
@@ -26,15 +27,23 @@ def _with_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("conn_id", F.array(*CONN_NUMERIC_COLUMNS).alias("features"), "label")
 
 
+def _all_present() -> F.Column:
+    # Plain per-column tests, so the scan can skip rows by Parquet statistics.
+    return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in CONN_NUMERIC_COLUMNS])
+
+
 def vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """``conn_id, features, label`` for rows whose twelve numbers are all present."""
-    return _with_vectors(spark, data_dir).filter(has_no_nulls(F.col("features")))
+    rows = read_table(spark, data_dir, "conn_records",
+                      columns=["conn_id", *CONN_NUMERIC_COLUMNS, "label"])
+    return rows.filter(_all_present()).select(
+        "conn_id", F.array(*CONN_NUMERIC_COLUMNS).alias("features"), "label")
 
 
 def connection_vectors(spark: SparkSession, data_dir: str,
                        reject_dir: str | None = None) -> DataFrame:
     """The vectors; rows with a null number are written aside with their count."""
-    rejected = _with_vectors(spark, data_dir).filter(~has_no_nulls(F.col("features")))
+    rejected = _with_vectors(spark, data_dir).filter(~_all_present())
     out = reject_dir or new_run_dir(spark, "connection_vectors_rejected")
     (rejected.withColumn("reason", F.lit("null numeric field"))
      .write.mode("errorifexists").parquet(f"{out}/rows"))

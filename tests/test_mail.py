@@ -116,3 +116,18 @@ def test_training_accuracy_shape(spark, sf001):
     assert sorted(r.label for r in rows) == ["ham", "spam"]
     assert all(0 <= r.precision <= 1 and 0 <= r.recall <= 1 for r in rows)
     assert len({r.accuracy for r in rows}) == 1
+
+
+def test_standard_scoring_with_smoothing(spark):
+    model = model_for(spark, TRAIN)
+    q = spark.createDataFrame([(100, "easy cash report"), (101, "unseen words here")],
+                              "msg_id long, subject string")
+    got = {r.msg_id: (r.prediction, r.log_score) for r in
+           ops.score(q, model.wide, model.priors, model.labels, scoring="standard",
+                     smoothing=1.0).collect()}
+    # spam: 0.4 * (3/4)(2/4)(1/4); ham: 0.6 * (2/5)(1/5)(3/5), each count +1 over N_c + 2.
+    spam = math.log(0.4 * (3 / 4) * (2 / 4) * (1 / 4))
+    ham = math.log(0.6 * (2 / 5) * (1 / 5) * (3 / 5))
+    assert got[100][0] == ("spam" if spam > ham else "ham")
+    assert got[100][1] == pytest.approx(max(spam, ham))
+    assert got[101] == ("ham", pytest.approx(math.log(0.6)))
