@@ -48,7 +48,7 @@ def article_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.lemmatize(articles(spark, data_dir), stop_words(spark, data_dir))
 
 
-# Reference SQL (DuckDB). Tokens split on Unicode white space and punctuation.
+# Result SQL (DuckDB). Tokens split on Unicode white space and punctuation.
 
 _TERMS = r"""
 WITH sw AS (SELECT list(word) AS words FROM stop_words)

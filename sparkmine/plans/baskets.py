@@ -151,7 +151,7 @@ def apriori_itemsets(spark: SparkSession, data_dir: str,
     return ops.frequent_itemsets(baskets, min_count, n, max_size=8, on_level=write_level)
 
 
-# Reference SQL (DuckDB) for the jobs whose result SQL can state directly.
+# Result SQL (DuckDB) for the jobs whose result SQL can state directly.
 # Each reads the raw tables as views named after them.
 
 _PARSED_BASKETS = """

@@ -107,7 +107,7 @@ def label_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.group_means(vectors(spark, data_dir), "label", DIMS)
 
 
-# Reference SQL (DuckDB).
+# Result SQL (DuckDB).
 
 _VECTORS = """
 WITH v AS (

@@ -109,7 +109,7 @@ def grid_lines_clean(spark: SparkSession, data_dir: str, output_dir: str | None
     return spark.read.parquet(f"{out}/lines")
 
 
-# Reference SQL (DuckDB).
+# Result SQL (DuckDB).
 
 GRID_LINES_CLEAN_SQL = """
 SELECT src, dst, min(weight) AS weight, count(*)::BIGINT AS copies

@@ -120,7 +120,7 @@ def station_load_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
                          "load")
 
 
-# Reference SQL (DuckDB).
+# Result SQL (DuckDB).
 
 _TOKENS = """
 WITH tok AS (

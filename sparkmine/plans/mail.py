@@ -88,7 +88,7 @@ def spam_training_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.class_metrics(pairs, model.labels)
 
 
-# Reference SQL (DuckDB). Terms split on runs of Unicode white space.
+# Result SQL (DuckDB). Terms split on runs of Unicode white space.
 
 _TRAINING = r"""
 WITH last_rows AS (

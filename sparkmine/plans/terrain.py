@@ -125,7 +125,7 @@ def knn_cover_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.majority_vote(_neighbours(spark, data_dir), "cover_type")
 
 
-# Reference SQL (DuckDB).
+# Result SQL (DuckDB).
 
 _POINTS = """
 WITH ok AS (

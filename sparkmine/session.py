@@ -80,8 +80,14 @@ def input_fingerprint(spark: SparkSession, *paths: str) -> str:
 
 
 def stable_dir(spark: SparkSession, job: str, *key_parts: object) -> str:
-    """A folder that the same job on the same input finds again after a stop."""
-    key = hashlib.sha1("|".join(map(str, key_parts)).encode()).hexdigest()[:16]
+    """A folder that the same job on the same input finds again after a stop.
+
+    The library version is part of the key, so state saved by another version
+    of the code is never resumed.
+    """
+    from sparkmine import __version__
+
+    key = hashlib.sha1("|".join(map(str, (__version__, *key_parts))).encode()).hexdigest()[:16]
     return f"{work_root(spark)}/{job}/state-{key}"
 
 

@@ -12,7 +12,7 @@ from sparkmine.plans import load as plans
 from sparkmine.sources.tables import LOAD_READINGS_SCHEMA, SchemaMismatch, read_table
 
 
-def reference_smooth(x, window):
+def direct_smooth(x, window):
     """Direct evaluation of the reflected-end Hamming smoother."""
     x = np.asarray(x, dtype=float)
     n = len(x)
@@ -65,7 +65,7 @@ def test_smoothing_matches_direct_sum(spark):
     out = smooth_series(df, ["k"], [F.col("t")], "v").collect()
     got = {(r.k, r.t): r.smoothed for r in out}
     for k, xs in series.items():
-        want = reference_smooth(xs, len(xs))
+        want = direct_smooth(xs, len(xs))
         assert [got[(k, i)] for i in range(len(xs))] == pytest.approx(list(want), abs=1e-7)
     # A constant series smooths to itself.
     assert all(abs(got[(4, i)] - 3.5) < 1e-9 for i in range(9))
@@ -82,7 +82,7 @@ def test_smoothing_with_blocks(spark):
         out = smooth_series(df, ["k"], [F.col("t")], "v", window_len=11).orderBy("t").collect()
     finally:
         series.BLOCK = old
-    assert [r.smoothed for r in out] == pytest.approx(list(reference_smooth(xs, 11)), abs=1e-7)
+    assert [r.smoothed for r in out] == pytest.approx(list(direct_smooth(xs, 11)), abs=1e-7)
 
 
 def test_schema_is_checked(spark, tmp_path):
@@ -118,5 +118,5 @@ def test_station_smoothing_per_station(spark, sf0001):
     for rows in by_station.values():
         rows.sort()
         xs = [r[2] for r in rows]
-        want = reference_smooth(xs, len(xs))
+        want = direct_smooth(xs, len(xs))
         assert [r[3] for r in rows] == pytest.approx(list(want), rel=1e-9, abs=1e-6)
