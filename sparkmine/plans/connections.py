@@ -91,6 +91,21 @@ def lloyd_kmeans(spark: SparkSession, data_dir: str, state_dir: str | None = Non
     return counts.select("cluster", "center", "n", F.lit(rounds).cast("int").alias("rounds"))
 
 
+def connection_cluster_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``cluster, label, n``: connections of each label in each Lloyd cluster.
+
+    Clusters are those of ``lloyd_kmeans`` (its saved rounds are reused), so
+    the label mix shows which kinds of traffic each cluster gathers.
+    """
+    points = vectors(spark, data_dir).persist()
+    start = starting_centres(points)
+    state = stable_dir(spark, "lloyd_kmeans",
+                       input_fingerprint(spark, table_path(data_dir, "conn_records")), start)
+    centres, _ = ops.lloyd(points, start, tol=1e-8, max_rounds=100, state_dir=state)
+    return (ops.assign_clusters(points, centres).groupBy("cluster", "label")
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
 def nearest_centre_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """``conn_id, cluster, distance`` to the nearest of the five starting centres.
 

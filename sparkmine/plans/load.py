@@ -51,6 +51,18 @@ def condition_patterns(df: DataFrame, support: str = TEN_PERCENT) -> DataFrame:
     return found.orderBy("items")
 
 
+def condition_patterns_fpgrowth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frequent condition combinations over all readings via MLlib's FP-growth.
+
+    Same result as ``load_condition_patterns``: MLlib's parallel FP-growth
+    mines the unmerged token baskets at 10% support.
+    """
+    baskets = tokenised(readings(spark, data_dir)).select(F.col("tokens").alias("items"))
+    n = baskets.count()
+    found = ops.fpgrowth_itemsets(baskets, ops.min_count_for(TEN_PERCENT, n), n)
+    return found.orderBy("items")
+
+
 def high_load(df: DataFrame, threshold: float = HIGH_LOAD_KW) -> DataFrame:
     """Readings whose load is strictly above ``threshold``; null loads drop out."""
     return df.filter(F.col("load") > F.lit(threshold))

@@ -64,3 +64,12 @@ def test_model_jobs(spark, sf0001):
     scores = plans.clustering_score(spark, sf0001).collect()
     assert [r.k for r in scores] == [2, 5, 10, 20, 40]
     assert all(r.score >= 0 for r in scores)
+
+
+def test_cluster_label_mix(spark, sf001):
+    mix = plans.connection_cluster_labels(spark, sf001).collect()
+    sizes = {r.cluster: r.n for r in plans.lloyd_kmeans(spark, sf001).collect()}
+    per_cluster = {}
+    for r in mix:
+        per_cluster[r.cluster] = per_cluster.get(r.cluster, 0) + r.n
+    assert per_cluster == {c: n for c, n in sizes.items() if n}

@@ -120,3 +120,9 @@ def test_station_smoothing_per_station(spark, sf0001):
         xs = [r[2] for r in rows]
         want = direct_smooth(xs, len(xs))
         assert [r[3] for r in rows] == pytest.approx(list(want), rel=1e-9, abs=1e-6)
+
+
+def test_fpgrowth_patterns_agree(spark, sf001):
+    from sparkmine.plans import load as plans_load
+    assert spark_rows(plans_load.condition_patterns_fpgrowth(spark, sf001)) == \
+        spark_rows(plans_load.load_condition_patterns(spark, sf001))
