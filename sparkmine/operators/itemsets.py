@@ -105,15 +105,26 @@ def decode_ranks(itemsets: DataFrame, ranks: DataFrame, col: str = "ranks") -> D
             .drop("_key"))
 
 
-def pair_candidates(level1: DataFrame) -> DataFrame:
+def pair_candidates(level1: DataFrame, block: int = 1024) -> DataFrame:
     """All pairs of two different frequent items, as ascending rank lists.
 
-    The candidate set is the output itself, so this product of the frequent
-    items with themselves is sized by the result.
+    The pairs are the result itself, so their number is quadratic in the
+    frequent items. They are built by an equi-join over blocks of ``block``
+    consecutive ranks: an item in block i meets the items of every block
+    j >= i under the key (i, j), so each block pair is its own join group and
+    no side is broadcast whole.
     """
-    a = level1.select(F.element_at("ranks", 1).alias("a"))
-    b = level1.select(F.element_at("ranks", 1).alias("b"))
-    return a.join(b, F.col("a") < F.col("b")).select(F.array("a", "b").alias("ranks"))
+    ranks = level1.select(F.element_at("ranks", 1).alias("r"))
+    top = ranks.agg(F.max("r")).first()[0] or 0
+    last_block = max(0, (int(top) - 1) // block)
+    blk = F.floor((F.col("r") - 1) / block).cast("long")
+    left = ranks.select(F.col("r").alias("a"), blk.alias("i")).select(
+        "a", "i", F.explode(F.sequence("i", F.lit(last_block).cast("long"))).alias("j"))
+    right = ranks.select(F.col("r").alias("b"), blk.alias("j")).select(
+        "b", "j", F.explode(F.sequence(F.lit(0).cast("long"), "j")).alias("i"))
+    return (left.join(right, ["i", "j"])
+            .filter(F.col("a") < F.col("b"))
+            .select(F.array("a", "b").alias("ranks")))
 
 
 def extend_candidates(level: DataFrame, size: int) -> DataFrame:

@@ -135,3 +135,10 @@ def test_high_support_jobs(spark, sf001):
     ap = spark_rows(plans.apriori_itemsets(spark, sf001))
     assert fp and ap
     assert all(r[3] >= 0.85 - 1e-9 or r[3] * 7052 >= 5994 for r in fp)
+
+
+@pytest.mark.parametrize("block", [1, 3, 1024])
+def test_pair_candidates_blocks(spark, block):
+    level = spark.createDataFrame([([r],) for r in range(1, 12)], "ranks array<bigint>")
+    got = sorted(tuple(r.ranks) for r in ops.pair_candidates(level, block=block).collect())
+    assert got == [(a, b) for a in range(1, 12) for b in range(a + 1, 12)]
