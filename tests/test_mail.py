@@ -131,3 +131,10 @@ def test_standard_scoring_with_smoothing(spark):
     assert got[100][0] == ("spam" if spam > ham else "ham")
     assert got[100][1] == pytest.approx(max(spam, ham))
     assert got[101] == ("ham", pytest.approx(math.log(0.6)))
+
+
+def test_subject_terms_match_python_split(spark, odd_dir):
+    got = {r.msg_id: r.terms for r in plans.subject_terms(spark, odd_dir).collect()}
+    for r in plans.subjects(spark, odd_dir).collect():
+        text = (r.subject or "").lower()
+        assert got[r.msg_id] == list(dict.fromkeys(t for t in text.split() if len(t) > 3))
