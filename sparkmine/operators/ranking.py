@@ -7,8 +7,11 @@ within each partition; a row's position inside its partition comes from
 partition), and partition offsets come from a per-partition count, which has
 one row per partition.
 
-The order keys must be unique, so that a recomputed partition numbers its
-rows the same way.
+The order keys must be unique. Range bounds come from sampling the input,
+whose row order after a shuffle is not fixed, so two evaluations could place
+rows differently; the tagged rows are therefore checkpointed once, and both
+the partition counts and the numbering read that one copy (which also keeps
+the numbering stable if a task is recomputed).
 """
 
 from __future__ import annotations
@@ -28,7 +31,8 @@ def dense_number(df: DataFrame, order: list[Column], name: str,
     tagged = (ordered
               .withColumn("_mid", F.monotonically_increasing_id())
               .withColumn("_part", F.shiftright(F.col("_mid"), 33))
-              .withColumn("_local", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))))
+              .withColumn("_local", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)))
+              .checkpoint(eager=True))
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition, so this window is small by construction.
     offsets = sizes.select(

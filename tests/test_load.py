@@ -126,3 +126,32 @@ def test_fpgrowth_patterns_agree(spark, sf001):
     from sparkmine.plans import load as plans_load
     assert spark_rows(plans_load.condition_patterns_fpgrowth(spark, sf001)) == \
         spark_rows(plans_load.load_condition_patterns(spark, sf001))
+
+
+def test_station_smoothing_odd_rows(spark, odd_dir):
+    """Late corrections, repeats and nulls: smoothing follows the last reading per slot."""
+    got = {(r.station_id, r.date, r.time): r.smoothed
+           for r in plans.station_load_smoothing(spark, odd_dir).collect()}
+    latest = duckdb_rows(odd_dir, """
+        SELECT station_id, date, time, load FROM load_readings_numbered
+        QUALIFY row_number() OVER (PARTITION BY station_id, date, time
+                                   ORDER BY file_row_number DESC) = 1""", 12)
+    series = {}
+    for station, date, time, value in latest:
+        if time is not None and value is not None:
+            series.setdefault(station, []).append((date, time, value))
+    assert len(got) == sum(len(v) for v in series.values())
+    for station, rows in series.items():
+        rows.sort()
+        xs = np.array([r[2] for r in rows])
+        n = len(xs)
+        if n == 1:
+            want = xs
+        else:
+            ext = np.concatenate([2 * xs[0] - xs[n - 2::-1], xs, 2 * xs[-1] - xs[-1:-n:-1]])
+            weights = np.hamming(n)
+            full = np.convolve(ext, weights, "full")
+            h = (n - 1) // 2
+            want = np.array([full[i + h + n - 1] for i in range(n)]) / weights.sum()
+        for (date, time, _), value in zip(rows, want):
+            assert got[(station, date, time)] == pytest.approx(value, rel=1e-9)
