@@ -206,9 +206,9 @@ def mine_levels(baskets: DataFrame, min_count: int, max_size: int | None = None,
     if on_level:
         on_level(1, decode_ranks(level, ranks))
     size = 2
+    if level.isEmpty():
+        return levels, ranks
     while max_size is None or size <= max_size:
-        if level.isEmpty():
-            break
         candidates = _materialise(extend_candidates(level.select("ranks"), size))
         if candidates.isEmpty():
             break
