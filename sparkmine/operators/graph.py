@@ -72,7 +72,7 @@ def shortest_distances(vertices: DataFrame, edges: DataFrame, origin: int, vid:
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     by_source = usable.repartition(parts, "src").persist()
     store = RoundStore(spark, state_dir)
-    start = store.last()
+    start = store.last("state")
     if start is None:
         seed = spark.createDataFrame([(origin, 0.0, True)], "node long, distance double, fresh boolean")
         state = store.save(0, state=seed)["state"]
@@ -141,7 +141,7 @@ def component_labels(edges: DataFrame, a: str = "src", b: str = "dst",
     """
     spark = edges.sparkSession
     store = RoundStore(spark, state_dir)
-    start = store.last()
+    start = store.last("pairs")
     if start is None:
         pairs = store.save(0, pairs=_undirected_pairs(edges, a, b))["pairs"]
         start = 0
@@ -200,7 +200,7 @@ def minimum_spanning_forest(vertices: DataFrame, edges: DataFrame, vid: str = "i
     spark = vertices.sparkSession
     store = RoundStore(spark, state_dir)
     usable = known_edges(vertices, edges, vid)
-    start = store.last()
+    start = store.last("graph", "labels", "forest")
     if start is None:
         graph = (usable.filter(F.col("src") != F.col("dst"))
                  .select(F.least("src", "dst").alias("lo"), F.greatest("src", "dst").alias("hi"),

@@ -23,13 +23,14 @@ class RoundStore:
     def _dir(self, round_no: int) -> str:
         return f"{self.root}/round={round_no:05d}"
 
-    def last(self) -> int | None:
-        """The last round saved completely, if any."""
+    def last(self, *names: str) -> int | None:
+        """The last round saved completely with all of ``names``, if any."""
         if not self.root or not path_exists(self.spark, self.root):
             return None
         done = [int(name.split("=")[1]) for name in list_children(self.spark, self.root)
                 if name.startswith("round=")
-                and path_exists(self.spark, f"{self.root}/{name}/_DONE")]
+                and path_exists(self.spark, f"{self.root}/{name}/_DONE")
+                and all(path_exists(self.spark, f"{self.root}/{name}/{t}") for t in names)]
         return max(done) if done else None
 
     def save(self, round_no: int, note: str = "", **frames: DataFrame) -> dict[str, DataFrame]:
