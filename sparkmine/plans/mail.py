@@ -116,3 +116,34 @@ TERM_CLASS_COUNTS_SQL = _TRAINING + """
 SELECT v.term, c.label, coalesce(n, 0)::BIGINT AS n_docs
 FROM vocab v CROSS JOIN classes c LEFT JOIN counts USING (term, label)
 """
+
+SPAM_SCORING_SQL = _TRAINING + r"""
+, vocab AS (SELECT DISTINCT term FROM train_terms)
+, v AS (SELECT count(*)::DOUBLE AS v FROM vocab)
+, classes AS (
+  SELECT label, count(*) / (SELECT count(*) FROM train) AS prior FROM train GROUP BY label)
+, counts AS (SELECT term, label, count(*) AS n FROM train_terms GROUP BY term, label)
+, docs AS (SELECT msg_id, subject FROM mail_subjects WHERE subject IS NOT NULL)
+, doc_terms AS (
+  SELECT DISTINCT msg_id, t AS term FROM docs,
+    unnest(regexp_split_to_array(lower(subject),
+      '[\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+')) AS u(t)
+  WHERE length(t) > 3 AND t IN (SELECT term FROM vocab))
+, per_class AS (
+  SELECT d.msg_id, c.label, c.prior,
+         count(dt.term) AS k,
+         sum(CASE WHEN dt.term IS NOT NULL AND coalesce(n.n, 0) = 0 THEN 1 ELSE 0 END) AS zeros,
+         coalesce(sum(ln(n.n)) FILTER (WHERE n.n > 0), 0) AS log_counts
+  FROM docs d CROSS JOIN classes c
+  LEFT JOIN doc_terms dt ON dt.msg_id = d.msg_id
+  LEFT JOIN counts n ON n.term = dt.term AND n.label = c.label
+  GROUP BY d.msg_id, c.label, c.prior)
+, alive AS (
+  SELECT msg_id, label, ln(prior) + 2 * (log_counts - k * ln(v * prior)) AS s
+  FROM per_class, v WHERE zeros = 0 AND prior > 0)
+, best AS (
+  SELECT msg_id, label, s FROM alive
+  QUALIFY row_number() OVER (PARTITION BY msg_id ORDER BY s DESC, label) = 1)
+SELECT d.msg_id, b.label AS prediction, b.s AS log_score
+FROM docs d LEFT JOIN best b USING (msg_id)
+"""
