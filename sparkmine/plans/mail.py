@@ -117,7 +117,7 @@ SELECT v.term, c.label, coalesce(n, 0)::BIGINT AS n_docs
 FROM vocab v CROSS JOIN classes c LEFT JOIN counts USING (term, label)
 """
 
-SPAM_SCORING_SQL = _TRAINING + r"""
+_SCORING = _TRAINING + r"""
 , vocab AS (SELECT DISTINCT term FROM train_terms)
 , v AS (SELECT count(*)::DOUBLE AS v FROM vocab)
 , classes AS (
@@ -144,6 +144,24 @@ SPAM_SCORING_SQL = _TRAINING + r"""
 , best AS (
   SELECT msg_id, label, s FROM alive
   QUALIFY row_number() OVER (PARTITION BY msg_id ORDER BY s DESC, label) = 1)
+"""
+
+SPAM_SCORING_SQL = _SCORING + """
 SELECT d.msg_id, b.label AS prediction, b.s AS log_score
 FROM docs d LEFT JOIN best b USING (msg_id)
 """
+
+SPAM_TRAINING_ACCURACY_SQL = _SCORING + """
+, pairs AS (
+  SELECT t.label, b.label AS prediction FROM train t LEFT JOIN best b USING (msg_id))
+, overall AS (
+  SELECT count(*) FILTER (WHERE prediction = label) / count(*) AS accuracy FROM pairs)
+SELECT c.label,
+       coalesce(count(*) FILTER (WHERE p.prediction = c.label AND p.label = c.label)
+                / nullif(count(*) FILTER (WHERE p.prediction = c.label), 0), 0) AS precision,
+       coalesce(count(*) FILTER (WHERE p.prediction = c.label AND p.label = c.label)
+                / nullif(count(*) FILTER (WHERE p.label = c.label), 0), 0) AS recall,
+       any_value(o.accuracy) AS accuracy
+FROM classes c CROSS JOIN pairs p CROSS JOIN overall o
+GROUP BY c.label
+"""

@@ -65,7 +65,7 @@ def test_class_metrics(spark):
 
 
 @pytest.mark.parametrize("name", ["subject_dedup_last", "class_priors", "term_class_counts",
-                                  "spam_scoring"])
+                                  "spam_scoring", "spam_training_accuracy"])
 def test_against_sql(spark, odd_dir, name):
     sql = getattr(plans, name.upper() + "_SQL")
     assert spark_rows(getattr(plans, name)(spark, odd_dir)) == duckdb_rows(odd_dir, sql)
