@@ -138,3 +138,32 @@ GRID_SHORTEST_DISTANCES_SQL = _KNOWN + """
 )
 SELECT n.node_id, n.name, n.kind, s.distance FROM grid_nodes n LEFT JOIN step s ON s.node = n.node_id
 """
+
+
+def _labels_sql(chosen: str) -> str:
+    # Lowest reachable node id by iterating "take the smallest neighbour label"
+    # until no label falls; every node starts as its own label.
+    return _KNOWN + f"""
+, und AS (
+  SELECT src AS a, dst AS b FROM known WHERE src <> dst AND {chosen}
+  UNION SELECT dst, src FROM known WHERE src <> dst AND {chosen})
+, lab(node, comp) USING KEY (node) AS (
+  SELECT node_id, node_id FROM grid_nodes
+  UNION
+  SELECT u.a, min(l.comp) FROM lab l JOIN und u ON u.b = l.node
+  JOIN recurring.lab r ON r.node = u.a
+  GROUP BY u.a HAVING min(l.comp) < min(r.comp)
+)
+"""
+
+
+GRID_COMPONENTS_SQL = _labels_sql("TRUE") + """
+SELECT n.node_id, n.name, n.kind, l.comp AS component
+FROM grid_nodes n JOIN lab l ON l.node = n.node_id
+"""
+
+GRID_CYCLE_EDGES_SQL = _labels_sql("weight <= 1.0") + """
+SELECT k.src, k.dst, k.weight
+FROM known k JOIN lab a ON a.node = k.src JOIN lab b ON b.node = k.dst
+WHERE a.comp = b.comp
+"""

@@ -85,7 +85,8 @@ def test_resume_after_stop(spark, tmp_path):
     assert got[5] == 11.0
 
 
-@pytest.mark.parametrize("name", ["grid_lines_clean", "grid_shortest_distances"])
+@pytest.mark.parametrize("name", ["grid_lines_clean", "grid_shortest_distances",
+                                  "grid_components", "grid_cycle_edges"])
 def test_against_sql(spark, odd_dir, name):
     sql = getattr(plans, name.upper() + "_SQL")
     assert spark_rows(getattr(plans, name)(spark, odd_dir), 6) == duckdb_rows(odd_dir, sql, 6)
