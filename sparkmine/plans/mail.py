@@ -165,3 +165,15 @@ SELECT c.label,
 FROM classes c CROSS JOIN pairs p CROSS JOIN overall o
 GROUP BY c.label
 """
+
+SUBJECT_TERMS_SQL = r"""
+WITH parts AS (
+  SELECT msg_id, regexp_split_to_array(lower(coalesce(subject, '')),
+      '[\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+') AS p
+  FROM mail_subjects)
+, toks AS (SELECT msg_id, unnest(p) AS t, generate_subscripts(p, 1) AS i FROM parts)
+, firsts AS (SELECT msg_id, t, min(i) AS i FROM toks WHERE length(t) > 3 GROUP BY msg_id, t)
+, lists AS (SELECT msg_id, list(t ORDER BY i) AS terms FROM firsts GROUP BY msg_id)
+SELECT m.msg_id, coalesce(l.terms, []::VARCHAR[]) AS terms
+FROM mail_subjects m LEFT JOIN lists l USING (msg_id)
+"""

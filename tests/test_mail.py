@@ -64,7 +64,7 @@ def test_class_metrics(spark):
     assert got[2] == pytest.approx((0.0, 0.0, 0.6))
 
 
-@pytest.mark.parametrize("name", ["subject_dedup_last", "class_priors", "term_class_counts",
+@pytest.mark.parametrize("name", ["subject_terms", "subject_dedup_last", "class_priors", "term_class_counts",
                                   "spam_scoring", "spam_training_accuracy"])
 def test_against_sql(spark, odd_dir, name):
     sql = getattr(plans, name.upper() + "_SQL")
