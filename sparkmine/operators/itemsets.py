@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from sparkmine.functions.lines import basket_items, basket_tid
 from sparkmine.operators.ranking import dense_number
+from sparkmine.session import checkpointed
 
 
 def min_count_for(support: float | str, n_baskets: int, rounding: str = "ceil") -> int:
@@ -173,21 +174,16 @@ def count_candidates(encoded: DataFrame, candidates: DataFrame, size: int) -> Da
     return matched.groupBy("ranks").agg(F.sum("weight").alias("freq"))
 
 
-def _materialise(df: DataFrame) -> DataFrame:
-    """Checkpoint to the shared checkpoint folder; this cuts the lineage."""
-    return df.checkpoint(eager=True)
-
-
 def prepare_encoded(baskets: DataFrame, min_count: int, items: str = "items",
                     weight: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Frequent-item dictionary and the rank-encoded, merged baskets."""
     merged = compress_baskets(baskets, items, weight)
     counts = item_counts(merged, "items", "weight").filter(F.col("freq") >= min_count)
-    ranks = _materialise(rank_items(counts))
+    ranks = checkpointed(rank_items(counts))
     encoded = (encode_rows(merged.withColumn("_id", F.col("items")), ranks)
                .filter(F.size("ranks") >= 2)
                .groupBy("ranks").agg(F.sum("weight").alias("weight")))
-    return ranks, _materialise(encoded)
+    return ranks, checkpointed(encoded)
 
 
 def mine_levels(baskets: DataFrame, min_count: int, max_size: int | None = None,
@@ -209,11 +205,11 @@ def mine_levels(baskets: DataFrame, min_count: int, max_size: int | None = None,
     if level.isEmpty():
         return levels, ranks
     while max_size is None or size <= max_size:
-        candidates = _materialise(extend_candidates(level.select("ranks"), size))
+        candidates = checkpointed(extend_candidates(level.select("ranks"), size))
         if candidates.isEmpty():
             break
         counted = count_candidates(encoded, candidates, size)
-        level = _materialise(counted.filter(F.col("freq") >= min_count))
+        level = checkpointed(counted.filter(F.col("freq") >= min_count))
         if level.isEmpty():
             break
         levels.append(level)

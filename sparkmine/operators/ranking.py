@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkmine.session import checkpointed
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -28,11 +30,10 @@ def dense_number(df: DataFrame, order: list[Column], name: str,
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    tagged = (ordered
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .withColumn("_part", F.shiftright(F.col("_mid"), 33))
-              .withColumn("_local", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)))
-              .checkpoint(eager=True))
+    tagged = checkpointed(ordered
+                          .withColumn("_mid", F.monotonically_increasing_id())
+                          .withColumn("_part", F.shiftright(F.col("_mid"), 33))
+                          .withColumn("_local", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))))
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition, so this window is small by construction.
     offsets = sizes.select(

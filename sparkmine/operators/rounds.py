@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkmine.session import list_children, path_exists, read_marker, write_marker
+from sparkmine.session import checkpointed, list_children, path_exists, read_marker, write_marker
 
 
 class RoundStore:
@@ -36,7 +36,7 @@ class RoundStore:
     def save(self, round_no: int, note: str = "", **frames: DataFrame) -> dict[str, DataFrame]:
         """Write ``frames`` for ``round_no`` and return them read back."""
         if not self.root:
-            return {name: df.checkpoint(eager=True) for name, df in frames.items()}
+            return {name: checkpointed(df) for name, df in frames.items()}
         base = self._dir(round_no)
         for name, df in frames.items():
             df.write.mode("overwrite").parquet(f"{base}/{name}")

@@ -9,10 +9,11 @@ Hadoop's FileSystem API so that HDFS, S3 and local folders behave alike.
 from __future__ import annotations
 
 import hashlib
+import re
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WORK_DIR_CONF = "sparkmine.work.dir"
 
@@ -42,22 +43,34 @@ def build_session(app: str = "sparkmine", master: str | None = None,
 def work_root(spark: SparkSession) -> str:
     """The shared folder for job state and outputs.
 
-    Taken from ``sparkmine.work.dir``, else ``spark.checkpoint.dir``, else the
-    SQL warehouse folder. The library never picks a machine-local temporary
-    folder itself.
+    Taken from ``sparkmine.work.dir``, else ``spark.checkpoint.dir``. A local
+    session without either uses its warehouse folder; on a cluster a missing
+    setting is an error, since a folder of one machine is not seen by the others.
     """
     root = spark.conf.get(WORK_DIR_CONF, None)
     if not root:
         checkpoint = spark.conf.get("spark.checkpoint.dir", None)
         if checkpoint:
             root = checkpoint.rstrip("/") + "/sparkmine"
-        else:
+        elif re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
             root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_sparkmine"
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/_rdd_checkpoints")
+        else:
+            raise ValueError(f"set spark.checkpoint.dir or {WORK_DIR_CONF} to a shared folder")
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Let ``DataFrame.checkpoint`` work: keep the session's folder or set one under the work folder."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(work_root(spark) + "/_rdd_checkpoints")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved in the shared checkpoint folder, with its lineage cut."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
