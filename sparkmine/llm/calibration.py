@@ -5,14 +5,17 @@ from __future__ import annotations
 import numpy as np
 
 
-def calibrate(evidence: np.ndarray, positive: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of the logistic curve from a text's evidence to its probability, both classes weighing the same.
+def calibrate(evidence: np.ndarray, positive: np.ndarray,
+              positive_share: float = 0.5) -> tuple[float, float]:
+    """Slope and offset of the logistic curve from a text's evidence to its probability.
+
+    ``positive_share`` is how common the positive class is where the scores are used.
 
     Platt's smoothed targets keep the slope finite when the classes separate.
     """
     n1, n0 = int(positive.sum()), int((1 - positive).sum())
     target = np.where(positive == 1, (n1 + 1) / (n1 + 2), 1 / (n0 + 2))
-    weight = np.where(positive == 1, 0.5 / max(n1, 1), 0.5 / max(n0, 1))
+    weight = np.where(positive == 1, positive_share / max(n1, 1), (1 - positive_share) / max(n0, 1))
     scale = max(float(np.abs(evidence).max(initial=0.0)), 1e-9)
     x = np.column_stack([evidence / scale, np.ones(len(evidence))])
     beta = np.zeros(2)

@@ -185,11 +185,31 @@ def _count_pairs(files: list[tuple[str, int]], shards: int):
     return run
 
 
+def _packed_counts(keys: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """Sorted keys, one byte per count, then place and count of those that need more."""
+    large = np.flatnonzero(counts > 254)
+    return [keys, np.minimum(counts, 255).astype(np.uint8), np.column_stack([large, counts[large]]).astype(np.int64)]
+
+
+def _map_pairs(path: str, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    data = map_file(path)
+    large = np.frombuffer(data[9 * size:].tobytes(), np.int64).reshape(-1, 2)
+    return data[:8 * size].view(np.uint64), data[8 * size:9 * size], large
+
+
+def _counts_at(pairs: tuple[np.ndarray, np.ndarray, np.ndarray], at: np.ndarray) -> np.ndarray:
+    _, small, large = pairs
+    counts = small[at].astype(np.int64)
+    high = np.flatnonzero(counts == 255)
+    counts[high] = large[np.searchsorted(large[:, 0], at[high]), 1]
+    return counts
+
+
 def _save_pairs(folder: str):
     def run(table: pa.Table) -> pa.Table:
         shard = table["shard"][0].as_py()
         keys, counts = _sum_packed(table)
-        path = write_arrays(folder, f"pairs-{shard}", [keys, np.minimum(counts, 0xFFFFFFFF).astype(np.uint32)])
+        path = write_arrays(folder, f"pairs-{shard}", _packed_counts(keys, counts))
         return _file_row(shard, path, len(keys), int(counts.sum()), _count_of_counts(counts))
 
     return run
@@ -200,8 +220,8 @@ def _pair_facts(starts: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, size in zip(batch.column("path").to_pylist(), batch.column("size").to_pylist(), strict=True):
-                data = map_file(path)
-                keys, counts = data[:8 * size].view(np.uint64), data[8 * size:].view(np.uint32).astype(np.int64)
+                pairs = _map_pairs(path, size)
+                keys, counts = pairs[0], _counts_at(pairs, np.arange(size))
                 before, word = (keys >> np.uint64(32)).astype(np.int64), (keys & np.uint64(0xFFFFFFFF)).astype(np.int64)
                 by_word = np.sort(word)
                 for shard, (low, high) in enumerate(zip(starts[:-1], starts[1:], strict=True)):
@@ -270,10 +290,7 @@ class Scorer:
 
     def __init__(self, model: NgramModel):
         self.model, self.words = model, Words(model.word_files, model.fact_files)
-        self.pairs = []
-        for path, size in model.pair_files:
-            data = map_file(path)
-            self.pairs.append((data[:8 * size].view(np.uint64), data[8 * size:].view(np.uint32)))
+        self.pairs = [_map_pairs(path, size) for path, size in model.pair_files]
         self.pair_cut, self.word_cut = discounts(model.pair_seen), discounts(model.context_seen)
 
     def _pair_counts(self, keys: np.ndarray) -> np.ndarray:
@@ -282,11 +299,11 @@ class Scorer:
         order = np.argsort(shard, kind="stable")
         cuts = np.searchsorted(shard[order], np.arange(len(self.pairs) + 1, dtype=np.uint64))
         counts = np.zeros(len(distinct), np.int64)
-        for i, (known, seen) in enumerate(self.pairs):
-            own = order[cuts[i]:cuts[i + 1]]
+        for i, pairs in enumerate(self.pairs):
+            known, own = pairs[0], order[cuts[i]:cuts[i + 1]]
             if len(own) and len(known):
                 at = np.minimum(np.searchsorted(known, distinct[own]), len(known) - 1)
-                counts[own] = np.where(known[at] == distinct[own], seen[at], 0)
+                counts[own] = np.where(known[at] == distinct[own], _counts_at(pairs, at), 0)
         return counts[inverse]
 
     def score(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

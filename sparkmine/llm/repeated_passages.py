@@ -69,7 +69,8 @@ def _docs_and_starts(row: dict) -> tuple[np.ndarray, np.ndarray]:
 def _repeats(hashes: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Positions of first occurrences; of later ones; and the first one of each later one."""
     order = np.lexsort((start, doc, hashes))
-    same = np.r_[False, hashes[order[1:]] == hashes[order[:-1]]]
+    same = np.zeros(len(order), bool)
+    same[1:] = hashes[order[1:]] == hashes[order[:-1]]
     head = order[np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))]
     # The same place read twice (a repeated row) is no earlier occurrence.
     later = same & ((doc[order] != doc[head]) | (start[order] != start[head]))

@@ -1,8 +1,9 @@
 """Token ids of texts with a byte-pair vocabulary file, quickly and in bounded memory.
 
-The tokenizer never joins letters across a single space that stands between
-two non-space characters, so a text can be cut before each such space and the
-pieces encoded on their own. Common pieces are encoded once per worker.
+The tokenizer never joins letters across a single space or line feed that stands
+between two other characters, so a text can be cut there and the parts encoded
+on their own. A worker encodes common parts once. Texts with other runs of white
+space go through the tokenizer as a whole.
 """
 
 from __future__ import annotations
@@ -14,9 +15,8 @@ import zlib
 
 import numpy as np
 
-_CUT = re.compile(r"(?<=\S)(?= \S)")
 #: A plain word: Latin letters that no normaliser composes, with one mark at most after it.
-_PLAIN = re.compile(r"( ?)([A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF]+)([.,]?)")
+_PLAIN = re.compile(r"([A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF]+)([.,]?)")
 _CACHE_PIECES = 1_000_000
 
 
@@ -29,6 +29,10 @@ def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def _open_ended(part: str) -> bool:
+    return not part or part[0].isspace() or part[-1].isspace()
+
+
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, ending each with ``end_id``.
 
@@ -43,12 +47,12 @@ class TextEncoder:
         self.end = _packed([end_id])
         self.cache: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
-        # What the tokenizer's own normaliser and splitter make of a plain word.
-        self.lower = self._parts(" Ab")[0].strip("\u0120") == "ab"
-        self.spaced = self._parts(" ab")[0] != "ab"
-        self.letters = {b: self._parts(bytes([195, b]).decode())[0][1] for b in range(128, 192)}
-        self.lead = self._parts("\u00e9")[0][0]
+        # What the tokenizer's own normaliser and splitter make of each letter of a plain word.
+        letters = [chr(c) for c in range(256) if _PLAIN.fullmatch(chr(c))]
+        self.spelling = str.maketrans({c: self._parts("a" + c)[0][1:] for c in letters})
+        self.space = self._parts(" a")[0][:-1]
         self.marks = {m: self._whole([m])[0] for m in ".,"} | {"": b""}
+        self.line = self._whole(["\n"])[0]
 
     def _parts(self, text: str) -> list[str]:
         normal = self.tokenizer.normalizer
@@ -59,42 +63,56 @@ class TextEncoder:
         return [_packed(e.ids)
                 for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
-    def _word(self, space: str, word: str) -> bytes:
+    def _word(self, word: str, spaced: bool) -> bytes:
         """Ids of a plain word, straight from the byte-pair model."""
-        if self.lower:
-            word = word.lower()
-        if not word.isascii():
-            word = "".join(c if c < "\x80" else self.lead + self.letters[ord(c) - 64] for c in word)
-        if space and self.spaced:
-            word = "\u0120" + word
+        word = word.translate(self.spelling)
+        if spaced:
+            word = self.space + word
         ids = self.words.get(word)
         if ids is None:
-            ids = _packed([t.id for t in self.tokenizer.model.tokenize(word)])
-            self.words[word] = ids
+            ids = self.words[word] = _packed([t.id for t in self.tokenizer.model.tokenize(word)])
         return ids
 
-    def _learn(self, pieces: set[str]) -> None:
-        if len(self.words) > _CACHE_PIECES:
-            self.words.clear()
+    def _encode_parts(self, parts: list[str], spaced: bool) -> list[bytes]:
+        """Ids of parts without white space at their ends, each after a space if ``spaced``."""
+        out: list = [None] * len(parts)
         other = []
-        for piece in pieces:
-            plain = _PLAIN.fullmatch(piece)
+        for i, part in enumerate(parts):
+            plain = _PLAIN.fullmatch(part)
             if plain:
-                self.cache[piece] = self._word(plain[1], plain[2]) + self.marks[plain[3]]
+                out[i] = self._word(plain[1], spaced) + self.marks[plain[2]]
+                continue
+            lines = part.split("\n")
+            if len(lines) > 1 and not any(map(_open_ended, lines)):
+                first, *rest = lines
+                out[i] = self.line.join(self._encode_parts([first], spaced) + self._encode_parts(rest, False))
             else:
-                other.append(piece)
-        self.cache.update(zip(other, self._whole(other), strict=True))
+                other.append(i)
+        lead = " " if spaced else ""
+        for i, ids in zip(other, self._whole([lead + parts[i] for i in other]), strict=True):
+            out[i] = ids
+        return out
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        pieces = [_CUT.split(text) if text else [] for text in texts]
-        have = self.cache
-        new = {p for parts in pieces for p in parts if p not in have}
-        if len(have) + len(new) > _CACHE_PIECES:
-            have.clear()
-            new = {p for parts in pieces for p in parts}
-        self._learn(new)
-        return [np.frombuffer(b"".join([*map(have.__getitem__, parts), self.end]), "<u4")
-                for parts in pieces]
+        split = [text.split(" ") for text in texts]
+        new = set().union(*split)
+        if len(self.cache) + len(new) > _CACHE_PIECES:
+            self.cache.clear()
+        if len(self.words) > _CACHE_PIECES:
+            self.words.clear()
+        new.difference_update(self.cache)
+        loose = {part for part in new if part.strip() != part or not part}
+        tight = list(new - loose)
+        self.cache.update(zip(tight, self._encode_parts(tight, True), strict=True))
+        out = []
+        for text, parts in zip(texts, split, strict=True):
+            if loose and not loose.isdisjoint(parts):
+                ids = self._whole([text])
+            else:
+                ids = list(map(self.cache.__getitem__, parts))
+                ids[:1] = self._encode_parts(parts[:1], False)
+            out.append(np.frombuffer(b"".join([*ids, self.end]), "<u4"))
+        return out
 
 
 _ENCODERS: dict[tuple[str, int], TextEncoder] = {}

@@ -80,7 +80,7 @@ class QueryBlock:
             bound = self.first[live] @ turned[:, :self.head].T + np.outer(self.rest[live], rest)
             # Rounding errors follow the lengths, not the bound, which may cancel to almost 0.
             error = 1e-9 * np.outer(self.lengths[live], lengths[part]) + 1
-            reach = bound + error >= floor[live, None]
+            reach = np.maximum(bound + error, np.iinfo(np.int64).min) >= floor[live, None]
             rows, columns = np.flatnonzero(reach.any(1)), np.flatnonzero(reach.any(0))
             if not len(rows):
                 continue

@@ -28,6 +28,10 @@ from sparkmine.sources.tables import table_path
 #: Labelled documents of each class that the models are fitted to.
 PER_CLASS = 2000
 TOXIC_FROM = 0.3
+#: Share of toxic texts that calibration assumes.
+TOXIC_TEXTS = 0.1
+#: Texts of each class outside the counts that calibration needs.
+MIN_ASIDE = 10
 #: Words whose evidence a worker keeps between batches.
 _CACHE_WORDS = 400_000
 
@@ -79,10 +83,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None
     words = [w.encode() for w in counts["word"]]
     tables = model.fit(words, counts[["toxic", "ordinary"]].to_numpy().T)
     schema = "doc_id long, evidence double"
-    trial = (id_and_text(sample.filter("fold = 1")).mapInArrow(_evidence(tables), schema)
-             .join(F.broadcast(sample.filter("fold = 1").select("doc_id", "label")), "doc_id")
-             .select("evidence", "label").toPandas())
-    slope, offset = calibrate(trial["evidence"].to_numpy(), trial["label"].to_numpy())
+    trial = (id_and_text(sample).mapInArrow(_evidence(tables), schema)
+             .join(F.broadcast(sample.select("doc_id", "label", "fold")), "doc_id")
+             .select("evidence", "label", "fold").toPandas())
+    # Few labels may leave too few texts aside; then the counted ones calibrate too.
+    aside = trial[trial["fold"] == 1]
+    if aside["label"].sum() >= MIN_ASIDE and (1 - aside["label"]).sum() >= MIN_ASIDE:
+        trial = aside
+    slope, offset = calibrate(trial["evidence"].to_numpy(), trial["label"].to_numpy(), TOXIC_TEXTS)
     scored = plain.mapInArrow(_evidence(tables), schema)
     score = 1 / (1 + F.exp(-(F.lit(slope) * F.col("evidence") + F.lit(offset))))
     return (scored.select("doc_id", score.alias("score"))

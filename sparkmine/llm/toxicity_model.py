@@ -47,6 +47,13 @@ def _next_runs(runs: np.ndarray, letters: np.ndarray) -> np.ndarray:
     return longer | letters
 
 
+def _spare(seen: np.ndarray, parent: np.ndarray, contexts: int) -> np.ndarray:
+    """Weight that the discounts set free after each context."""
+    total = np.bincount(parent, weights=seen, minlength=contexts)
+    kinds = np.bincount(parent, weights=np.minimum(seen, 1), minlength=contexts)
+    return np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)
+
+
 def fit(words: list[bytes], counts: np.ndarray) -> list[OrderTable]:
     """Tables by order; ``counts`` is 2 x words: texts of each class holding the word."""
     letters, word, place = _spell(words)
@@ -65,11 +72,13 @@ def fit(words: list[bytes], counts: np.ndarray) -> list[OrderTable]:
         parent = np.searchsorted(contexts, runs >> np.uint64(8))
         share = np.zeros_like(seen)
         spare = np.ones((2, len(contexts)))
+        pooled = _spare(seen.sum(0), parent, len(contexts))
         for side in range(2):
             total = np.bincount(parent, weights=seen[side], minlength=len(contexts))
-            kinds = np.bincount(parent, weights=np.minimum(seen[side], 1), minlength=len(contexts))
             share[side] = np.maximum(seen[side] - DISCOUNT, 0) / np.maximum(total, 1)[parent]
-            spare[side] = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)
+            # A class that never saw the context leaves as much to shorter ones as both together,
+            # so a new ending of a known stem is no evidence for or against either.
+            spare[side] = np.where(total > 0, _spare(seen[side], parent, len(contexts)), pooled)
         if tables:
             tables[-1].spare = spare
         tables.append(OrderTable(runs, share, np.ones_like(share)))
