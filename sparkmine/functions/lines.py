@@ -9,9 +9,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters that Java's String.trim() removes: U+0000 to U+0020.
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_EDGE_CONTROL = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
 # An optional minus sign and ASCII digits, nothing else.
-_INTEGER_TEXT = r"^-?[0-9]+$"
+_INTEGER_TEXT = r"\A-?[0-9]+\z"
 
 
 def nonempty_tokens(line: Column, sep: str = " ") -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Unicode White_Space runs, and maximal runs of neither white space nor punctuation.
 WHITE_SPACE_RUN = r"\p{IsWhite_Space}+"
 WORD_RUN = r"[^\p{IsWhite_Space}\p{P}]+"
-ALL_LETTERS = r"^\p{L}+$"
+ALL_LETTERS = r"\A\p{L}+\z"
 
 
 def distinct_terms(text: Column, min_len: int = 4) -> Column:

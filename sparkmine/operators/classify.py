@@ -103,7 +103,9 @@ def knn(queries: DataFrame, train: DataFrame, k: int = 3, query_id: str = "query
                         *[F.max(F.col(features)[i]).alias(f"hi{i}") for i in range(dims)],
                         F.count(F.lit(1)).alias("n")).first()
     if not spreads or not spreads["n"]:
-        return spark.createDataFrame([], f"{query_id} long, rank int, {train_id} long, dist2 double")
+        none = queries.select(query_id).crossJoin(train.drop(features)).filter(F.lit(False))
+        return none.select(query_id, F.lit(0).alias("rank"), *[c for c in none.columns if c != query_id],
+                           F.lit(0.0).alias("dist2"))
     axis = max(range(dims), key=lambda i: spreads[f"s{i}"] or 0.0)
     lo, hi = spreads[f"lo{axis}"], spreads[f"hi{axis}"]
     buckets = max(1, spreads["n"] // points_per_bucket)

@@ -156,17 +156,27 @@ def extend_candidates(level: DataFrame, size: int) -> DataFrame:
     return joined.join(missing.select("ranks"), "ranks", "left_anti")
 
 
+def count_pairs(encoded: DataFrame) -> DataFrame:
+    """``ranks, freq`` of every pair of items that some basket holds, from the baskets' own pairs."""
+    pairs = F.flatten(F.transform("ranks", lambda a, i: F.transform(
+        F.slice("ranks", i + 2, F.size("ranks")), lambda b: F.array(a, b))))
+    return (encoded.select(F.explode(pairs).alias("ranks"), "weight")
+            .groupBy("ranks").agg(F.sum("weight").alias("freq")))
+
+
 def count_candidates(encoded: DataFrame, candidates: DataFrame, size: int) -> DataFrame:
     """``ranks, freq``: weighted count of baskets holding each candidate.
 
     ``encoded`` holds ``ranks`` (ascending) and ``weight``. Candidates without a
     holding basket are absent.
     """
+    if size == 2:
+        return count_pairs(encoded).join(candidates.select("ranks"), "ranks", "left_semi")
+    # A candidate's other items come before its largest, so only those travel with the key.
     baskets = (encoded.filter(F.size("ranks") >= size)
-               .select(F.col("ranks").alias("basket"), "weight",
-                       F.posexplode("ranks").alias("pos", "key"))
+               .select("ranks", "weight", F.posexplode("ranks").alias("pos", "key"))
                .filter(F.col("pos") >= size - 1)
-               .drop("pos"))
+               .select(F.slice("ranks", F.lit(1), F.col("pos")).alias("basket"), "weight", "key"))
     keyed = candidates.select("ranks", F.element_at("ranks", -1).alias("key"))
     matched = (baskets.join(keyed, "key")
                .filter(F.forall(F.slice("ranks", 1, size - 1),
@@ -177,10 +187,12 @@ def count_candidates(encoded: DataFrame, candidates: DataFrame, size: int) -> Da
 def prepare_encoded(baskets: DataFrame, min_count: int, items: str = "items",
                     weight: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Frequent-item dictionary and the rank-encoded, merged baskets."""
-    merged = compress_baskets(baskets, items, weight)
+    # Saved once, so that the row numbers stay the same if a task is repeated.
+    merged = checkpointed(compress_baskets(baskets, items, weight)
+                          .withColumn("_id", F.monotonically_increasing_id()))
     counts = item_counts(merged, "items", "weight").filter(F.col("freq") >= min_count)
     ranks = checkpointed(rank_items(counts))
-    encoded = (encode_rows(merged.withColumn("_id", F.col("items")), ranks)
+    encoded = (encode_rows(merged, ranks)
                .filter(F.size("ranks") >= 2)
                .groupBy("ranks").agg(F.sum("weight").alias("weight")))
     return ranks, checkpointed(encoded)
@@ -205,10 +217,13 @@ def mine_levels(baskets: DataFrame, min_count: int, max_size: int | None = None,
     if level.isEmpty():
         return levels, ranks
     while max_size is None or size <= max_size:
-        candidates = checkpointed(extend_candidates(level.select("ranks"), size))
-        if candidates.isEmpty():
-            break
-        counted = count_candidates(encoded, candidates, size)
+        if size == 2:
+            counted = count_pairs(encoded)
+        else:
+            candidates = checkpointed(extend_candidates(level.select("ranks"), size))
+            if candidates.isEmpty():
+                break
+            counted = count_candidates(encoded, candidates, size)
         level = checkpointed(counted.filter(F.col("freq") >= min_count))
         if level.isEmpty():
             break

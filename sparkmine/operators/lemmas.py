@@ -5,10 +5,10 @@ characters that are not stop words, lower-cased, in order. The stop-word test
 is exact and comes before lower-casing, so a capitalised form of a listed word
 passes.
 
-``lemmatize`` maps each lower-cased word token to a lemma: irregular forms
-come from a fixed English lexicon, the rest from suffix rules. Stop words are
-compared lower-cased here, so they always match. This is an approximation of
-part-of-speech-aware lemmatisation and will differ on ambiguous words.
+``lemmatize`` maps each lower-cased word to its lemma in a dictionary of word
+forms. A form that the dictionary lacks loses a regular ending only if what
+remains is a lemma of the dictionary; otherwise the word stays as it is. Stop
+words are compared lower-cased here, so they always match.
 
 Tokens are exploded with their positions, filtered through joins against the
 small word tables, and regrouped per document in their original order; a
@@ -22,38 +22,19 @@ from pyspark.sql import functions as F
 
 from sparkmine.functions.text import is_word, word_tokens
 
-# Irregular English forms and their lemmas (form, lemma), alphabetical by form.
-IRREGULAR_FORMS = [
-    ("am", "be"), ("are", "be"), ("ate", "eat"), ("became", "become"), ("began", "begin"),
-    ("begun", "begin"), ("bought", "buy"), ("brought", "bring"), ("built", "build"),
-    ("came", "come"), ("caught", "catch"), ("children", "child"), ("chose", "choose"),
-    ("chosen", "choose"), ("did", "do"), ("does", "do"), ("done", "do"), ("drew", "draw"),
-    ("drawn", "draw"), ("drove", "drive"), ("driven", "drive"), ("eaten", "eat"),
-    ("fell", "fall"), ("fallen", "fall"), ("feet", "foot"), ("felt", "feel"),
-    ("found", "find"), ("flew", "fly"), ("flown", "fly"), ("forgot", "forget"),
-    ("forgotten", "forget"), ("gave", "give"), ("geese", "goose"), ("given", "give"),
-    ("gone", "go"), ("got", "get"), ("gotten", "get"), ("grew", "grow"), ("grown", "grow"),
-    ("had", "have"), ("has", "have"), ("heard", "hear"), ("held", "hold"), ("is", "be"),
-    ("kept", "keep"), ("knew", "know"), ("known", "know"), ("led", "lead"), ("left", "leave"),
-    ("lost", "lose"), ("made", "make"), ("meant", "mean"), ("men", "man"), ("met", "meet"),
-    ("mice", "mouse"), ("paid", "pay"), ("people", "person"), ("ran", "run"), ("said", "say"),
-    ("sang", "sing"), ("sat", "sit"), ("saw", "see"), ("seen", "see"), ("sent", "send"),
-    ("shown", "show"), ("slept", "sleep"), ("sold", "sell"), ("spoke", "speak"),
-    ("spoken", "speak"), ("spent", "spend"), ("stood", "stand"), ("sung", "sing"),
-    ("taken", "take"), ("taught", "teach"), ("teeth", "tooth"), ("thought", "think"),
-    ("told", "tell"), ("took", "take"), ("understood", "understand"), ("was", "be"),
-    ("went", "go"), ("were", "be"), ("women", "woman"), ("won", "win"), ("wrote", "write"),
-    ("written", "write"),
-]
+def letter_term_rows(docs: DataFrame, stop_words: DataFrame, key: str = "doc_id",
+                     text: str = "contents", min_len: int = 3) -> DataFrame:
+    """``key, pos, token, term``: one row per kept token."""
+    tokens = docs.select(key, F.posexplode(word_tokens(F.col(text))).alias("pos", "token"))
+    words = tokens.filter(is_word(F.col("token"), min_len))
+    stops = stop_words.select(F.col("word").alias("token")).distinct()
+    return words.join(stops, "token", "left_anti").withColumn("term", F.lower("token"))
 
 
 def letter_terms(docs: DataFrame, stop_words: DataFrame, key: str = "doc_id",
                  text: str = "contents", min_len: int = 3) -> DataFrame:
     """``key, terms``: kept tokens lower-cased, in order, repeats kept."""
-    tokens = docs.select(key, F.posexplode(word_tokens(F.col(text))).alias("pos", "token"))
-    words = tokens.filter(is_word(F.col("token"), min_len))
-    stops = stop_words.select(F.col("word").alias("token")).distinct()
-    kept = words.join(stops, "token", "left_anti").withColumn("term", F.lower("token"))
+    kept = letter_term_rows(docs, stop_words, key, text, min_len)
     return _regroup(docs.select(key), kept, key, "term", "terms")
 
 
@@ -78,25 +59,38 @@ def suffix_lemma(word: Column) -> Column:
             .otherwise(word))
 
 
-def lexicon_frame(spark, forms: list[tuple[str, str]] | None = None) -> DataFrame:
-    return spark.createDataFrame(forms or IRREGULAR_FORMS, "form string, lemma string")
+def best_lemmas(forms: DataFrame) -> DataFrame:
+    """``form, lemma``: the lemma each lower-cased form is used with most, ties to the first by code point.
+
+    ``forms`` holds ``form, lemma, uses``; repeated rows add up.
+    """
+    uses = (forms.select(F.lower("form").alias("form"), F.lower("lemma").alias("lemma"), "uses")
+            .groupBy("form", "lemma").agg(F.sum("uses").alias("uses")))
+    return uses.groupBy("form").agg(F.min(F.struct((-F.col("uses")).alias("u"), "lemma")).alias("b")).select(
+        "form", F.col("b.lemma").alias("lemma"))
+
 
+def lemmatize(docs: DataFrame, stop_words: DataFrame, forms: DataFrame, key: str = "doc_id",
+              text: str = "contents", min_len: int = 3) -> DataFrame:
+    """``key, lemmas``: the lemmas of each document's words in order, stop words dropped.
 
-def lemmatize(docs: DataFrame, stop_words: DataFrame, lexicon: DataFrame | None = None,
-              key: str = "doc_id", text: str = "contents", min_len: int = 2) -> DataFrame:
-    """``key, lemmas``: each word token's lemma, stop words dropped, in order."""
-    spark = docs.sparkSession
-    lexicon = lexicon if lexicon is not None else lexicon_frame(spark)
+    Words and lemmas shorter than ``min_len`` letters are left out.
+    """
     tokens = docs.select(key, F.posexplode(word_tokens(F.col(text))).alias("pos", "token"))
     words = (tokens.filter(is_word(F.col("token"), min_len))
              .select(key, "pos", F.lower("token").alias("form")))
-    # The lexicon has a fixed, small number of entries, so it is broadcast.
-    looked_up = words.join(F.broadcast(lexicon), "form", "left")
-    lemmas = looked_up.withColumn("lemma", F.coalesce("lemma", suffix_lemma(F.col("form"))))
+    lexicon = best_lemmas(forms)
+    # Each distinct word is looked up once, whatever its number of occurrences.
+    distinct = words.select("form").distinct().join(lexicon, "form", "left").withColumn(
+        "base", F.when(F.col("lemma").isNull(), suffix_lemma(F.col("form"))))
+    bases = lexicon.select(F.col("lemma").alias("base"), F.col("lemma").alias("known")).distinct()
     stops = stop_words.select(F.lower(F.trim("word")).alias("_stop")).distinct()
-    kept = (lemmas.join(stops, F.col("form") == F.col("_stop"), "left_anti")
-            .join(stops, F.col("lemma") == F.col("_stop"), "left_anti"))
-    return _regroup(docs.select(key), kept, key, "lemma", "lemmas")
+    lemmas = (distinct.join(bases, "base", "left")
+              .select("form", F.coalesce("lemma", "known", "form").alias("lemma"))
+              .filter(F.length("lemma") >= min_len)
+              .join(stops, F.col("form") == F.col("_stop"), "left_anti")
+              .join(stops, F.col("lemma") == F.col("_stop"), "left_anti"))
+    return _regroup(docs.select(key), words.join(lemmas, "form"), key, "lemma", "lemmas")
 
 
 def _regroup(keys: DataFrame, rows: DataFrame, key: str, value: str, out: str) -> DataFrame:

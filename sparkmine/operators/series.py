@@ -80,8 +80,10 @@ def smooth_series(df: DataFrame, keys: list[str], order: list[Column], value: st
     A series is a ``keys`` group ordered by ``order`` (which must make rows
     unique). ``window_len=None`` uses the length of each series; a longer window
     is clamped to it, and a window of 1 returns the values unchanged. Values
-    must not be null.
+    must not be null: a null stops the job with an error.
     """
+    missing = F.raise_error(F.lit(f"null in column {value} of the series"))
+    df = df.withColumn(value, F.coalesce(value, missing))
     positioned = number_within(df, keys, order, "_p")
     stats = positioned.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),

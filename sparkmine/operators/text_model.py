@@ -59,9 +59,10 @@ def wide_term_counts(train: DataFrame, labels: list[str], text: str = "subject",
     """``term`` plus one zero-filled document count column per class."""
     terms = train.select(F.col(label).alias("label"),
                          F.explode(distinct_terms(F.col(text))).alias("term"))
-    wide = terms.groupBy("term").pivot("label", labels).agg(F.count(F.lit(1)))
-    return wide.select("term", *[F.coalesce(F.col(f"`{c}`"), F.lit(0)).cast("bigint")
-                                 .alias(_count_col(i)) for i, c in enumerate(labels)])
+    counts = [F.count(F.when(F.col("label") == c, 1)).alias(_count_col(i)) for i, c in enumerate(labels)]
+    if not counts:
+        return terms.select("term").distinct()
+    return terms.groupBy("term").agg(*counts)
 
 
 def term_class_counts(wide: DataFrame, labels: list[str]) -> DataFrame:
@@ -134,10 +135,17 @@ def _score_standard(docs: DataFrame, wide: DataFrame, priors: DataFrame, labels:
                      - k * F.lit(math.log(denom)))
         alive = F.coalesce(F.col(f"_z{i}"), F.lit(0)) == 0
         candidates.append(F.when(alive, F.struct(
-            log_score.alias("s"), F.lit(-i).alias("o"), F.lit(c).alias("label"))))
-    best = F.array_max(F.filter(F.array(*candidates), lambda x: x.isNotNull()))
-    return scored.select(key, best.alias("_best")).select(
-        key, F.col("_best.label").alias("prediction"), F.col("_best.s").alias("log_score"))
+            log_score.alias("s"), F.lit(c).alias("label"))))
+    if not candidates:
+        return docs.select(key, F.lit(None).cast("string").alias("prediction"),
+                           F.lit(None).cast("double").alias("log_score"))
+    alive = F.filter(F.array(*candidates), lambda x: x.isNotNull())
+    # Sums of logarithms differ in their last digits, so nearly equal scores tie.
+    top = F.col("_best.s")
+    tied = F.filter("_alive", lambda x: x["s"] >= top - 1e-9)
+    return (scored.select(key, alive.alias("_alive")).withColumn("_best", F.array_max("_alive"))
+            .select(key, F.array_min(F.transform(tied, lambda x: x["label"])).alias("prediction"),
+                    top.alias("log_score")))
 
 
 def class_metrics(pairs: DataFrame, labels: list[str], label: str = "label",

@@ -37,7 +37,7 @@ def article_term_document_counts(spark: SparkSession, data_dir: str) -> DataFram
     Counts are first taken per (term, article), so a frequent term is
     reduced map-side before its final count.
     """
-    terms = article_letter_terms(spark, data_dir).select("doc_id", F.explode("terms").alias("term"))
+    terms = ops.letter_term_rows(articles(spark, data_dir), stop_words(spark, data_dir))
     per_doc = terms.groupBy("term", "doc_id").agg(F.count(F.lit(1)).alias("n"))
     return per_doc.groupBy("term").agg(F.count(F.lit(1)).alias("n_docs"),
                                        F.sum("n").cast("bigint").alias("n_occurrences"))
@@ -45,7 +45,8 @@ def article_term_document_counts(spark: SparkSession, data_dir: str) -> DataFram
 
 def article_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id, lemmas``: each article's word lemmas in order, stop words dropped."""
-    return ops.lemmatize(articles(spark, data_dir), stop_words(spark, data_dir))
+    return ops.lemmatize(articles(spark, data_dir), stop_words(spark, data_dir),
+                         read_table(spark, data_dir, "word_lemmas"))
 
 
 # Result SQL (DuckDB). Tokens split on Unicode white space and punctuation.

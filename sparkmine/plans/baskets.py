@@ -42,13 +42,13 @@ def basket_compress(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """``item, freq, support``: baskets holding each item and their share."""
     baskets, n = _baskets(spark, data_dir)
-    return ops.item_support(ops.compress_baskets(baskets), n, weight="weight")
+    return ops.item_support(baskets, n)
 
 
 def item_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """``item, freq, item_rank``: items numbered from 1 by falling frequency."""
     baskets, _ = _baskets(spark, data_dir)
-    counts = ops.item_counts(ops.compress_baskets(baskets), weight="weight")
+    counts = ops.item_counts(baskets)
     return ops.rank_items(counts).select("item", "freq", "item_rank")
 
 
@@ -57,7 +57,7 @@ def basket_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _lines(spark, data_dir, with_position=True)
     rows = lines.select(ROW_POS, basket_tid(F.col("line")).alias("tid"),
                         basket_items(F.col("line")).alias("items"))
-    counts = ops.item_counts(ops.compress_baskets(rows.select("items")), weight="weight")
+    counts = ops.item_counts(rows)
     ranks = ops.rank_items(counts)
     encoded = ops.encode_rows(rows, ranks)
     return encoded.select("tid", F.col("ranks").cast("array<bigint>").alias("ranks"))

@@ -88,7 +88,7 @@ def condition_token_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """``token, freq, support``: readings holding each token and their share."""
     baskets = tokenised(readings(spark, data_dir)).select(F.col("tokens").alias("items"))
     n = baskets.count()
-    return (ops.item_support(ops.compress_baskets(baskets), n, weight="weight")
+    return (ops.item_support(baskets, n)
             .withColumnRenamed("item", "token"))
 
 

@@ -71,6 +71,17 @@ def term_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.term_class_counts(model.wide, model.labels)
 
 
+def spam_scoring_smoothed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``msg_id, prediction, log_score`` by standard naive Bayes with add-one smoothing.
+
+    No count is zero then, so long subjects keep a class.
+    """
+    docs = subjects(spark, data_dir)
+    model = CountModel(docs)
+    return ops.score(docs.filter(F.col("subject").isNotNull()), model.wide, model.priors, model.labels,
+                     scoring="standard", smoothing=1.0)
+
+
 def spam_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score every subject with the model trained on the whole table; write the scores."""
     docs = subjects(spark, data_dir)

@@ -26,7 +26,7 @@ def cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _well_formed() -> F.Column:
-    return (F.size("features") == N_FEATURES) & has_no_nulls(F.col("features"))
+    return F.coalesce((F.size("features") == N_FEATURES) & has_no_nulls(F.col("features")), F.lit(False))
 
 
 def labelled_points(df: DataFrame) -> DataFrame:

@@ -78,7 +78,7 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def input_fingerprint(spark: SparkSession, *paths: str) -> str:
-    """A short hash of paths with their sizes and modification times.
+    """A short hash of all files under the paths, with their sizes and modification times.
 
     Resumable jobs key their state folder on it, so changed input starts a new
     state instead of resuming a stale one.
@@ -86,9 +86,14 @@ def input_fingerprint(spark: SparkSession, *paths: str) -> str:
     parts = []
     for path in paths:
         parts.append(path)
-        for status in _list_status(spark, path):
-            parts.append(f"{status.getPath().toString()}:{status.getLen()}:"
+        fs, hpath = _fs(spark, path)
+        files = fs.listFiles(hpath, True) if fs.exists(hpath) else None
+        found = []
+        while files is not None and files.hasNext():
+            status = files.next()
+            found.append(f"{status.getPath().toString()}:{status.getLen()}:"
                          f"{status.getModificationTime()}")
+        parts += sorted(found)
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 

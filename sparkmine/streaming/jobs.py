@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 
 from sparkmine.operators import itemsets
 from sparkmine.operators import recommend
-from sparkmine.operators.dedupe import dedupe_last
 from sparkmine.plans import listening, load, mail
 from sparkmine.session import input_fingerprint, path_exists, stable_dir, write_marker
-from sparkmine.sources.tables import LOAD_READINGS_SCHEMA, SCHEMAS, table_path
+from sparkmine.sources.tables import LOAD_READINGS_SCHEMA, ROW_POS, SCHEMAS, table_path
 from sparkmine.streaming.tables import VersionedTable, read_stream, run_available
 
 
@@ -60,52 +59,41 @@ def load_readings_latest_stream(spark: SparkSession, data_dir: str, state_dir: s
     columns = LOAD_READINGS_SCHEMA.fieldNames()
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        # Stored rows come before every row of the batch; within it, row order decides.
-        incoming = batch.select(*columns, F.struct(F.lit(1).alias("b"), F.col("_row_pos")
-                                                   .alias("p")).alias("_order"))
+        # Rows keep their place in the table, so the order in which files arrive does not matter.
         previous = table.before(batch_id)
-        if previous is not None:
-            stored = previous.select(*columns, F.struct(F.lit(0).alias("b"), F.lit(None).cast(
-                incoming.schema["_order"].dataType["p"].dataType).alias("p")).alias("_order"))
-            incoming = stored.unionByName(incoming)
-        table.commit(batch_id, dedupe_last(incoming, load.READING_KEY, "_order"))
+        incoming = batch if previous is None else previous.unionByName(batch)
+        latest = incoming.groupBy(*load.READING_KEY).agg(F.max_by(F.struct(*columns, ROW_POS), ROW_POS).alias("r"))
+        table.commit(batch_id, latest.select("r.*"))
 
     readings = read_stream(spark, data_dir, "load_readings", LOAD_READINGS_SCHEMA, files_per_batch)
     run_available(readings, merge, checkpoint)
-    return _latest(spark, table, LOAD_READINGS_SCHEMA)
+    return _latest(spark, table, LOAD_READINGS_SCHEMA).select(*columns)
 
 
 def high_load_patterns_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None,
                               files_per_batch: int | None = None) -> DataFrame:
-    """High-load condition patterns, re-mined after every batch.
+    """High-load condition patterns over all readings that have arrived.
 
-    The state is the merged, weighted token baskets of all high-load readings
-    so far; each batch adds its baskets and the itemsets are mined again over
-    the merged table.
+    The state is the merged, weighted token baskets of the high-load readings;
+    each batch adds its own, and the patterns are mined once after the last.
     """
     checkpoint, table_root = _dirs(spark, data_dir, "streaming_high_load_patterns", state_dir)
     baskets = VersionedTable(spark, f"{table_root}/baskets")
-    patterns = VersionedTable(spark, f"{table_root}/patterns")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         tokens = load.tokenised(load.high_load(batch)).select(F.col("tokens").alias("items"))
         delta = itemsets.compress_baskets(tokens)
         previous = baskets.before(batch_id)
         merged = delta if previous is None else previous.unionByName(delta)
-        merged = merged.groupBy("items").agg(F.sum("weight").cast("bigint").alias("weight"))
-        baskets.commit(batch_id, merged)
-        current = baskets.latest()
-        n = current.agg(F.sum("weight")).first()[0] or 0
-        if n == 0:
-            found = spark.createDataFrame([], "items array<string>, size int, freq bigint, support double")
-        else:
-            found = itemsets.frequent_itemsets(current, itemsets.min_count_for(load.TEN_PERCENT, n),
-                                               n, weight="weight")
-        patterns.commit(batch_id, found)
+        baskets.commit(batch_id, merged.groupBy("items").agg(F.sum("weight").cast("bigint").alias("weight")))
 
     readings = read_stream(spark, data_dir, "load_readings", LOAD_READINGS_SCHEMA, files_per_batch)
     run_available(readings, update, checkpoint)
-    return _latest(spark, patterns, "items array<string>, size int, freq bigint, support double")
+    current = _latest(spark, baskets, "items array<string>, weight bigint")
+    n = current.agg(F.sum("weight")).first()[0] or 0
+    if n == 0:
+        return spark.createDataFrame([], "items array<string>, size int, freq bigint, support double")
+    return itemsets.frequent_itemsets(current, itemsets.min_count_for(load.TEN_PERCENT, n), n, weight="weight")
 
 
 def spam_scoring_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None,
@@ -117,8 +105,7 @@ def spam_scoring_stream(spark: SparkSession, data_dir: str, state_dir: str | Non
     (default: the streamed folder) when the job first starts, and saved with
     the stream's state; a restart scores with the saved model.
     """
-    checkpoint, table_root = _dirs(spark, data_dir, "streaming_spam_scoring", state_dir,
-                                   "mail_subjects")
+    checkpoint, table_root = _dirs(spark, data_dir, "streaming_spam_scoring", state_dir)
     model_dir = checkpoint.rsplit("/", 1)[0] + "/model"
     if path_exists(spark, f"{model_dir}/_READY"):
         model = mail.CountModel.load(spark, model_dir)
@@ -135,10 +122,9 @@ def spam_scoring_stream(spark: SparkSession, data_dir: str, state_dir: str | Non
                            files_per_batch)
     run_available(subjects, score, checkpoint)
     schema = "msg_id bigint, prediction string, log_score double"
-    try:
-        return spark.read.parquet(table_root).select("msg_id", "prediction", "log_score")
-    except Exception:
+    if not path_exists(spark, table_root):
         return spark.createDataFrame([], schema)
+    return spark.read.parquet(table_root).select("msg_id", "prediction", "log_score")
 
 
 def _latest(spark: SparkSession, table: VersionedTable, schema) -> DataFrame:

@@ -10,20 +10,18 @@ which files each batch read, so nothing is lost.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from sparkmine.session import is_file, list_children, path_exists, write_marker
-from sparkmine.sources.tables import table_path
+from sparkmine.sources.tables import ROW_POS, row_position, table_path
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, schema: T.StructType,
                 files_per_batch: int | None = None) -> DataFrame:
     """Stream the files of table ``name`` under ``data_dir``, with their positions.
 
-    Adds ``_row_pos`` (file modification time, file path, row index), which
-    orders rows within a batch; later batches hold later files.
+    Adds ``_row_pos``, the row's place in the table as batch jobs see it.
     """
     path = table_path(data_dir, name)
     reader = spark.readStream.schema(schema)
@@ -33,13 +31,7 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, schema: T.StructT
         stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
     else:
         stream = reader.parquet(path)
-    return stream.withColumn("_row_pos", stream_position())
-
-
-def stream_position() -> Column:
-    return F.struct(F.col("_metadata.file_modification_time").alias("time"),
-                    F.col("_metadata.file_path").alias("file"),
-                    F.col("_metadata.row_index").alias("row"))
+    return stream.withColumn(ROW_POS, row_position())
 
 
 class VersionedTable:

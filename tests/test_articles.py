@@ -23,11 +23,13 @@ def test_letter_terms_rules(spark):
     assert got == {1: ["été", "and", "runs", "fast"], 2: [], 3: []}
 
 
-def test_lemmas_real_english(spark):
-    d = docs(spark, [(1, "The mice ran. 42 mice were fast!"), (2, "Children were running and studies ended")])
-    got = {r.doc_id: r.lemmas for r in ops.lemmatize(d, stops(spark, ["the", "And "])).collect()}
-    assert got[1] == ["mouse", "run", "mouse", "be", "fast"]
-    assert got[2] == ["child", "be", "run", "study", "end"]
+def test_lemmas_are_known_words(spark):
+    forms = spark.createDataFrame(
+        [("mice", "mouse", 5), ("making", "make", 3), ("making", "making", 2), ("making", "making", 2), ("Loved", "love", 1),
+         ("walks", "walk", 1), ("are", "be", 9), ("studies", "study", 1)], "form string, lemma string, uses long")
+    d = docs(spark, [(1, "The mice are making 42 loved walked during morning always species"), (2, "Studied, studying ox."), (3, None)])
+    got = {r.doc_id: r.lemmas for r in ops.lemmatize(d, stops(spark, ["the", "Always "]), forms).collect()}
+    assert got == {1: ["mouse", "making", "love", "walk", "during", "morning", "species"], 2: ["study", "study"], 3: []}
 
 
 def test_suffix_rules(spark):

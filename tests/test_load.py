@@ -19,12 +19,16 @@ def direct_smooth(x, window):
     w = min(window, n)
     if w <= 1:
         return x
-    ext = np.concatenate([2 * x[0] - x[w - 2::-1], x, 2 * x[-1] - x[-1:-w:-1]])
-    weights = np.hamming(w)
-    h = (w - 1) // 2
-    # y[i] = sum_k w[k] e[i+h-k]; e[j] sits at ext[j + w - 1].
-    return np.array([sum(weights[k] * ext[i + h - k + w - 1] for k in range(w))
-                     for i in range(n)]) / weights.sum()
+
+    def extended(j):
+        """The series, with each end mirrored through its own last value."""
+        if j < 0:
+            return 2 * x[0] - x[-1 - j]
+        return x[j] if j < n else 2 * x[n - 1] - x[2 * n - 1 - j]
+
+    weights = [0.54 - 0.46 * np.cos(2 * np.pi * m / (w - 1)) for m in range(w)]
+    half = (w - 1) // 2
+    return np.array([sum(weights[m] * extended(i + half - m) for m in range(w)) / sum(weights) for i in range(n)])
 
 
 def test_readme_reading_tokens(spark):
@@ -144,14 +148,6 @@ def test_station_smoothing_odd_rows(spark, odd_dir):
     for station, rows in series.items():
         rows.sort()
         xs = np.array([r[2] for r in rows])
-        n = len(xs)
-        if n == 1:
-            want = xs
-        else:
-            ext = np.concatenate([2 * xs[0] - xs[n - 2::-1], xs, 2 * xs[-1] - xs[-1:-n:-1]])
-            weights = np.hamming(n)
-            full = np.convolve(ext, weights, "full")
-            h = (n - 1) // 2
-            want = np.array([full[i + h + n - 1] for i in range(n)]) / weights.sum()
+        want = direct_smooth(xs, len(xs))
         for (date, time, _), value in zip(rows, want):
             assert got[(station, date, time)] == pytest.approx(value, rel=1e-9)
