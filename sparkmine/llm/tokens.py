@@ -1,22 +1,26 @@
 """Token ids of texts with a byte-pair vocabulary file, quickly and in bounded memory.
 
-The tokenizer never joins letters across a single space or line feed that stands
-between two other characters, so a text can be cut there and the parts encoded
-on their own. A worker encodes common parts once. Texts with other runs of white
-space go through the tokenizer as a whole.
+The tokenizer never joins letters across a single space, or one or two line
+feeds, that stand between two other characters, so a text can be cut there and
+the parts encoded on their own. A batch of texts is cut in Arrow, each distinct
+part is encoded once, and the texts' ids are gathered from those. Texts with
+other runs of white space go through the tokenizer as a whole.
 """
 
 from __future__ import annotations
 
 import os
 import re
-import struct
+import sys
 import zlib
+from array import array
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-#: A plain word: Latin letters that no normaliser composes, with one mark at most after it.
-_PLAIN = re.compile(r"([A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF]+)([.,]?)")
+#: A plain word: Latin letters that no normaliser composes, after line feeds and before a mark.
+_PLAIN = re.compile(r"(\n{0,2})([A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF]+)([.,]?)")
 _CACHE_PIECES = 1_000_000
 
 
@@ -26,11 +30,16 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+    packed = array("I", ids)
+    if sys.byteorder == "big":
+        packed.byteswap()
+    return packed.tobytes()
 
 
-def _open_ended(part: str) -> bool:
-    return not part or part[0].isspace() or part[-1].isspace()
+def _loose(part: str) -> bool:
+    """Whether white space at an end of this part may join with its neighbours."""
+    inner = part.lstrip("\n")
+    return not inner or inner.strip() != inner
 
 
 class TextEncoder:
@@ -45,14 +54,16 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.end = _packed([end_id])
-        self.cache: dict[str, bytes] = {}
+        #: Ids of parts after a space; None for loose parts.
+        self.cache: dict[str, bytes | None] = {}
         self.words: dict[str, bytes] = {}
         # What the tokenizer's own normaliser and splitter make of each letter of a plain word.
         letters = [chr(c) for c in range(256) if _PLAIN.fullmatch(chr(c))]
         self.spelling = str.maketrans({c: self._parts("a" + c)[0][1:] for c in letters})
         self.space = self._parts(" a")[0][:-1]
         self.marks = {m: self._whole([m])[0] for m in ".,"} | {"": b""}
-        self.line = self._whole(["\n"])[0]
+        letter, = self._whole(["a"])
+        self.breaks = {b: self._whole([b + "a"])[0].removesuffix(letter) for b in ("", "\n", "\n\n")}
 
     def _parts(self, text: str) -> list[str]:
         normal = self.tokenizer.normalizer
@@ -63,55 +74,67 @@ class TextEncoder:
         return [_packed(e.ids)
                 for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
-    def _word(self, word: str, spaced: bool) -> bytes:
-        """Ids of a plain word, straight from the byte-pair model."""
-        word = word.translate(self.spelling)
-        if spaced:
-            word = self.space + word
-        ids = self.words.get(word)
-        if ids is None:
-            ids = self.words[word] = _packed([t.id for t in self.tokenizer.model.tokenize(word)])
+    def _word(self, word: str) -> bytes:
+        """Ids of a spelled word, straight from the byte-pair model."""
+        ids = self.words[word] = _packed([t.id for t in self.tokenizer.model.tokenize(word)])
         return ids
 
     def _encode_parts(self, parts: list[str], spaced: bool) -> list[bytes]:
-        """Ids of parts without white space at their ends, each after a space if ``spaced``."""
-        out: list = [None] * len(parts)
-        other = []
+        """Ids of parts that aren't loose, each after a space if ``spaced`` and no line feed leads it."""
+        out, other, known = [], [], self.words
+        space = self.space if spaced else ""
         for i, part in enumerate(parts):
             plain = _PLAIN.fullmatch(part)
             if plain:
-                out[i] = self._word(plain[1], spaced) + self.marks[plain[2]]
-                continue
-            lines = part.split("\n")
-            if len(lines) > 1 and not any(map(_open_ended, lines)):
-                first, *rest = lines
-                out[i] = self.line.join(self._encode_parts([first], spaced) + self._encode_parts(rest, False))
+                breaks, word, mark = plain.groups()
+                word = word.translate(self.spelling) if breaks else space + word.translate(self.spelling)
+                out.append(self.breaks[breaks] + (known.get(word) or self._word(word)) + self.marks[mark])
             else:
+                out.append(b"")
                 other.append(i)
-        lead = " " if spaced else ""
-        for i, ids in zip(other, self._whole([lead + parts[i] for i in other]), strict=True):
+        whole = self._whole([" " + parts[i] if spaced and parts[i][0] != "\n" else parts[i] for i in other])
+        for i, ids in zip(other, whole, strict=True):
             out[i] = ids
         return out
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [text.split(" ") for text in texts]
-        new = set().union(*split)
-        if len(self.cache) + len(new) > _CACHE_PIECES:
+    def _learn(self, parts: list[str]) -> None:
+        """Cache the ids of all ``parts``."""
+        if len(self.cache) + len(parts) > _CACHE_PIECES:
             self.cache.clear()
         if len(self.words) > _CACHE_PIECES:
             self.words.clear()
-        new.difference_update(self.cache)
-        loose = {part for part in new if part.strip() != part or not part}
-        tight = list(new - loose)
+        new = [part for part in parts if part not in self.cache]
+        loose = set(filter(_loose, new))
+        tight = [part for part in new if part not in loose]
+        self.cache.update(dict.fromkeys(loose))
         self.cache.update(zip(tight, self._encode_parts(tight, True), strict=True))
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text, ``end_id`` included."""
+        # Each part but a text's first follows a space or starts with its line feeds.
+        spaced = pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " \n")
+        split = pc.split_pattern(pc.replace_substring(spaced, "\n \n", "\n\n"), " ")
+        coded = split.flatten().dictionary_encode()
+        parts = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        at = coded.indices.to_numpy()
+        self._learn(parts)
+        ids = [self.cache[part] for part in parts]
+        loose = np.fromiter((i is None for i in ids), bool, len(ids))
+        ids = [i or b"" for i in ids]
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        table = pa.LargeListArray.from_arrays(
+            np.r_[0, np.cumsum(lengths)], np.frombuffer(b"".join(ids), "<u4"))
+        gathered = table.take(coded.indices).flatten().to_numpy()
+        ends = np.r_[0, np.cumsum(lengths[at])]
+        loose_before = np.r_[0, np.cumsum(loose[at])]
+        bounds = np.r_[0, np.cumsum(pc.list_value_length(split).to_numpy())].astype(np.int64)
+        whole = loose_before[bounds[1:]] > loose_before[bounds[:-1]]
+        heads = iter(self._encode_parts([parts[i] for i in at[bounds[:-1]][~whole]], False))
+        wholes = iter(self._whole([texts[i] for i in np.flatnonzero(whole)]))
         out = []
-        for text, parts in zip(texts, split, strict=True):
-            if loose and not loose.isdisjoint(parts):
-                ids = self._whole([text])
-            else:
-                ids = list(map(self.cache.__getitem__, parts))
-                ids[:1] = self._encode_parts(parts[:1], False)
-            out.append(np.frombuffer(b"".join([*ids, self.end]), "<u4"))
+        for a, b, as_one in zip(bounds[:-1], bounds[1:], whole, strict=True):
+            head, rest = (next(wholes), b"") if as_one else (next(heads), gathered[ends[a + 1]:ends[b]])
+            out.append(np.frombuffer(b"".join([head, rest, self.end]), "<u4"))
         return out
 
 
