@@ -21,7 +21,9 @@ import pyarrow.compute as pc
 
 #: A plain word: Latin letters that no normaliser composes, after line feeds and before a mark.
 _PLAIN = re.compile(r"(\n{0,2})([A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF]+)([.,]?)")
-_CACHE_PIECES = 1_000_000
+#: Words take longest to encode, so more of them are kept than of the parts they occur in.
+_CACHE_PARTS = 300_000
+_CACHE_WORDS = 600_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -99,9 +101,9 @@ class TextEncoder:
 
     def _learn(self, parts: list[str]) -> None:
         """Cache the ids of all ``parts``."""
-        if len(self.cache) + len(parts) > _CACHE_PIECES:
+        if len(self.cache) + len(parts) > _CACHE_PARTS:
             self.cache.clear()
-        if len(self.words) > _CACHE_PIECES:
+        if len(self.words) > _CACHE_WORDS:
             self.words.clear()
         new = [part for part in parts if part not in self.cache]
         loose = set(filter(_loose, new))
