@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-import math
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkmine.functions.vectors import squared_distance
+from sparkmine.functions.vectors import squared_distance, vector_literal
+from sparkmine.session import checkpointed
 
 SPLIT_NAMES = ("train", "validation", "test")
+#: Features that the neighbour grid is cut along, and training rows that give a query its first radius.
+GRID_FEATURES = 3
+RADIUS_SAMPLE = 256
 
 
 def hash_split(key: Column, weights: Sequence[float] = (0.8, 0.1, 0.1), seed: int = 42,
@@ -51,14 +55,19 @@ def train_tree(train: DataFrame, num_classes: int, impurity: str = "gini", max_d
     return tree.fit(data)
 
 
-def predict(model, points: DataFrame, features: str = "features") -> DataFrame:
-    """Add ``prediction`` (a class index) from any fitted classifier."""
-    from pyspark.ml.functions import array_to_vector
+def predict(model, points: DataFrame, features: str = "features", with_share: bool = False) -> DataFrame:
+    """Add ``prediction`` (a class index) from any fitted classifier.
+
+    ``with_share`` adds ``share``, the model's probability of that class: for a
+    tree, the share of the leaf's training points that carry it.
+    """
+    from pyspark.ml.functions import array_to_vector, vector_to_array
 
     data = points.withColumn("_vec", array_to_vector(features))
     model = model.copy().setFeaturesCol("_vec")
     out = model.transform(data)
-    return out.select(*points.columns, F.col("prediction"))
+    share = [F.array_max(vector_to_array("probability")).alias("share")] if with_share else []
+    return out.select(*points.columns, F.col("prediction"), *share)
 
 
 def accuracy(predictions: DataFrame, label: str = "label") -> float:
@@ -87,67 +96,71 @@ def knn(queries: DataFrame, train: DataFrame, k: int = 3, query_id: str = "query
     """Exact ``k`` nearest training rows per query: ``query_id, rank, <train cols>, dist2``.
 
     Distances are squared Euclidean over all features; ties go to the lower
-    training id. Rather than pairing every query with every training row,
-    training rows are bucketed along the feature with the widest spread, and a
-    query first meets its own and the two neighbouring buckets. If its k-th
-    distance ``r`` could still be beaten by a row outside them (one within
-    ``r`` along that feature), the query meets every bucket within ``r`` in a
-    second pass (one bucket of slack on each side absorbs rounding). Both
-    passes are equi-joins on the bucket, and the per-query
-    top-k keeps only k rows per task before its shuffle.
+    training id. Training rows lie in the buckets of a grid over their most
+    spread features, cut at quantiles. A query starts with a radius that holds
+    ``k`` rows of a small fixed sample, shrinks it to the ``k``-th distance in
+    its own bucket, and then meets only the buckets whose bounds, taken over all
+    features, come within that radius. More rows make more and smaller buckets,
+    so the share of them that a query meets falls. All steps are equi-joins on
+    the bucket, and the per-query top-k keeps only k rows per task before its
+    shuffle. Without training rows the result is empty.
     """
-    spark = queries.sparkSession
     dims = train.select(F.max(F.size(features))).first()[0] or 0
-    spreads = train.agg(*[F.stddev_pop(F.col(features)[i]).alias(f"s{i}") for i in range(dims)],
-                        *[F.min(F.col(features)[i]).alias(f"lo{i}") for i in range(dims)],
-                        *[F.max(F.col(features)[i]).alias(f"hi{i}") for i in range(dims)],
-                        F.count(F.lit(1)).alias("n")).first()
-    if not spreads or not spreads["n"]:
-        none = queries.select(query_id).crossJoin(train.drop(features)).filter(F.lit(False))
-        return none.select(query_id, F.lit(0).alias("rank"), *[c for c in none.columns if c != query_id],
-                           F.lit(0.0).alias("dist2"))
-    axis = max(range(dims), key=lambda i: spreads[f"s{i}"] or 0.0)
-    lo, hi = spreads[f"lo{axis}"], spreads[f"hi{axis}"]
-    buckets = max(1, spreads["n"] // points_per_bucket)
-    width = (hi - lo) / buckets if hi > lo else 1.0
-    first_bucket, last_bucket = 0, int(math.floor((hi - lo) / width))
-
-    def bucket_of(x: Column) -> Column:
-        return F.floor((x - F.lit(lo)) / F.lit(width)).cast("long")
-
-    keyed_train = train.withColumn("_bucket", bucket_of(F.col(features)[axis]))
-    q = queries.select(F.col(query_id), F.col(features).alias("_q"),
-                       bucket_of(F.col(features)[axis]).alias("_qb"))
+    spreads = train.agg(F.count(F.lit(1)).alias("n"),
+                        *[F.stddev_pop(F.col(features)[i]).alias(f"s{i}") for i in range(dims)]).first()
+    axes = sorted(range(dims), key=lambda i: -(spreads[f"s{i}"] or 0.0))[:GRID_FEATURES]
+    slices = max(1, round((spreads["n"] / points_per_bucket) ** (1 / max(1, len(axes)))))
+    shares = [i / slices for i in range(1, slices)]
+    cuts = (train.agg(*[F.percentile_approx(F.col(features)[a], shares) for a in axes]).first()
+            if shares and axes else [[]] * len(axes))
+
+    def slice_of(x: Column, at: int) -> Column:
+        """Number of the axis's cuts below ``x``."""
+        if not cuts[at]:
+            return F.lit(0).cast("long")
+        return F.array_position(F.sort_array(F.array_append(vector_literal(cuts[at]), x)), x) - 1
+
+    def bucket(slice_numbers: Sequence[Column]) -> Column:
+        number = F.lit(0).cast("long")
+        for part in slice_numbers:
+            number = number * slices + part
+        return number
+
+    # Saved once: the bounds and both searches read it.
+    placed = checkpointed(train.withColumn(
+        "_bucket", bucket([slice_of(F.col(features)[a], i) for i, a in enumerate(axes)])))
+    bounds = placed.groupBy("_bucket").agg(
+        F.array(*[F.min(F.col(features)[i]) for i in range(dims)]).alias("_low"),
+        F.array(*[F.max(F.col(features)[i]) for i in range(dims)]).alias("_high"))
 
     def nearest(probes: DataFrame) -> DataFrame:
-        pairs = probes.join(keyed_train, "_bucket").withColumn(
-            "dist2", squared_distance(F.col("_q"), F.col(features)))
+        pairs = probes.join(placed, "_bucket").withColumn("dist2", squared_distance(F.col("_q"), F.col(features)))
         order = Window.partitionBy(query_id).orderBy(F.col("dist2"), F.col(train_id))
         return (pairs.withColumn("rank", F.row_number().over(order))
-                .filter(F.col("rank") <= k)
-                .drop("_bucket", features))
-
-    near = q.withColumn("_bucket", F.explode(F.sequence(F.col("_qb") - 1, F.col("_qb") + 1)))
-    first = nearest(near).persist()
-    kth = first.groupBy(query_id, "_q", "_qb").agg(
-        F.count(F.lit(1)).alias("_found"), F.max("dist2").alias("_r2"))
-    radius = F.when(F.col("_found") >= k, F.sqrt("_r2"))
-    axis_q = F.col("_q")[axis]
-    need = (kth.withColumn("_from", F.when(radius.isNull(), F.lit(first_bucket))
-                           .otherwise(F.greatest(F.lit(first_bucket),
-                                                 bucket_of(axis_q - radius) - 1)))
-            .withColumn("_to", F.when(radius.isNull(), F.lit(last_bucket))
-                        .otherwise(F.least(F.lit(last_bucket), bucket_of(axis_q + radius) + 1)))
-            .filter((F.col("_from") < F.col("_qb") - 1) | (F.col("_to") > F.col("_qb") + 1)))
-    unsure = q.join(need.select(query_id), query_id, "left_semi")
-    missing = q.join(kth.select(query_id), query_id, "left_anti")
-    wide = (need.select(query_id, "_q", "_qb", F.explode(F.sequence("_from", "_to")).alias("_bucket"))
-            .unionByName(missing.select(query_id, "_q", "_qb",
-                                        F.explode(F.sequence(F.lit(first_bucket),
-                                                             F.lit(last_bucket))).alias("_bucket"))))
-    second = nearest(wide)
-    settled = first.join(unsure, query_id, "left_anti")
-    result = settled.unionByName(second).drop("_q", "_qb")
+                .filter(F.col("rank") <= k).drop("_bucket", features))
+
+    picked = train.select(features, train_id).orderBy(F.xxhash64(train_id)).limit(max(RADIUS_SAMPLE, k)).collect()
+    sample = F.from_json(F.lit(json.dumps([list(r[0]) for r in picked])), "array<array<double>>")
+    reach = F.try_element_at(F.array_sort(F.transform(sample, lambda p: squared_distance(F.col("_q"), p))), F.lit(k))
+    q = queries.select(query_id, F.col(features).alias("_q"))
+    own = q.withColumn("_bucket", bucket([slice_of(F.col("_q")[a], i) for i, a in enumerate(axes)]))
+    held = (nearest(own).groupBy(query_id).agg(F.max("dist2").alias("_kth"), F.count(F.lit(1)).alias("_found"))
+            .filter(F.col("_found") >= k))
+    # Fewer than k training rows leave the radius open. The slack absorbs rounding.
+    radius2 = F.coalesce(F.least(reach, F.col("_kth")), F.lit(float("inf"))) * (1 + 1e-9)
+    probes = q.join(held, query_id, "left").select(query_id, "_q", radius2.alias("_r2"))
+    for i, axis in enumerate(axes):
+        x = F.col("_q")[axis]
+        r = F.sqrt("_r2") + F.abs(x) * 1e-9
+        probes = probes.withColumn(f"_s{i}", F.explode(F.sequence(slice_of(x - r, i), slice_of(x + r, i))))
+    gap2 = F.lit(0.0)
+    for i in range(dims):
+        x = F.col("_q")[i]
+        gap = F.greatest(F.col("_low")[i] - x, x - F.col("_high")[i], F.lit(0.0))
+        gap2 = gap2 + gap * gap
+    probes = (probes.withColumn("_bucket", bucket([F.col(f"_s{i}") for i in range(len(axes))]))
+              .join(bounds, "_bucket").filter(gap2 <= F.col("_r2")).select(query_id, "_q", "_bucket"))
+    result = nearest(probes).drop("_q")
     return result.select(query_id, F.col("rank").cast("int"),
                          *[c for c in result.columns if c not in (query_id, "rank")])
 
