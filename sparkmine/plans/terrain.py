@@ -7,14 +7,18 @@ copies. Cells without a cover type are the ones to classify.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.functions.vectors import has_no_nulls
 from sparkmine.operators import classify as ops
 from sparkmine.operators.text_model import class_metrics
-from sparkmine.session import new_run_dir
-from sparkmine.sources.tables import read_table
+from sparkmine.session import (
+    input_fingerprint, list_children, new_run_dir, path_exists, stable_dir, write_marker,
+)
+from sparkmine.sources.tables import read_table, table_path
 
 N_FEATURES = 12
 N_CLASSES = 7
@@ -66,30 +70,50 @@ def terrain_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_points(labelled_points(cells(spark, data_dir))).select("cell_id", "split")
 
 
-def _fitted_tree(spark: SparkSession, data_dir: str, model_dir: str | None = None):
-    points = split_points(labelled_points(cells(spark, data_dir))).persist()
-    train = points.filter(F.col("split") == "train")
-    model = ops.train_tree(train, N_CLASSES, "gini", 4, 100, seed=SPLIT_SEED)
-    if model_dir:
-        model.write().overwrite().save(model_dir)
-    return model, points
+def _fitted_tree(spark: SparkSession, data_dir: str, model_dir: str):
+    """Fit the tree to the training points and save it in ``model_dir``, a new folder."""
+    points = split_points(labelled_points(cells(spark, data_dir)))
+    model = ops.train_tree(points.filter(F.col("split") == "train"), N_CLASSES, "gini", 4, 100, seed=SPLIT_SEED)
+    model.save(f"{model_dir}/model")
+    write_marker(spark, f"{model_dir}/_DONE")
+    return model
+
+
+def _saved_tree(spark: SparkSession, data_dir: str, models_dir: str | None = None):
+    """The tree that an earlier run saved for the same cells; fitted and saved if there is none."""
+    from pyspark.ml.classification import DecisionTreeClassificationModel
 
+    root = models_dir or stable_dir(spark, "cover_type_tree",
+                                    input_fingerprint(spark, table_path(data_dir, "terrain_cells")))
+    for name in list_children(spark, root):
+        if path_exists(spark, f"{root}/{name}/_DONE"):
+            return DecisionTreeClassificationModel.load(f"{root}/{name}/model")
+    return _fitted_tree(spark, data_dir, f"{root}/{uuid.uuid4().hex[:8]}")
 
-def cover_type_tree(spark: SparkSession, data_dir: str, model_dir: str | None = None
-                    ) -> DataFrame:
+
+def cover_type_tree(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """Depth-4 gini tree: per-class precision and recall and overall accuracy on validation.
 
-    The fitted model is saved for later prediction.
+    The fitted tree is kept in ``models_dir`` for later prediction.
     """
-    model, points = _fitted_tree(spark, data_dir,
-                                 model_dir or new_run_dir(spark, "cover_type_tree") + "/model")
-    validation = points.filter(F.col("split") == "validation")
+    model = _saved_tree(spark, data_dir, models_dir)
+    validation = split_points(labelled_points(cells(spark, data_dir))).filter(F.col("split") == "validation")
     pairs = ops.predict(model, validation).select(
         F.col("label").cast("int").alias("label"), F.col("prediction").cast("int").alias("prediction"))
     return class_metrics(pairs, list(range(N_CLASSES))).select(
         F.col("label").cast("int"), "precision", "recall", "accuracy")
 
 
+def cover_type_map(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
+    """``cell_id, cover_type, share`` for every well-formed cell, labelled or not, by the saved tree.
+
+    ``share`` is how much of the cell's leaf carried the predicted type in training.
+    """
+    points = cells(spark, data_dir).filter(_well_formed()).dropDuplicates(["cell_id"]).select("cell_id", "features")
+    found = ops.predict(_saved_tree(spark, data_dir, models_dir), points, with_share=True)
+    return found.select("cell_id", (F.col("prediction") + 1).cast("int").alias("cover_type"), "share")
+
+
 def cover_type_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation accuracy of eight tree settings, best first."""
     points = split_points(labelled_points(cells(spark, data_dir))).persist()
@@ -100,8 +124,8 @@ def cover_type_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cover_type_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``cell_id, cover_type`` predicted by the depth-4 tree for unlabelled cells."""
-    model, _ = _fitted_tree(spark, data_dir)
+    """``cell_id, cover_type`` predicted by the saved depth-4 tree for unlabelled cells."""
+    model = _saved_tree(spark, data_dir)
     queries = unlabelled_cells(cells(spark, data_dir))
     return ops.predict(model, queries).select(
         "cell_id", (F.col("prediction") + 1).cast("int").alias("cover_type"))
