@@ -8,6 +8,8 @@ checkpointed) so lineage stays short and a stopped job can resume.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -195,12 +197,13 @@ def minimum_spanning_forest(vertices: DataFrame, edges: DataFrame, vid: str = "i
     what keeping each edge in that order unless its ends are already linked
     gives. Borůvka rounds: every component picks its best outgoing edge, the
     picked edges join the forest, and components linked by them merge.
-    The number of components at least halves per round.
+    The number of components at least halves per round, and each round saves
+    only the edges it picked.
     """
     spark = vertices.sparkSession
     store = RoundStore(spark, state_dir)
     usable = known_edges(vertices, edges, vid)
-    start = store.last("graph", "labels", "forest")
+    start = store.last("graph", "labels", "picked")
     if start is None:
         graph = (usable.filter(F.col("src") != F.col("dst"))
                  .select(F.least("src", "dst").alias("lo"), F.greatest("src", "dst").alias("hi"),
@@ -208,12 +211,13 @@ def minimum_spanning_forest(vertices: DataFrame, edges: DataFrame, vid: str = "i
                  .groupBy("lo", "hi").agg(F.min("weight").alias("weight")))
         labels = (graph.select(F.col("lo").alias("node")).unionByName(graph.select(F.col("hi").alias("node")))
                   .distinct().withColumn("comp", F.col("node")))
-        picked = spark.createDataFrame([], "lo long, hi long, weight double, round int")
-        state = store.save(0, graph=graph, labels=labels, forest=picked)
-        start = 0
+        none = spark.createDataFrame([], "lo long, hi long, weight double")
+        state = store.save(0, graph=graph, labels=labels, picked=none)
+        start, forest = 0, [state["picked"]]
     else:
-        state = store.load(start, "graph", "labels", "forest")
-    graph, labels, forest = state["graph"], state["labels"], state["forest"]
+        state = store.load(start, "graph", "labels")
+        forest = [store.load(n, "picked")["picked"] for n in range(start + 1)]
+    graph, labels = state["graph"], state["labels"]
     round_no = start
     while True:
         lo_c = labels.select(F.col("node").alias("lo"), F.col("comp").alias("c_lo"))
@@ -239,8 +243,9 @@ def minimum_spanning_forest(vertices: DataFrame, edges: DataFrame, vid: str = "i
         round_no += 1
         state = store.save(round_no,
                            graph=crossing.select("lo", "hi", "weight"),
-                           labels=new_labels,
-                           forest=forest.unionByName(chosen.withColumn("round", F.lit(round_no))))
-        graph, labels, forest = state["graph"], state["labels"], state["forest"]
+                           labels=new_labels, picked=chosen)
+        graph, labels = state["graph"], state["labels"]
+        forest.append(state["picked"])
         crossing.unpersist()
-    return forest.select(F.col("lo").alias("src"), F.col("hi").alias("dst"), "weight")
+    lines = reduce(DataFrame.unionByName, forest)
+    return lines.select(F.col("lo").alias("src"), F.col("hi").alias("dst"), "weight")

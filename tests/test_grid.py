@@ -134,3 +134,17 @@ def test_grid_components_union_find(spark, odd_dir):
         members.setdefault(find(n), []).append(n)
     want = {n: min(ms) for ms in members.values() for n in ms}
     assert got == want
+
+
+def test_forest_and_components_resume_after_stop(spark, tmp_path):
+    edges = [(i, i + 1, float(i * 7 % 5)) for i in range(1, 24)]
+    v, e = graph(spark, [(i, None) for i in range(1, 25)], edges)
+    state = str(tmp_path / "forest")
+    with pytest.raises(ops.RoundLimitExceeded):
+        ops.minimum_spanning_forest(v, e, max_rounds=1, state_dir=state)
+    forest = ops.minimum_spanning_forest(v, e, state_dir=state).collect()
+    assert sorted((r.src, r.dst, r.weight) for r in forest) == kruskal(edges)
+    state = str(tmp_path / "labels")
+    with pytest.raises(ops.RoundLimitExceeded):
+        ops.component_labels(e, max_rounds=1, state_dir=state)
+    assert {r.component for r in ops.component_labels(e, state_dir=state).collect()} == {1}
