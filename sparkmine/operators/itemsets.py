@@ -255,6 +255,19 @@ def frequent_itemsets(baskets: DataFrame, min_count: int, n_baskets: int,
         (F.col("freq") / F.lit(float(n_baskets))).alias("support"))
 
 
+def count_itemsets(baskets: DataFrame, itemsets: DataFrame, items: str = "items") -> DataFrame:
+    """``itemsets`` that some basket holds, with ``freq``: how many baskets hold all of their ``items``."""
+    ranks, encoded = prepare_encoded(baskets, 1, items)
+    wanted = checkpointed(encode_rows(itemsets.select("items", F.col("items").alias("_set")), ranks))
+    found = wanted.filter(F.size("ranks") == 1).join(
+        ranks.select(F.array("item_rank").alias("ranks"), "freq"), "ranks")
+    longest = wanted.agg(F.max(F.size("ranks"))).first()[0] or 0
+    for size in range(2, longest + 1):
+        same = wanted.filter(F.size("ranks") == size)
+        found = found.unionByName(same.join(count_candidates(encoded, same, size), "ranks"))
+    return itemsets.join(found.select(F.col("_set").alias("items"), F.col("freq").cast("bigint").alias("freq")), "items")
+
+
 def fpgrowth_itemsets(baskets: DataFrame, min_count: int, n_baskets: int,
                       items: str = "items", num_partitions: int | None = None) -> DataFrame:
     """The same itemsets through MLlib's parallel FP-growth (unweighted only).

@@ -6,10 +6,11 @@ punctuation; titles are not used.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmine.operators import lemmas as ops
+from sparkmine.session import checkpointed
 from sparkmine.sources.tables import read_table
 
 
@@ -49,6 +50,23 @@ def article_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
                          read_table(spark, data_dir, "word_lemmas"))
 
 
+def article_keywords(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """``doc_id, rank, lemma, n, weight``: each article's most characteristic lemmas.
+
+    A lemma's weight is its number of occurrences in the article times the
+    logarithm of how many times fewer articles hold it than hold any lemma.
+    """
+    lemmas = article_lemmas(spark, data_dir).select("doc_id", F.explode("lemmas").alias("lemma"))
+    counts = checkpointed(lemmas.groupBy("doc_id", "lemma").agg(F.count(F.lit(1)).alias("n")))
+    n_articles = counts.select("doc_id").distinct().count()
+    spread = counts.groupBy("lemma").agg(F.count(F.lit(1)).alias("n_docs"))
+    weight = F.round(F.col("n") * F.log(F.lit(float(n_articles)) / F.col("n_docs")), 6)
+    best = Window.partitionBy("doc_id").orderBy(F.col("weight").desc(), "lemma")
+    return (counts.join(spread, "lemma").withColumn("weight", weight)
+            .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= top)
+            .select("doc_id", "rank", "lemma", "n", "weight"))
+
+
 # Result SQL (DuckDB). Tokens split on Unicode white space and punctuation.
 
 _TERMS = r"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sparkmine.functions.lines import basket_items, basket_tid
 from sparkmine.operators import itemsets as ops
-from sparkmine.session import new_run_dir
+from sparkmine.session import checkpointed, new_run_dir
 from sparkmine.sources.tables import ROW_POS, read_table
 
 ONE_PERCENT = "0.01"
@@ -105,6 +105,24 @@ def bounded_itemsets_one_percent(spark: SparkSession, data_dir: str) -> DataFram
                                  max_size=3, weight="weight")
 
 
+def basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """If-then rules between items at 1% support and 80% confidence.
+
+    Every part of a frequent itemset is frequent too, so all counts that a rule
+    needs are in the mined itemsets.
+    """
+    baskets, n = _baskets(spark, data_dir)
+    found = checkpointed(ops.frequent_itemsets(baskets, ops.min_count_for(ONE_PERCENT, n), n))
+    rules = (found.filter("size > 1").select("items", "freq", F.explode("items").alias("consequent"))
+             .select(F.array_remove("items", F.col("consequent")).alias("antecedent"), "consequent", "freq"))
+    held = found.select(F.col("items").alias("antecedent"), F.col("freq").alias("_if"))
+    single = found.filter("size = 1").select(F.col("items")[0].alias("consequent"), F.col("freq").alias("_then"))
+    return (rules.join(held, "antecedent").filter(F.col("freq") * 5 >= F.col("_if") * 4).join(single, "consequent")
+            .withColumn("confidence", F.col("freq") / F.col("_if"))
+            .select("antecedent", "consequent", "freq", "confidence",
+                    (F.col("confidence") / (F.col("_then") / F.lit(float(n)))).alias("lift")))
+
+
 def itemsets_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """One report row per itemset size of the 1% itemsets."""
     return ops.itemsets_by_size(frequent_itemsets_one_percent(spark, data_dir))

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from sparkmine.functions.conditions import condition_tokens, missing_to_null
 from sparkmine.operators import itemsets as ops
 from sparkmine.operators.dedupe import dedupe_last
+from sparkmine.operators.ranking import dense_number
 from sparkmine.operators.series import smooth_series
 from sparkmine.session import new_run_dir
 from sparkmine.sources.tables import LOAD_READINGS_SCHEMA, ROW_POS, read_table
+from sparkmine.sources.text_files import read_time_series
 
 TEN_PERCENT = "0.1"
 HIGH_LOAD_KW = 14000.0
@@ -78,6 +80,39 @@ def high_load_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return condition_patterns(high_load(readings(spark, data_dir)))
 
 
+def high_load_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Condition combinations ranked by how much they raise the share of high loads.
+
+    The combinations are those of ``high_load_patterns``; each is also counted
+    among all readings with a load.
+    """
+    known = readings(spark, data_dir).filter(F.col("load").isNotNull())
+    n, n_high = known.agg(F.count(F.lit(1)), F.count(F.when(F.col("load") > HIGH_LOAD_KW, 1))).first()
+    high = condition_patterns(high_load(known)).select("items", F.col("freq").alias("high_freq"))
+    counted = ops.count_itemsets(tokenised(known).select(F.col("tokens").alias("items")), high)
+    shares = counted.withColumn("high_share", F.col("high_freq") / F.col("freq")).withColumn(
+        "lift", F.col("high_share") / F.lit(n_high / n if n_high else 1.0))
+    ranked = dense_number(shares, [F.col("high_share").desc(), F.col("high_freq").desc(), F.col("items").asc()], "rank")
+    return ranked.select("items", "high_freq", "freq", "high_share", "lift", "rank")
+
+
+def daily_load_smoothing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """``date, value, smoothed``: the mean load of each day, smoothed as one series.
+
+    The daily means are written as a CSV file with a header and loaded from it,
+    as any series of dates and values can be. Dates that are not ``yyyymmdd``
+    are left out.
+    """
+    out = output_dir or new_run_dir(spark, "daily_load")
+    day = F.when(F.col("date").rlike(r"\A[0-9]{8}\z"), F.try_to_timestamp("date", F.lit("yyyyMMdd")))
+    known = readings(spark, data_dir).filter(F.col("load").isNotNull() & day.isNotNull())
+    (known.groupBy("date").agg(F.avg("load").alias("value")).orderBy("date")
+     .write.mode("errorifexists").csv(out, header=True))
+    series = read_time_series(spark, out, ["yyyyMMdd"]).withColumn("series", F.lit(0))
+    smooth = smooth_series(series, ["series"], [F.col("ts").asc()], "value")
+    return smooth.select(F.col("ts").cast("date").alias("date"), "value", "smoothed")
+
+
 def load_reading_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """``station_id, date, time, load, tokens`` for every reading."""
     return tokenised(readings(spark, data_dir)).select(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sparkmine.functions.text import distinct_terms
 from sparkmine.operators import text_model as ops
+from sparkmine.operators.ranking import dense_number
 from sparkmine.session import new_run_dir
 from sparkmine.sources.tables import read_table
 
@@ -99,6 +100,28 @@ def spam_training_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.class_metrics(pairs, model.labels)
 
 
+def spam_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well both scoring rules label the latest fifth of the mail, trained on the rest.
+
+    One row per rule and label: ``scoring, label, n, precision, recall, accuracy``.
+    """
+    rows = dense_number(subjects(spark, data_dir).filter(F.col("subject").isNotNull()),
+                        [F.col("msg_id").asc(), F.col("subject").asc(), F.col("label").asc()], "_place")
+    last_old = 4 * rows.count() // 5
+    model = CountModel(rows.filter(F.col("_place") <= last_old).drop("_place"))
+    new = rows.filter((F.col("_place") > last_old) & F.col("label").isNotNull())
+    counts = {r["label"]: r["count"] for r in new.groupBy("label").count().collect()}
+    labels = sorted({*model.labels, *counts})
+    sizes = spark.createDataFrame([(c, counts.get(c, 0)) for c in labels], "label string, n bigint")
+    results = []
+    for name, options in (("squared", {}), ("smoothed", {"scoring": "standard", "smoothing": 1.0})):
+        scored = ops.score(new, model.wide, model.priors, model.labels, key="_place", **options)
+        pairs = new.select("_place", "label").join(scored, "_place")
+        results.append(ops.class_metrics(pairs, labels).join(sizes, "label").select(
+            F.lit(name).alias("scoring"), "label", "n", "precision", "recall", "accuracy"))
+    return results[0].unionByName(results[1])
+
+
 # Result SQL (DuckDB). Terms split on runs of Unicode white space.
 
 _TRAINING = r"""
