@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sparkmine.session import checkpointed
 from sparkmine.sources.tables import table_path
 
 #: Numbers in one block of queries, and how many of the longest vectors are scored first.
@@ -151,7 +152,8 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: float
         if len(lead_ids) > k:
             scores = np.sort(_products(wanted, leaders), axis=1)
             block.floor = scores[:, -k - 1].copy()
-        part = rows.mapInArrow(_scan(block, width, scale), _SCHEMA)
+        # Saved at once, so that the driver holds one block of queries at a time.
+        part = checkpointed(rows.mapInArrow(_scan(block, width, scale), _SCHEMA))
         found = part if found is None else found.unionByName(part)
     best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
