@@ -6,14 +6,16 @@ after words such as ``password=``. Each distinct value gets one surrogate, drawn
 from a keyed digest of it, so the same person, address or key stays the same
 throughout the corpus and cannot be told without the key:
 
-* digits become digits and letters become letters of the same case; signs,
-  lengths and labels stay; hexadecimal values stay hexadecimal;
+* digits become digits and letters become letters of the same case, Cyrillic for
+  Cyrillic and Latin for all others; signs, lengths and labels stay; hexadecimal
+  values stay hexadecimal;
 * e-mail addresses move to reserved domains, one per original domain;
 * names keep their title; given names match its gender and the name's script,
   and a surname's surrogate is the same with and without the given name.
 
 Surrogates that two values share, or that are somebody's real value, are drawn
-again until all are distinct. Everything runs on column functions.
+again until all are distinct. After a few draws they also grow longer, so there
+are enough for any number of values. Everything runs on column functions.
 """
 
 from __future__ import annotations
@@ -24,7 +26,9 @@ from pyspark.sql import functions as F
 from sparkmine.session import checkpointed
 from sparkmine.sources.tables import table_path
 
-MAX_DRAWS = 50
+#: Draws of the value's own length; each later one is a digit longer.
+SAME_LENGTH_DRAWS = 5
+_CYRILLIC = "абвгдежзийклмнопрстуфхцчшщъыьэюя"
 
 _TITLES = {
     "male": ["Mr", "Herr", "Señor", "Sr", "Monsieur", "Signor", "Г-н", "Господин"],
@@ -48,7 +52,7 @@ _SYLLABLES = {
 _ALL_TITLES = "|".join(sorted((t for ts in _TITLES.values() for t in ts), key=len, reverse=True))
 PATTERNS = {
     "email": r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "secret": r"(?i:\b(?:password|passwd|secret|token|api_?key)\b ?[=:] ?\"?)[^\s\"]{8,}",
+    "secret": r"(?i:\b(?:password|passwd|secret|token|api_?key)\b ?[=:] ?\"?)(?=[^\s\"]*[\p{L}\p{N}])[^\s\"]{8,}",
     "access_key": r"\bAKIA[0-9A-Z]{16}\b",
     "phone": r"\+\d{1,3}[ -]?\(?\d{2,4}\)?[ -]?\d{3,4}[ -]?\d{3,4}\b",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
@@ -70,17 +74,23 @@ def _number(digest: Column, place: Column | int) -> Column:
     return F.conv(F.substr(digest, at.cast("int"), F.lit(2)), 16, 10).cast("int")
 
 
-def _same_form(value: Column, digest: Column) -> Column:
+def _same_form(value: Column, digest: Column, draw: Column) -> Column:
     """Another value of the same form: digits for digits, letters for letters."""
     letters = F.when(value.rlike("^[0-9a-fA-F]+$"), 6).otherwise(26)
 
     def other(sign: Column, place: Column) -> Column:
         n = _number(digest, place)
-        return (F.when(sign.rlike("[0-9]"), (n % 10).cast("string"))
+        cyrillic = F.substr(F.lit(_CYRILLIC), n % len(_CYRILLIC) + 1, F.lit(1))
+        return (F.when(sign.rlike(r"\p{N}"), (n % 10).cast("string"))
                 .when(sign.rlike("[a-z]"), F.char(97 + n % letters))
-                .when(sign.rlike("[A-Z]"), F.char(65 + n % letters)).otherwise(sign))
+                .when(sign.rlike("[A-Z]"), F.char(65 + n % letters))
+                .when(sign.rlike(r"(?=\p{IsCyrillic})\p{Lu}"), F.upper(cyrillic))
+                .when(sign.rlike(r"(?=\p{IsCyrillic})\p{L}"), cyrillic)
+                .when(sign.rlike(r"\p{Lu}"), F.char(65 + n % 26))
+                .when(sign.rlike(r"[\p{L}\p{M}]"), F.char(97 + n % 26)).otherwise(sign))
 
-    return F.array_join(F.transform(F.split(value, ""), other), "")
+    more = F.repeat(F.lit("0"), F.greatest(draw - SAME_LENGTH_DRAWS + 1, F.lit(0)))
+    return F.array_join(F.transform(F.split(F.concat(value, more), ""), other), "")
 
 
 def _pick(names: list[str], number: Column) -> Column:
@@ -115,19 +125,19 @@ def surrogate(value: Column, key: str, draw: Column) -> Column:
     label = F.regexp_extract(value, r"^[^=:]*[=:] ?\"?", 0)
     hidden = F.substr(value, F.length(label) + 1)
     country = F.regexp_extract(value, r"^\+\d{1,3}", 0)
-    number = F.concat(country, _same_form(F.substr(value, F.length(country) + 1), digest))
+    number = F.concat(country, _same_form(F.substr(value, F.length(country) + 1), digest, draw))
     octets = F.concat_ws(".", *[(_number(digest, i) % 223 + 1).cast("string") for i in range(4)])
-    return (F.when(whole["email"], F.concat(_same_form(local, digest), F.lit("@"), host))
-            .when(whole["secret"], F.concat(label, _same_form(hidden, digest)))
-            .when(whole["access_key"], F.concat(F.lit("AKIA"), _same_form(F.substr(value, F.lit(5)), digest)))
+    return (F.when(whole["email"], F.concat(_same_form(local, digest, draw), F.lit("@"), host))
+            .when(whole["secret"], F.concat(label, _same_form(hidden, digest, draw)))
+            .when(whole["access_key"], F.concat(F.lit("AKIA"), _same_form(F.substr(value, F.lit(5)), digest, draw)))
             # 555 numbers are set aside for fiction in the +1 area.
             .when(whole["phone"], F.when(country == "+1", F.regexp_replace(number, r"\d{3}([ -]?\d{4})$", "555$1"))
                   .otherwise(number))
             .when(whole["ip"], octets)
-            .when(whole["card"], F.concat(F.substr(value, F.lit(1), F.lit(1)), _same_form(F.substr(value, F.lit(2)), digest)))
-            .when(whole["account"], F.concat(F.substr(value, F.lit(1), F.lit(2)), _same_form(F.substr(value, F.lit(3)), digest)))
+            .when(whole["card"], F.concat(F.substr(value, F.lit(1), F.lit(1)), _same_form(F.substr(value, F.lit(2)), digest, draw)))
+            .when(whole["account"], F.concat(F.substr(value, F.lit(1), F.lit(2)), _same_form(F.substr(value, F.lit(3)), digest, draw)))
             .when(whole["name"], _name(value, key, draw))
-            .otherwise(_same_form(value, digest)))
+            .otherwise(_same_form(value, digest, draw)))
 
 
 def surrogate_table(values: DataFrame, key: str) -> DataFrame:
@@ -135,7 +145,7 @@ def surrogate_table(values: DataFrame, key: str) -> DataFrame:
     drawn = checkpointed(values.select("value").distinct().withColumn("draw", F.lit(0))
                          .withColumn("surrogate", surrogate(F.col("value"), key, F.col("draw"))))
     real = drawn.select(F.col("value").alias("surrogate"), F.lit(True).alias("real"))
-    for _ in range(MAX_DRAWS):
+    while True:
         owners = drawn.groupBy("surrogate").agg(F.min(F.struct("draw", "value")).alias("owner"))
         judged = (drawn.join(owners, "surrogate").join(real, "surrogate", "left")
                   .withColumn("clash", F.col("real").isNotNull() | (F.col("owner.value") != F.col("value"))))
@@ -145,7 +155,6 @@ def surrogate_table(values: DataFrame, key: str) -> DataFrame:
         drawn = checkpointed(judged.select(
             "value", draw.alias("draw"),
             F.when(F.col("clash"), surrogate(F.col("value"), key, draw)).otherwise(F.col("surrogate")).alias("surrogate")))
-    raise RuntimeError(f"surrogates still clash after {MAX_DRAWS} draws")
 
 
 def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:

@@ -100,3 +100,17 @@ def test_surrogates(make_docs):
     again = {r.doc_id: r.text for r in replace_personal_data(docs, "key").collect()}
     assert again == {i: r.text for i, r in rows.items()}
     assert replace_personal_data(make_docs([]), "key").count() == 0
+
+
+def test_surrogates_of_masked_foreign_and_short_secrets(make_docs):
+    # The secrets are made up for this test.
+    masked = "password: ******** and token=--------"
+    texts = [masked, "secret: особенности", "password=密码密码密码密码", *[f"password=*******{i}" for i in range(10)]]
+    rows = {r.doc_id: r for r in replace_personal_data(make_docs(texts), "key").collect()}
+    assert (rows[0].text, rows[0].n_replaced) == (masked, 0)
+    assert re.fullmatch("secret: [а-я]{11}", rows[1].text) and rows[1].text != texts[1]
+    assert re.fullmatch("password=[a-z]{8}", rows[2].text)
+    # All ten values of this form are taken, so the surrogates are longer.
+    short = {rows[i].text for i in range(3, 13)}
+    assert len(short) == 10 and not short & set(texts)
+    assert all(re.fullmatch(r"password=\*{7}\d{2,}", text) for text in short)
