@@ -10,8 +10,9 @@ throughout the corpus and cannot be told without the key:
   Cyrillic and Latin for all others; signs, lengths and labels stay; hexadecimal
   values stay hexadecimal;
 * e-mail addresses move to reserved domains, one per original domain;
-* names keep their title; given names match its gender and the name's script,
-  and a surname's surrogate is the same with and without the given name.
+* names keep their title; each surname has its own surrogate, the same with and
+  without a given name; given names match the title's gender and the name's
+  script, and differ between people of one surname.
 
 Surrogates that two values share, or that are somebody's real value, are drawn
 again until all are distinct. After a few draws they also grow longer, so there
@@ -97,29 +98,32 @@ def _pick(names: list[str], number: Column) -> Column:
     return F.element_at(F.array(*map(F.lit, names)), (number % len(names) + 1).cast("int"))
 
 
-def _name(value: Column, key: str, draw: Column) -> Column:
-    title = F.regexp_extract(value, rf"^(?:{_ALL_TITLES})\.?", 0)
-    words = F.split(F.substr(value, F.length(title) + 2), " ")
-    given = F.when(F.size(words) > 1, F.element_at(words, 1))
-    family = _digest(key, F.element_at(words, -1), draw)
-    first = _digest(key, given, draw)
-    bare = F.regexp_replace(title, r"\.$", "")
+def _syllables(script: str, digest: Column, count: Column) -> Column:
+    return F.array_join(F.transform(F.sequence(F.lit(1), count), lambda i: _pick(_SYLLABLES[script], _number(digest, i))), "")
+
+
+def _name_part(group: Column, value: Column, key: str, draw: Column) -> Column:
+    """The ``draw``-th surrogate of a surname, or of a given name; later ones have more syllables."""
+    digest = _digest(key, value, draw)
+    gender = F.substring_index(group, " ", 1)
 
     def named(script: str) -> Column:
-        surname = F.initcap(F.concat(*[_pick(_SYLLABLES[script], _number(family, i)) for i in range(3)]))
         men, women = _GIVEN[script, "male"], _GIVEN[script, "female"]
-        chosen = (F.when(bare.isin(_TITLES["male"]), _pick(men, _number(first, 0)))
-                  .when(bare.isin(_TITLES["female"]), _pick(women, _number(first, 0)))
-                  .otherwise(_pick(men + women, _number(first, 0))))
-        return F.concat_ws(" ", title, F.when(given.isNotNull(), chosen), surname)
+        given = (F.when(gender == "male", _pick(men, _number(digest, 0)))
+                 .when(gender == "female", _pick(women, _number(digest, 0)))
+                 .otherwise(_pick(men + women, _number(digest, 0))))
+        longer = draw - SAME_LENGTH_DRAWS + 1
+        return (F.when(gender == "surname", F.initcap(_syllables(script, digest, draw + 3)))
+                .when(longer > 0, F.concat(given, _syllables(script, digest, F.greatest(longer, F.lit(1)))))
+                .otherwise(given))
 
-    return F.when(F.element_at(words, -1).rlike(r"\p{IsCyrillic}"), named("cyrillic")).otherwise(named("latin"))
+    return F.when(value.rlike(r"\p{IsCyrillic}"), named("cyrillic")).otherwise(named("latin"))
 
 
 def surrogate(value: Column, key: str, draw: Column) -> Column:
-    """The ``draw``-th surrogate of a value found by ``ANY_PATTERN``."""
+    """The ``draw``-th surrogate of a value found by ``ANY_PATTERN``, other than a name."""
     digest = _digest(key, value, draw)
-    whole = {kind: value.rlike(f"^(?:{pattern})$") for kind, pattern in PATTERNS.items()}
+    whole = {kind: value.rlike(f"^(?:{pattern})$") for kind, pattern in PATTERNS.items() if kind != "name"}
     local, domain = F.substring_index(value, "@", 1), F.lower(F.substring_index(value, "@", -1))
     host = F.concat(F.lit("mail"), F.substr(_digest(key, domain, F.lit(0)), F.lit(1), F.lit(6)), F.lit(".example.org"))
     label = F.regexp_extract(value, r"^[^=:]*[=:] ?\"?", 0)
@@ -136,25 +140,54 @@ def surrogate(value: Column, key: str, draw: Column) -> Column:
             .when(whole["ip"], octets)
             .when(whole["card"], F.concat(F.substr(value, F.lit(1), F.lit(1)), _same_form(F.substr(value, F.lit(2)), digest, draw)))
             .when(whole["account"], F.concat(F.substr(value, F.lit(1), F.lit(2)), _same_form(F.substr(value, F.lit(3)), digest, draw)))
-            .when(whole["name"], _name(value, key, draw))
             .otherwise(_same_form(value, digest, draw)))
 
 
-def surrogate_table(values: DataFrame, key: str) -> DataFrame:
-    """``value, surrogate`` for the distinct strings ``value``, all surrogates distinct and new."""
-    drawn = checkpointed(values.select("value").distinct().withColumn("draw", F.lit(0))
-                         .withColumn("surrogate", surrogate(F.col("value"), key, F.col("draw"))))
-    real = drawn.select(F.col("value").alias("surrogate"), F.lit(True).alias("real"))
+def _distinct_surrogates(parts: DataFrame, key: str) -> DataFrame:
+    """``group, part, new``: a surrogate for each part, distinct and new within its group."""
+    def drawn_from(draw: Column) -> Column:
+        return (F.when(F.col("group") == "", surrogate(F.col("part"), key, draw))
+                .otherwise(_name_part(F.col("group"), F.col("part"), key, draw)))
+
+    drawn = checkpointed(parts.distinct().withColumn("draw", F.lit(0)).withColumn("new", drawn_from(F.col("draw"))))
+    real = drawn.select("group", F.col("part").alias("new"), F.lit(True).alias("real"))
     while True:
-        owners = drawn.groupBy("surrogate").agg(F.min(F.struct("draw", "value")).alias("owner"))
-        judged = (drawn.join(owners, "surrogate").join(real, "surrogate", "left")
-                  .withColumn("clash", F.col("real").isNotNull() | (F.col("owner.value") != F.col("value"))))
+        owners = drawn.groupBy("group", "new").agg(F.min(F.struct("draw", "part")).alias("owner"))
+        judged = (drawn.join(owners, ["group", "new"]).join(real, ["group", "new"], "left")
+                  .withColumn("clash", F.col("real").isNotNull() | (F.col("owner.part") != F.col("part"))))
         if judged.filter("clash").isEmpty():
-            return drawn.select("value", "surrogate")
+            return drawn.select("group", "part", "new")
         draw = F.col("draw") + F.col("clash").cast("int")
         drawn = checkpointed(judged.select(
-            "value", draw.alias("draw"),
-            F.when(F.col("clash"), surrogate(F.col("value"), key, draw)).otherwise(F.col("surrogate")).alias("surrogate")))
+            "group", "part", draw.alias("draw"),
+            F.when(F.col("clash"), drawn_from(draw)).otherwise(F.col("new")).alias("new")))
+
+
+def surrogate_table(values: DataFrame, key: str) -> DataFrame:
+    """``value, surrogate`` for the distinct strings ``value``, all surrogates distinct and new.
+
+    Names are put together from the surrogates of their parts: surnames are one
+    group, and so are the given names that occur with one surname and gender.
+    """
+    value = F.col("value")
+    title = F.regexp_extract(value, rf"^(?:{_ALL_TITLES})\.?(?= )", 0)
+    bare = F.regexp_replace(title, r"\.$", "")
+    gender = F.when(bare.isin(_TITLES["male"]), "male").when(bare.isin(_TITLES["female"]), "female").otherwise("any")
+    words = F.split(F.substr(value, F.length(title) + 2), " ")
+    is_name = value.rlike(f"^(?:{PATTERNS['name']})$")
+    split = checkpointed(
+        values.select("value").distinct()
+        .select("value", F.when(is_name, title).alias("title"), F.when(is_name, gender).alias("gender"),
+                F.when(is_name, F.element_at(words, -1)).otherwise(value).alias("part"),
+                F.when(is_name & (F.size(words) > 1), F.element_at(words, 1)).alias("given"))
+        .withColumn("group", F.when(F.col("title").isNull(), "").otherwise("surname"))
+        .withColumn("given_group", F.when(F.col("given").isNotNull(), F.concat_ws(" ", "gender", "part"))))
+    parts = split.select("group", "part").unionByName(
+        split.filter("given is not null").select(F.col("given_group").alias("group"), F.col("given").alias("part")))
+    new = _distinct_surrogates(parts, key)
+    given = new.select(F.col("group").alias("given_group"), F.col("part").alias("given"), F.col("new").alias("new_given"))
+    return (split.join(new, ["group", "part"]).join(given, ["given_group", "given"], "left")
+            .select("value", F.concat_ws(" ", "title", "new_given", "new").alias("surrogate")))
 
 
 def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 
@@ -114,3 +115,15 @@ def test_surrogates_of_masked_foreign_and_short_secrets(make_docs):
     short = {rows[i].text for i in range(3, 13)}
     assert len(short) == 10 and not short & set(texts)
     assert all(re.fullmatch(r"password=\*{7}\d{2,}", text) for text in short)
+
+
+def test_surrogates_of_many_names(make_docs):
+    # The names are made up for this test.
+    surnames = ["".join(p).capitalize() for p in itertools.product("abcdefghijklmnopqr", repeat=3)]
+    given = ["".join(p).capitalize() for p in itertools.product("stuvwx", repeat=2)]
+    texts = [f"Mr {s}, Mr John {s}" for s in surnames] + [f"Mr {g} Smith" for g in given]
+    rows = {r.doc_id: r.text for r in replace_personal_data(make_docs(texts), "key").collect()}
+    pairs = [re.fullmatch(r"Mr (\w+), Mr \w+ (\w+)", rows[i]).groups() for i in range(len(surnames))]
+    assert all(a == b for a, b in pairs) and len(set(pairs)) == len(surnames) > 4096
+    people = [rows[i].split() for i in range(len(surnames), len(texts))]
+    assert len({p[2] for p in people}) == 1 and len({p[1] for p in people}) == len(given)
