@@ -1,8 +1,9 @@
 """Replacing personal data and secrets by surrogates of the same kind and form.
 
-Found are e-mail addresses, phone, card, social-security and bank-account
-numbers, IPv4 addresses, names after a title, access keys, and values given
-after words such as ``password=``. Each distinct value gets one surrogate, drawn
+Found are e-mail addresses, international and national phone numbers, card,
+social-security and bank-account numbers, IPv4 addresses, access keys, values
+given after words such as ``password=``, and names after a title, with all other
+mentions of these names in the same text. Each distinct value gets one surrogate, drawn
 from a keyed digest of it, so the same person, address or key stays the same
 throughout the corpus and cannot be told without the key:
 
@@ -51,6 +52,7 @@ _SYLLABLES = {
 }
 
 _ALL_TITLES = "|".join(sorted((t for ts in _TITLES.values() for t in ts), key=len, reverse=True))
+_NAME_WORD = r"\p{Lu}(?:['’]\p{Lu})?\p{L}+(?:-\p{Lu}\p{L}+)*"
 PATTERNS = {
     "email": r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "secret": r"(?i:\b(?:password|passwd|secret|token|api_?key)\b ?[=:] ?\"?)(?=[^\s\"]*[\p{L}\p{N}])[^\s\"]{8,}",
@@ -60,9 +62,12 @@ PATTERNS = {
     "ssn": r"\b\d{3}-\d{2}-\d{4}\b",
     "card": r"\b\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}\b",
     "account": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
-    "name": rf"(?<![\p{{L}}\p{{N}}])(?:{_ALL_TITLES})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
+    "national_phone": r"(?=[(\d])(?<![\w.+-])(?:(?:1[-. ])?(?:\(\d{3}\) ?|\d{3}[-. ])\d{3}[-. ]\d{4}"
+                      r"|(?:\(0\d{2,4}\)|0\d{2,4})[ /-]\d{3,4}[ -]?\d{3,4}|0\d(?:[ .]\d{2}){4})(?![\w-]|\.\d)",
+    "name": rf"(?<![\p{{L}}\p{{N}}])(?:{_ALL_TITLES})\.? {_NAME_WORD}(?: {_NAME_WORD})?",
 }
-ANY_PATTERN = "|".join(f"(?:{p})" for p in PATTERNS.values())
+#: Nothing but a number starts inside a word; asking this first saves trying all patterns at each letter.
+ANY_PATTERN = r"(?:(?<![A-Za-z])|(?=[+\d]))(?:" + "|".join(f"(?:{p})" for p in PATTERNS.values()) + ")"
 
 
 def _digest(key: str, value: Column, draw: Column) -> Column:
@@ -130,6 +135,8 @@ def surrogate(value: Column, key: str, draw: Column) -> Column:
     hidden = F.substr(value, F.length(label) + 1)
     country = F.regexp_extract(value, r"^\+\d{1,3}", 0)
     number = F.concat(country, _same_form(F.substr(value, F.length(country) + 1), digest, draw))
+    trunk = F.regexp_extract(value, r"^(?:\(?0|1(?=[-. ]))", 0)
+    local_number = F.concat(trunk, _same_form(F.substr(value, F.length(trunk) + 1), digest, draw))
     octets = F.concat_ws(".", *[(_number(digest, i) % 223 + 1).cast("string") for i in range(4)])
     return (F.when(whole["email"], F.concat(_same_form(local, digest, draw), F.lit("@"), host))
             .when(whole["secret"], F.concat(label, _same_form(hidden, digest, draw)))
@@ -137,6 +144,8 @@ def surrogate(value: Column, key: str, draw: Column) -> Column:
             # 555 numbers are set aside for fiction in the +1 area.
             .when(whole["phone"], F.when(country == "+1", F.regexp_replace(number, r"\d{3}([ -]?\d{4})$", "555$1"))
                   .otherwise(number))
+            .when(whole["national_phone"], F.when(trunk.endswith("0"), local_number)
+                  .otherwise(F.regexp_replace(local_number, r"\d{3}([-. ]\d{4})$", "555$1")))
             .when(whole["ip"], octets)
             .when(whole["card"], F.concat(F.substr(value, F.lit(1), F.lit(1)), _same_form(F.substr(value, F.lit(2)), digest, draw)))
             .when(whole["account"], F.concat(F.substr(value, F.lit(1), F.lit(2)), _same_form(F.substr(value, F.lit(3)), digest, draw)))
@@ -164,10 +173,11 @@ def _distinct_surrogates(parts: DataFrame, key: str) -> DataFrame:
 
 
 def surrogate_table(values: DataFrame, key: str) -> DataFrame:
-    """``value, surrogate`` for the distinct strings ``value``, all surrogates distinct and new.
+    """``value, surrogate, mentions`` for the distinct strings ``value``, all surrogates distinct and new.
 
     Names are put together from the surrogates of their parts: surnames are one
     group, and so are the given names that occur with one surname and gender.
+    ``mentions`` holds the same pairs for a name without its title, and for its parts.
     """
     value = F.col("value")
     title = F.regexp_extract(value, rf"^(?:{_ALL_TITLES})\.?(?= )", 0)
@@ -186,8 +196,16 @@ def surrogate_table(values: DataFrame, key: str) -> DataFrame:
         split.filter("given is not null").select(F.col("given_group").alias("group"), F.col("given").alias("part")))
     new = _distinct_surrogates(parts, key)
     given = new.select(F.col("group").alias("given_group"), F.col("part").alias("given"), F.col("new").alias("new_given"))
+
+    def pair(old: Column, other: Column) -> Column:
+        return F.struct(old.alias("value"), other.alias("surrogate"), F.lit(True).alias("loose"))
+
+    surname, first = pair(F.col("part"), F.col("new")), pair(F.col("given"), F.col("new_given"))
+    both = pair(F.concat_ws(" ", "given", "part"), F.concat_ws(" ", "new_given", "new"))
     return (split.join(new, ["group", "part"]).join(given, ["given_group", "given"], "left")
-            .select("value", F.concat_ws(" ", "title", "new_given", "new").alias("surrogate")))
+            .select("value", F.concat_ws(" ", "title", "new_given", "new").alias("surrogate"),
+                    F.when(F.col("title").isNull(), F.array()).when(F.col("given").isNull(), F.array(surname))
+                    .otherwise(F.array(surname, first, both)).alias("mentions")))
 
 
 def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
@@ -202,16 +220,27 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     # Texts without findings take no part in any shuffle.
     clean = rows.filter(~hit).select("_row.*", F.lit(0).cast("long").alias("n_replaced"))
     # The others are matched by their text's digest: equal texts have equal findings.
-    found = (rows.filter(hit).withColumn("_found", F.regexp_extract_all(text, F.lit(ANY_PATTERN), F.lit(0)))
-             .withColumn("_text_key", F.sha2(text, 256)))
-    held = checkpointed(found.select("_text_key", F.explode(F.array_distinct("_found")).alias("value")).distinct())
-    known = (held.join(surrogate_table(held, key), "value").groupBy("_text_key")
-             .agg(F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("_new")))
-    between = F.split(text, ANY_PATTERN, -1)
-    new = F.transform("_found", lambda value: F.element_at("_new", value))
+    found = rows.filter(hit).withColumn("_text_key", F.sha2(text, 256))
+    values = F.array_distinct(F.regexp_extract_all(text, F.lit(ANY_PATTERN), F.lit(0)))
+    held = checkpointed(found.select("_text_key", F.explode(values).alias("value")).distinct())
+    whole = F.array(F.struct("value", "surrogate", F.lit(False).alias("loose")))
+    pairs = (held.join(surrogate_table(held, key), "value").groupBy("_text_key")
+             .agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list(F.concat(whole, "mentions")))), False).alias("_pairs")))
+    # Two people of one given name share its mentions; longer names come first.
+    once = F.filter("_pairs", lambda p, i: (i == 0) | (F.get("_pairs", i - 1)["value"] != p["value"]))
+    known = pairs.select("_text_key", once.alias("_pairs")).select(
+        "_text_key", F.map_from_entries(F.transform("_pairs", lambda p: F.struct(p["value"], p["surrogate"]))).alias("_new"),
+        F.array_join(F.transform(F.filter("_pairs", lambda p: p["loose"]), lambda p: p["value"]), "|").alias("_names"))
+    # A name does not end inside a word or an e-mail address.
+    pattern = F.when(F.col("_names") == "", ANY_PATTERN).otherwise(F.concat(
+        F.lit(ANY_PATTERN + r"|(?<![\p{L}\p{N}])(?:"), "_names", F.lit(r")(?![\p{L}\p{N}]|[\w.%+-]*@)")))
+    matched = (found.join(known, "_text_key").withColumn("_pattern", pattern)
+               .withColumn("_found", F.regexp_extract_all(text, F.col("_pattern"), F.lit(0))))
+    between = F.split(text, F.col("_pattern"), -1)
+    new = F.transform("_found", lambda value: F.coalesce(F.element_at("_new", value), value))
     joined = F.array_join(F.flatten(F.zip_with(between, new, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
     fields = [(joined if c == text_col else F.col(f"_row.`{c}`")).alias(c) for c in docs.columns]
-    replaced = found.join(known, "_text_key").select(*fields, F.size("_found").cast("long").alias("n_replaced"))
+    replaced = matched.select(*fields, F.size("_found").cast("long").alias("n_replaced"))
     return clean.unionByName(replaced)
 
 

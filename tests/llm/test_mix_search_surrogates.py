@@ -127,3 +127,17 @@ def test_surrogates_of_many_names(make_docs):
     assert all(a == b for a, b in pairs) and len(set(pairs)) == len(surnames) > 4096
     people = [rows[i].split() for i in range(len(surnames), len(texts))]
     assert len({p[2] for p in people}) == 1 and len({p[1] for p in people}) == len(given)
+
+
+def test_surrogates_of_national_numbers_and_later_mentions(make_docs):
+    # People and numbers are made up for this test.
+    texts = ["Call (212) 555-0187, 212-555-0188 or 030 1234567.",
+             "Mr John Smith came. Smith said that John Smith, not Smithson, wrote to John Smith@acme.test.",
+             "Smith is a trade."]
+    rows = {r.doc_id: r for r in replace_personal_data(make_docs(texts), "key").collect()}
+    assert re.fullmatch(r"Call \(\d{3}\) 555-\d{4}, \d{3}-555-\d{4} or 0\d\d \d{7}\.", rows[0].text)
+    assert not any(number in rows[0].text for number in ("0187", "0188", "1234567"))
+    assert re.fullmatch(r"Mr (\w+) (\w+) came\. \2 said that \1 \2, not Smithson, "
+                        r"wrote to \1 \w{5}@mail\w{6}\.example\.org\.", rows[1].text)
+    assert "John" not in rows[1].text and rows[1].n_replaced == 5
+    assert (rows[2].text, rows[2].n_replaced) == (texts[2], 0)
