@@ -84,3 +84,16 @@ def test_repeated_row_is_no_earlier_occurrence(make_docs):
     text = " ".join(f"q{i}" for i in range(30))
     rows = remove_repeated_passages(make_docs([text, text, text], ids=[4, 4, None])).collect()
     assert sorted((r.doc_id or 0, r.n_removed) for r in rows) == [(0, 30), (4, 0), (4, 0)]
+
+
+def test_rows_without_own_id_are_parsed_each_on_its_own(make_docs):
+    def words(name, n):
+        return " ".join(f"{name}{i}" for i in range(n))
+
+    known, shared = words("k", 50), words("s", 30)
+    for same_id in (None, 7):
+        texts = [known, f"{known} {words('a', 5)}", words("b", 60), f"{shared} {words('c', 25)}", f"{shared} {words('d', 25)}"]
+        rows = remove_repeated_passages(make_docs(texts, ids=[1] + [same_id] * 4)).collect()
+        assert sorted((r.n_words, r.n_removed) for r in rows) == [(50, 0), (55, 0), (55, 30), (55, 50), (60, 0)]
+    rows = remove_repeated_passages(make_docs([known] * 3, ids=[None] * 3)).collect()
+    assert sorted((r.n_removed, r.n_factors) for r in rows) == [(0, 0), (50, 1), (50, 1)]
