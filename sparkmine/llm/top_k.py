@@ -139,8 +139,7 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: float
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     width = max(width, 1)
     length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    _, leaders = _collect(rows.orderBy(length.desc(), "vec_id").limit(LEADERS), width, scale)
-    lead_ids = np.arange(len(leaders))
+    lead_ids, leaders = _collect(rows.orderBy(length.desc(), "vec_id").limit(LEADERS), width, scale)
     rotation = np.linalg.svd(leaders.T @ leaders / max(1.0, np.abs(leaders).max() ** 2))[0]
     blocks = -(-queries * width // BLOCK_NUMBERS)
     found = None
@@ -148,10 +147,11 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: float
         mine = is_query & (F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == number)
         ids, wanted = _collect(rows.filter(mine).dropDuplicates(["vec_id"]), width, scale)
         block = QueryBlock(ids, wanted, rotation, k)
-        # The (k+1)-th best leader bounds the k-th best other vector from below, even if the query leads.
-        if len(lead_ids) > k:
-            scores = np.sort(_products(wanted, leaders), axis=1)
-            block.floor = scores[:, -k - 1].copy()
+        # The k-th best leader bounds the k-th best vector from below; rows of the query's own id do not count.
+        if len(lead_ids) >= k:
+            scores = _products(wanted, leaders)
+            scores[ids[:, None] == lead_ids] = np.iinfo(np.int64).min
+            block.floor = np.sort(scores, axis=1)[:, -k].copy()
         # Saved at once, so that the driver holds one block of queries at a time.
         part = checkpointed(rows.mapInArrow(_scan(block, width, scale), _SCHEMA))
         found = part if found is None else found.unionByName(part)

@@ -80,6 +80,12 @@ def test_search_with_very_large_numbers(spark):
     assert [(r.vec_id, r.score) for r in got] == [(1, 2 ** 63 - 1), (2, -2 ** 63)]
 
 
+def test_search_with_a_repeated_query(spark):
+    rows = [(0, [9.0, 9.0])] * 12 + [(i, [float(i), 1.0]) for i in range(1, 6)]
+    found = exact_top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0, k=3)
+    assert [r.vec_id for r in found.orderBy("rank").collect()] == [5, 4, 3]
+
+
 def test_surrogates(make_docs):
     # People, addresses and keys below are made up for this test.
     texts = ["Mr John Smith (j.smith@acme.test) met Mrs Anna Bell; Mr Smith called +1 (482) 555-6762.",
