@@ -5,7 +5,6 @@ The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
@@ -50,37 +49,3 @@ def sf0001(data_root) -> str:
 @pytest.fixture(scope="session")
 def odd_dir(data_root) -> str:
     return f"{data_root}/odd"
-
-
-def normalise(value, digits: int = 6):
-    """A hashable, rounding-tolerant form of a result cell."""
-    if value is None:
-        return None
-    if isinstance(value, float):
-        if math.isnan(value):
-            return "nan"
-        return round(value, digits)
-    if isinstance(value, (list, tuple)):
-        return tuple(normalise(v, digits) for v in value)
-    if hasattr(value, "asDict"):
-        return tuple(normalise(v, digits) for v in value)
-    return value
-
-
-def spark_rows(df, digits: int = 6) -> list:
-    return sorted((normalise(tuple(r), digits) for r in df.collect()), key=repr)
-
-
-def duckdb_rows(data_dir: str, sql: str, digits: int = 6) -> list:
-    import duckdb
-
-    con = duckdb.connect()
-    for name in os.listdir(data_dir):
-        if name.endswith(".parquet"):
-            table = name[:-8]
-            con.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{name}'")
-            # The same rows with their position in the file, for "last wins" rules.
-            con.execute(f"CREATE VIEW {table}_numbered AS SELECT * FROM read_parquet("
-                        f"'{data_dir}/{name}', file_row_number = true)")
-    rows = con.execute(sql).fetchall()
-    return sorted((normalise(tuple(r), digits) for r in rows), key=repr)

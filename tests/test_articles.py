@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import duckdb_rows, spark_rows
+from table_rows import duckdb_rows, spark_rows
 from sparkmine.operators import lemmas as ops
 from sparkmine.plans import articles as plans
 

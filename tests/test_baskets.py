@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duckdb_rows, spark_rows
+from table_rows import duckdb_rows, spark_rows
 from sparkmine.operators import itemsets as ops
 from sparkmine.plans import baskets as plans
 

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from conftest import spark_rows
+from table_rows import spark_rows
 from sparkmine.plans import articles, baskets, load, mail, terrain
 
 

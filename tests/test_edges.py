@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import spark_rows
+from table_rows import spark_rows
 from sparkmine.functions.lines import alias_line_fields, name_line_fields
 from sparkmine.operators.classify import knn
 from sparkmine.operators.itemsets import count_pairs, itemsets_by_size

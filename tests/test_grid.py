@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duckdb_rows, spark_rows
+from table_rows import duckdb_rows, spark_rows
 from sparkmine.operators import graph as ops
 from sparkmine.plans import grid as plans
 

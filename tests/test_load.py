@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duckdb_rows, spark_rows
+from table_rows import duckdb_rows, spark_rows
 from sparkmine.operators.series import smooth_series
 from sparkmine.plans import load as plans
 from sparkmine.sources.tables import LOAD_READINGS_SCHEMA, SchemaMismatch, read_table

@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duckdb_rows, spark_rows
+from table_rows import duckdb_rows, spark_rows
 from sparkmine.functions.text import distinct_terms
 from sparkmine.operators import text_model as ops
 from sparkmine.plans import mail as plans

@@ -8,7 +8,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import spark_rows
+from table_rows import spark_rows
 from sparkmine.plans import listening, load, mail
 from sparkmine.streaming import jobs
 

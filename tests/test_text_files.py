@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import spark_rows
+from table_rows import spark_rows
 from sparkmine.operators import itemsets, recommend
 from sparkmine.sources import text_files as tf
 from sparkmine.sources.tables import read_table
