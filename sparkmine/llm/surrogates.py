@@ -208,17 +208,21 @@ def surrogate_table(values: DataFrame, key: str) -> DataFrame:
                     .otherwise(F.array(surname, first, both)).alias("mentions")))
 
 
-def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
-    """``docs`` with surrogates in ``text_col`` and a last column ``n_replaced``.
+def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text",
+                          count_col: str = "n_replaced") -> DataFrame:
+    """``docs`` with surrogates in ``text_col`` and their number in a last column ``count_col``.
+
+    A column of that name that ``docs`` already has gives way to it.
 
     Texts without findings, empty and null ones included, stay as they are; all
     other columns, also null ids and repeated rows, pass through.
     """
     text = F.col(f"_row.{text_col}")
-    rows = docs.select(F.struct("*").alias("_row"))
+    columns = [c for c in docs.columns if c != count_col]
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("_row"))
     hit = F.coalesce(text.rlike(ANY_PATTERN), F.lit(False))
     # Texts without findings take no part in any shuffle.
-    clean = rows.filter(~hit).select("_row.*", F.lit(0).cast("long").alias("n_replaced"))
+    clean = rows.filter(~hit).select("_row.*", F.lit(0).cast("long").alias(count_col))
     # The others are matched by their text's digest: equal texts have equal findings.
     found = rows.filter(hit).withColumn("_text_key", F.sha2(text, 256))
     values = F.array_distinct(F.regexp_extract_all(text, F.lit(ANY_PATTERN), F.lit(0)))
@@ -239,8 +243,8 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     between = F.split(text, F.col("_pattern"), -1)
     new = F.transform("_found", lambda value: F.coalesce(F.element_at("_new", value), value))
     joined = F.array_join(F.flatten(F.zip_with(between, new, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
-    fields = [(joined if c == text_col else F.col(f"_row.`{c}`")).alias(c) for c in docs.columns]
-    replaced = matched.select(*fields, F.size("_found").cast("long").alias("n_replaced"))
+    fields = [(joined if c == text_col else F.col(f"_row.`{c}`")).alias(c) for c in columns]
+    replaced = matched.select(*fields, F.size("_found").cast("long").alias(count_col))
     return clean.unionByName(replaced)
 
 

@@ -1,9 +1,11 @@
 """Toxicity scores: how much better a toxic word model explains a text than an ordinary one.
 
 Two class-conditional Kneser-Ney models (see ``toxicity_model``) are fitted to
-a bounded sample of labelled documents. Every text is then scored in one pass
-over the corpus without a shuffle: the log-likelihood that the toxic model
-adds, per word of the text, calibrated to a probability.
+a bounded sample of labelled documents, whose letter runs Spark counts. Every
+text is then scored in one pass over the corpus without a shuffle: the
+log-likelihood that the toxic model adds, per word of the text, calibrated to a
+probability. Calibration is cross-fitted: each part of the sample is scored by
+models of the other parts, so no text is judged by counts that hold it.
 
 Texts without words, and null texts, have no evidence and get the low base
 score. Without labelled examples of both classes every score is 0. Each input
@@ -13,6 +15,7 @@ row gives one output row, repeated ids included.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +25,8 @@ from pyspark.sql import functions as F
 from sparkmine.llm import toxicity_model as model
 from sparkmine.llm.calibration import calibrate
 from sparkmine.llm.labelled import labelled_sample
-from sparkmine.llm.words import WORD_PATTERN, id_and_text, text_slices
+from sparkmine.llm.words import id_and_text, text_slices
+from sparkmine.session import checkpointed
 from sparkmine.sources.tables import table_path
 
 #: Labelled documents of each class that the models are fitted to.
@@ -30,19 +34,40 @@ PER_CLASS = 2000
 TOXIC_FROM = 0.3
 #: Share of toxic texts that calibration assumes.
 TOXIC_TEXTS = 0.1
-#: Texts of each class outside the counts that calibration needs.
-MIN_ASIDE = 10
+#: Parts of the sample that take turns in calibration.
+PARTS = 3
 #: Words whose evidence a worker keeps between batches.
 _CACHE_WORDS = 400_000
 
 
-def _distinct_word_counts(sample: DataFrame) -> DataFrame:
-    """``word, toxic, ordinary``: sampled texts of each class that hold the word."""
-    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    words = F.array_distinct(F.regexp_extract_all(lower, F.lit(WORD_PATTERN), F.lit(0)))
-    return (sample.select("label", F.explode(words).alias("word"))
-            .groupBy("word").agg(F.sum("label").alias("toxic"),
-                                 F.sum(1 - F.col("label")).alias("ordinary")))
+def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Arrow batches of (group, text): texts of each group per letter run of their different words."""
+    for groups, texts in text_slices(batches):
+        for group in set(groups):
+            words = [w for g, text in zip(groups, texts, strict=True) if g == group
+                     for w in set(text.lower().split())]
+            lengths, runs = model.letter_runs(words)
+            # A length fits in the bits above the letters, so one sort counts both.
+            keys, counts = np.unique(runs | lengths.astype(np.uint64) << np.uint64(56), return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(keys), group)), pa.array(keys.astype(np.int64)), pa.array(counts)],
+                ["group", "run", "n"])
+
+
+def _run_counts(sample: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Lengths and letters of the sample's runs, and their texts by part and class.
+
+    Only the distinct runs reach the driver, in Arrow form: their number
+    follows the spellings in use, not the sample's words.
+    """
+    group = (F.col("part") * 2 + 1 - F.col("label")).cast("long").alias("group")
+    found = (sample.select(group, F.col("text").cast("binary").alias("text"))
+             .mapInArrow(_count_runs, "group long, run long, n long")
+             .groupBy("group", "run").agg(F.sum("n").alias("n")).toArrow())
+    keys, inverse = np.unique(found["run"].to_numpy(), return_inverse=True)
+    texts = np.zeros((2 * PARTS, len(keys)), np.int64)
+    texts[found["group"].to_numpy(), inverse] = found["n"].to_numpy()
+    return keys >> 56, (keys & ((1 << 56) - 1)).astype(np.uint64), texts.reshape(PARTS, 2, len(keys))
 
 
 def _evidence(tables: list[model.OrderTable]):
@@ -65,36 +90,63 @@ def _evidence(tables: list[model.OrderTable]):
     return run
 
 
+@dataclass
+class ToxicityModel:
+    """Letter tables of both classes, and the curve from evidence to probability."""
+
+    tables: list[model.OrderTable]
+    slope: float
+    offset: float
+
+    def score(self, docs: DataFrame, threshold: float = TOXIC_FROM, id_col: str = "doc_id",
+              text_col: str = "text") -> DataFrame:
+        """``doc_id, score, predicted`` for every row; ``predicted`` is 1 from ``threshold`` on."""
+        plain = id_and_text(docs, id_col, text_col)
+        if not self.tables:
+            return plain.select("doc_id", F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
+        score = 1 / (1 + F.exp(-(F.lit(self.slope) * F.col("evidence") + F.lit(self.offset))))
+        return (plain.mapInArrow(_evidence(self.tables), "doc_id long, evidence double")
+                .select("doc_id", score.alias("score"))
+                .withColumn("predicted", (F.col("score") >= F.lit(threshold)).cast("int")))
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None,
+                 per_class: int = PER_CLASS, id_col: str = "doc_id",
+                 text_col: str = "text") -> ToxicityModel:
+    """Learn from the texts that ``labels`` marks in its column ``toxic`` (0 or 1).
+
+    Only label rows for which ``learn_from`` is true are used. Without texts of
+    both classes the model has no tables.
+    """
+    part = F.pmod(F.xxhash64(F.lit("part"), F.col("doc_id")), F.lit(PARTS)).cast("int")
+    sample = checkpointed(labelled_sample(docs, labels, "toxic", per_class, learn_from, id_col, text_col)
+                          .select("label", part.alias("part"), "text"))
+    lengths, runs, texts = _run_counts(sample)
+    total = texts.sum(0)
+    if not total.any(1).all():
+        return ToxicityModel([], 0.0, 0.0)
+    evidence, toxic = [], []
+    for number in range(PARTS):
+        others = total - texts[number]
+        used = others.any(0)
+        if not used.any():
+            continue
+        tables = model.fit(lengths[used], runs[used], others[:, used])
+        # The label takes the id's place, so it comes back beside the text's evidence.
+        turn = id_and_text(sample.filter(F.col("part") == number), "label")
+        found = turn.mapInArrow(_evidence(tables), "doc_id long, evidence double").toArrow()
+        evidence.append(found["evidence"].to_numpy())
+        toxic.append(found["doc_id"].to_numpy())
+    slope, offset = calibrate(np.concatenate(evidence), np.concatenate(toxic), TOXIC_TEXTS)
+    return ToxicityModel(model.fit(lengths, runs, total), slope, offset)
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None,
                    per_class: int = PER_CLASS, threshold: float = TOXIC_FROM,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, score, predicted`` for every row of ``docs``.
-
-    ``labels`` holds the id and ``toxic`` (0 or 1); only rows for which
-    ``learn_from`` is true are learned from. ``predicted`` is 1 from
-    ``threshold`` on.
-    """
-    sample = labelled_sample(docs, labels, "toxic", per_class, learn_from, id_col, text_col)
-    counts = _distinct_word_counts(sample.filter("fold = 0")).toPandas()
-    plain = id_and_text(docs, id_col, text_col)
-    if not (counts["toxic"].sum() and counts["ordinary"].sum()):
-        return plain.select("doc_id", F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
-    counts = counts.sort_values("word")
-    words = [w.encode() for w in counts["word"]]
-    tables = model.fit(words, counts[["toxic", "ordinary"]].to_numpy().T)
-    schema = "doc_id long, evidence double"
-    trial = (id_and_text(sample).mapInArrow(_evidence(tables), schema)
-             .join(F.broadcast(sample.select("doc_id", "label", "fold")), "doc_id")
-             .select("evidence", "label", "fold").toPandas())
-    # Few labels may leave too few texts aside; then the counted ones calibrate too.
-    aside = trial[trial["fold"] == 1]
-    if aside["label"].sum() >= MIN_ASIDE and (1 - aside["label"]).sum() >= MIN_ASIDE:
-        trial = aside
-    slope, offset = calibrate(trial["evidence"].to_numpy(), trial["label"].to_numpy(), TOXIC_TEXTS)
-    scored = plain.mapInArrow(_evidence(tables), schema)
-    score = 1 / (1 + F.exp(-(F.lit(slope) * F.col("evidence") + F.lit(offset))))
-    return (scored.select("doc_id", score.alias("score"))
-            .withColumn("predicted", (F.col("score") >= F.lit(threshold)).cast("int")))
+    """Fit a model to the labelled rows of ``docs`` and score every row with it."""
+    fitted = fit_toxicity(docs, labels, learn_from, per_class, id_col, text_col)
+    return fitted.score(docs, threshold, id_col, text_col)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """Two Kneser-Ney letter models over words, one per class, with shared lower orders.
 
-The models spell a word letter by letter (bytes of its UTF-8 form, closed by a
-space). Orders up to ``SHARED_ORDER`` are counted over both classes together;
-longer ones per class, discounted and interpolated down to the shared counts.
-An inflected form of a known insult is thus recognised by its stem, while a
+The models spell a word letter by letter (bytes of its UTF-8 form, between two
+spaces). The longest runs count the texts that hold them; every shorter run
+counts the different letters seen before it, as Kneser-Ney smoothing asks.
+Orders up to ``SHARED_ORDER`` are counted over both classes together; longer
+ones per class, discounted and interpolated down to the shared counts. An
+inflected form of a known insult is thus recognised by its stem, while a
 spelling that neither class has seen gets the same probability from both.
 """
 
@@ -54,22 +56,42 @@ def _spare(seen: np.ndarray, parent: np.ndarray, contexts: int) -> np.ndarray:
     return np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)
 
 
-def fit(words: list[bytes], counts: np.ndarray) -> list[OrderTable]:
-    """Tables by order; ``counts`` is 2 x words: texts of each class holding the word."""
-    letters, word, place = _spell(words)
-    counts = counts.astype(np.float64)
-    tables: list[OrderTable] = []
-    ends = letters
-    for order in range(1, TOP_ORDER + 1):
-        ends = letters if order == 1 else _next_runs(ends, letters)
-        use = place >= order - 1
-        runs, inverse = np.unique(ends[use], return_inverse=True)
-        seen = np.array([np.bincount(inverse, weights=row[word[use]], minlength=len(runs))
-                         for row in counts])
+def letter_runs(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Lengths and packed letters of the runs to count, one per place in the words.
+
+    They are all runs of ``TOP_ORDER`` letters and the shorter ones that open a
+    word: nothing precedes those, so their texts are counted instead.
+    """
+    letters, _, place = _spell(words)
+    ends, lengths, runs = letters, [], []
+    for order in range(2, TOP_ORDER + 1):
+        ends = _next_runs(letters if order == 2 else ends, letters)
+        use = place >= order - 1 if order == TOP_ORDER else place == order - 1
+        runs.append(ends[use])
+        lengths.append(np.full(int(use.sum()), order, np.int8))
+    return np.concatenate(lengths), np.concatenate(runs)
+
+
+def fit(lengths: np.ndarray, runs: np.ndarray, texts: np.ndarray) -> list[OrderTable]:
+    """Tables by order from distinct ``letter_runs``; ``texts`` (2 x runs) counts each class's texts."""
+    texts = texts.astype(np.float64)
+    longer, seen = np.empty(0, np.uint64), np.empty((2, 0))
+    counted = []
+    for order in range(TOP_ORDER, 0, -1):
+        here = lengths == order
+        # Each different longer run adds one letter seen before its ending.
+        found = np.concatenate([longer & np.uint64((1 << 8 * order) - 1), runs[here]])
+        counts = np.concatenate([np.minimum(seen, 1), texts[:, here]], axis=1)
         if order <= SHARED_ORDER:
-            seen = np.repeat(seen.sum(0, keepdims=True), 2, axis=0)
+            together = np.concatenate([seen.max(0, initial=0) > 0, texts[:, here].sum(0)])
+            counts = np.repeat(together[None].astype(np.float64), 2, axis=0)
+        longer, inverse = np.unique(found, return_inverse=True)
+        seen = np.array([np.bincount(inverse, weights=row, minlength=len(longer)) for row in counts])
+        counted.append((longer, seen))
+    tables: list[OrderTable] = []
+    for order_runs, seen in reversed(counted):
         contexts = tables[-1].runs if tables else np.zeros(1, np.uint64)
-        parent = np.searchsorted(contexts, runs >> np.uint64(8))
+        parent = np.searchsorted(contexts, order_runs >> np.uint64(8))
         share = np.zeros_like(seen)
         spare = np.ones((2, len(contexts)))
         pooled = _spare(seen.sum(0), parent, len(contexts))
@@ -81,7 +103,7 @@ def fit(words: list[bytes], counts: np.ndarray) -> list[OrderTable]:
             spare[side] = np.where(total > 0, _spare(seen[side], parent, len(contexts)), pooled)
         if tables:
             tables[-1].spare = spare
-        tables.append(OrderTable(runs, share, np.ones_like(share)))
+        tables.append(OrderTable(order_runs, share, np.ones_like(share)))
     return tables
 
 
