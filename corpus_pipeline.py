@@ -20,27 +20,47 @@ from sparkmine.llm.near_duplicates import near_duplicate_components
 from sparkmine.llm.packing import pack_documents
 from sparkmine.llm.surrogates import replace_personal_data
 from sparkmine.llm.tokens import tokenizer_path
-from sparkmine.llm.toxicity import score_toxicity
+from sparkmine.llm.toxicity import fit_toxicity
 from sparkmine.session import new_run_dir
 from sparkmine.sources.tables import table_path
 
 
+#: Names a row by its id and text, so that rows sharing an id are judged apart.
+ROW_KEY = "_row_key"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.withColumn(ROW_KEY, F.xxhash64("doc_id", "text"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the toxicity model does not reject; rows without an id stay."""
+    """Documents that the toxicity model does not reject."""
     labels = spark.read.parquet(table_path(data_dir, "labels"))
-    rejected = score_toxicity(docs, labels).filter("predicted = 1").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    keyed = _keyed(docs)
+    scored = fit_toxicity(docs, labels).score(keyed, id_col=ROW_KEY)
+    rejected = scored.filter("predicted = 1").select(F.col("doc_id").alias(ROW_KEY))
+    return keyed.join(rejected, ROW_KEY, "left_anti").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group that shares 80 % of its five-word shingles."""
-    dropped = near_duplicate_components(docs).filter("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group that shares 80 % of its five-word shingles.
+
+    Of rows equal in id and text one stays; texts without words are no duplicates.
+    """
+    keyed = _keyed(docs)
+    dropped = (near_duplicate_components(keyed, id_col=ROW_KEY).filter("not kept")
+               .select(F.col("doc_id").alias(ROW_KEY)))
+    left = keyed.join(dropped, ROW_KEY, "left_anti")
+    # Only rows that occur more than once are shuffled to keep one of each.
+    repeated = keyed.groupBy(ROW_KEY).count().filter("count > 1").select(ROW_KEY)
+    once = left.join(repeated, ROW_KEY, "left_anti")
+    several = left.join(repeated, ROW_KEY, "left_semi").dropDuplicates([ROW_KEY])
+    return once.unionByName(several).select(*docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with surrogates for personal data and secrets."""
-    replaced = replace_personal_data(docs, key="corpus").drop("n_replaced")
+    replaced = replace_personal_data(docs, key="corpus", count_col="_n_replaced").select(*docs.columns)
     return replaced.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
