@@ -41,9 +41,10 @@ def test_interactions(spark, tmp_path):
     assert [tuple(r) for r in tf.read_interactions(spark, str(good)).collect()] == [
         (1, 10, 3.0), (1, 11, 2.0), (2, 12, 1.0)]
     bad = tmp_path / "bad.txt"
-    bad.write_text("1 10 3\n1 10\n")
-    with pytest.raises(Exception):
-        tf.read_interactions(spark, str(bad)).collect()
+    for line in ["1 10", "1 10 3.5", "1 10 ", "1 10 3 4", "1 10 99999999999", "a 10 3", ""]:
+        bad.write_text(f"1 10 3\n{line}\n")
+        with pytest.raises(Exception, match="not three integers"):
+            tf.read_interactions(spark, str(bad)).collect()
 
 
 def test_vectors_and_labels(spark, tmp_path):
@@ -66,7 +67,7 @@ def test_labeled_text_round_trip(spark, sf001, tmp_path):
     subjects.coalesce(1).write.csv(str(tmp_path / "s"), escape='"', quoteAll=True,
                                    ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     got = tf.read_labeled_text(spark, str(tmp_path / "s"))
-    assert spark_rows(got) == spark_rows(subjects)
+    assert spark_rows(got.drop("id")) == spark_rows(subjects)
 
 
 def test_observations_round_trip(spark, sf001, tmp_path):
@@ -87,3 +88,19 @@ def test_time_series_and_stopwords(spark, tmp_path):
     sw = tmp_path / "sw.txt"
     sw.write_text("the\nThe\nthe\nand \n")
     assert sorted(r.word for r in tf.read_stopwords(spark, str(sw)).collect()) == ["The", "and ", "the"]
+
+
+def test_ids_follow_file_order_over_many_splits(spark, tmp_path):
+    folder = tmp_path / "v"
+    folder.mkdir()
+    (folder / "a.txt").write_text("".join(f"{i} 0\n" for i in range(3000)))
+    (folder / "b.txt").write_text("".join(f"{i} 0\n" for i in range(3000, 3500)))
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        rows = tf.read_vectors(spark, str(folder))
+        assert rows.rdd.getNumPartitions() > 5
+        assert all(r.id == r.features[0] for r in rows.collect())
+        assert rows.count() == 3500
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
