@@ -1,8 +1,10 @@
-"""Array-of-double vector expressions, evaluated inside whole-stage codegen."""
+"""Expressions over vectors kept as arrays of doubles."""
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,21 +20,20 @@ def vector_literal(values: Sequence[float]) -> Column:
     return F.array(*[F.lit(float(v)) for v in values])
 
 
-def centres_literal(centres: Sequence[Sequence[float]]) -> Column:
-    """A small, fixed list of centres as one array-of-arrays literal."""
-    return F.array(*[vector_literal(c) for c in centres])
-
-
 def nearest_centre(features: Column, centres: Sequence[Sequence[float]]) -> Column:
     """Struct ``(neg_d2, index)`` of the nearest centre; ties go to the higher index.
 
     ``neg_d2`` is the negated squared distance, so ``array_max`` picks the
-    smallest distance and, among equals, the largest index.
+    smallest distance and, among equals, the largest index. The terms are
+    written out as plain arithmetic, which Spark compiles; it interprets
+    functions over arrays element by element.
     """
-    lit = centres_literal(centres)
-    scored = F.transform(lit, lambda c, i: F.struct(
-        (-squared_distance(features, c)).alias("neg_d2"), i.alias("index")))
-    return F.array_max(scored)
+    scored = []
+    for index, centre in enumerate(centres):
+        gaps = [F.get(features, i) - F.lit(float(x)) for i, x in enumerate(centre)]
+        d2 = reduce(operator.add, [gap * gap for gap in gaps])
+        scored.append(F.struct((-d2).alias("neg_d2"), F.lit(index).alias("index")))
+    return F.array_max(F.array(*scored))
 
 
 def has_no_nulls(arr: Column) -> Column:

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmine.functions.vectors import nearest_centre
+from sparkmine.functions.vectors import nearest_centre, vector_literal
 from sparkmine.session import list_children, path_exists, read_marker, write_marker
 
 
@@ -70,10 +70,34 @@ def group_means(points: DataFrame, key: str, dims: int,
 
 def first_distinct(points: DataFrame, k: int, order: str, features: str = "features"
                    ) -> list[list[float]]:
-    """The first ``k`` distinct vectors, a vector placed by its smallest ``order``."""
-    firsts = points.groupBy(features).agg(F.min(order).alias("_first"))
-    rows = firsts.orderBy("_first").limit(k).collect()
-    return [[float(x) for x in r[features]] for r in rows]
+    """The first ``k`` distinct vectors, a vector placed by its smallest ``order``.
+
+    Each step takes the first ``k`` rows that hold none of the vectors found so
+    far, so only ``k`` rows per task are ever moved.
+    """
+    found: list[list[float]] = []
+    left = points.select(order, features)
+    while len(found) < k:
+        rows = left.orderBy(order).limit(k).collect()
+        if not rows:
+            break
+        new = []
+        for row in rows:
+            if row[features] not in found:
+                found.append(row[features])
+                new.append(row[features])
+        for vector in new:
+            left = left.filter(F.col(features) != vector_literal(vector))
+    return [[float(x) for x in vector] for vector in found[:k]]
+
+
+def scaled(points: DataFrame, dims: int, features: str = "features") -> DataFrame:
+    """``points`` with each component at mean 0 and sample standard deviation 1; a constant one becomes 0."""
+    value = [F.get(features, i) for i in range(dims)]
+    facts = points.agg(*[F.avg(v) for v in value], *[F.stddev_samp(v) for v in value]).first()
+    means, spreads = facts[:dims], facts[dims:]
+    return points.withColumn(features, F.array(*[
+        (v - F.lit(mean)) / F.lit(spread) if spread else F.lit(0.0) for v, mean, spread in zip(value, means, spreads)]))
 
 
 def lloyd(points: DataFrame, centres: Sequence[Sequence[float]], tol: float = 1e-8,

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from sparkmine.session import checkpointed
 
 _LOW_BITS = (1 << 33) - 1
+_QUANTILE_ACCURACY = 10_000
 
 
 def dense_number(df: DataFrame, order: list[Column], name: str,
@@ -42,3 +43,20 @@ def dense_number(df: DataFrame, order: list[Column], name: str,
     return (tagged.join(F.broadcast(offsets), "_part")
             .withColumn(name, F.col("_offset") + F.col("_local") + F.lit(1))
             .drop("_mid", "_part", "_local", "_offset"))
+
+
+def highest(df: DataFrame, n: int, value: str, tie: str, name: str) -> DataFrame:
+    """The ``n`` rows of the highest ``value``, numbered from 1 in ``name``; ties go to the lower ``tie``.
+
+    A quantile estimate leaves little more than the ``n`` rows, and only those
+    are sorted. Should it lie too high, it is taken again further down. ``df``
+    is read several times, so hand over a saved table; ``tie`` must be unique.
+    """
+    share = n / max(df.count(), 1) + 2 / _QUANTILE_ACCURACY
+    while True:
+        low = df.agg(F.percentile_approx(value, F.lit(max(0.0, 1 - share)), F.lit(_QUANTILE_ACCURACY))).first()[0]
+        near = df.filter(F.col(value) >= F.lit(low))
+        if share >= 1 or near.count() >= n:
+            break
+        share *= 2
+    return dense_number(near, [F.col(value).desc(), F.col(tie)], name).filter(F.col(name) <= n)

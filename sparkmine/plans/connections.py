@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.operators import cluster as ops
-from sparkmine.session import input_fingerprint, new_run_dir, stable_dir
+from sparkmine.operators.ranking import highest
+from sparkmine.session import checkpointed, input_fingerprint, new_run_dir, stable_dir
 from sparkmine.sources.tables import CONN_NUMERIC_COLUMNS, read_table, table_path
 
 DIMS = len(CONN_NUMERIC_COLUMNS)
 SCORE_KS = (2, 5, 10, 20, 40)
 LLOYD_K = 5
+ANOMALY_K = 20
 
 
 def _with_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,6 +108,28 @@ def connection_cluster_labels(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
+def connection_anomalies(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
+    """``rank, conn_id, label, cluster, center, distance``: the 1 % of connections furthest from any cluster.
+
+    Columns are scaled to equal spread before clustering, so that byte counts
+    don't drown the rest; ``center`` and ``distance`` are in those units. The
+    first rows are the ones to look at by hand. Equal distances are ranked by
+    ``conn_id``, of which each counts once.
+    """
+    points = ops.scaled(vectors(spark, data_dir), DIMS).persist()
+    if points.isEmpty():
+        return spark.createDataFrame([], "rank bigint, conn_id bigint, label string, cluster int, "
+                                         "center array<double>, distance double")
+    centres = ops.model_centres(ops.mllib_kmeans(points, k=ANOMALY_K, seed=seed))
+    placed = checkpointed(ops.assign_clusters(points.dropDuplicates(["conn_id"]), centres)
+                          .select("conn_id", "label", "cluster", "distance"))
+    points.unpersist()
+    worst = highest(placed, -(-placed.count() // 100), "distance", "conn_id", "rank")
+    table = spark.createDataFrame(list(enumerate(centres)), "cluster int, center array<double>")
+    return (worst.join(F.broadcast(table), "cluster")
+            .select("rank", "conn_id", "label", "cluster", "center", "distance"))
+
+
 def nearest_centre_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """``conn_id, cluster, distance`` to the nearest of the five starting centres.
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.operators import graph as ops
+from sparkmine.operators.critical_edges import critical_edges
 from sparkmine.session import input_fingerprint, new_run_dir, stable_dir
 from sparkmine.sources.tables import read_table, table_path
 
@@ -83,6 +84,18 @@ def grid_forest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce("total_weight", F.lit(0.0)).alias("total_weight")))
 
 
+def grid_critical_lines(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """``src, dst, weight, cut_off``: links whose loss would split the network.
+
+    ``cut_off`` counts the nodes in the smaller part, those that a fault there
+    leaves without supply. The spanning forest and the connected parts are
+    those of the jobs of that name, and their saved rounds are used again.
+    """
+    parts = grid_components(spark, data_dir).withColumnRenamed("node_id", "id")
+    return critical_edges(nodes(spark, data_dir), lines(spark, data_dir), grid_spanning_forest(spark, data_dir), parts,
+                          state_dir=state_dir or _state(spark, data_dir, "grid_critical_lines"))
+
+
 def clean_lines(node_ids: DataFrame, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid lines merged per direction, invalid lines with their reason)."""
     ids = node_ids.select(F.col("id").alias("_n"), F.lit(True).alias("_k"))
