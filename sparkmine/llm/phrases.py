@@ -1,18 +1,19 @@
 """Phrases that occur together more often than their parts suggest.
 
 All phrase lengths are counted from one table. Each word opens a window of up
-to five words, filled up with nulls where its piece of text ends; only distinct
-windows are counted, and a Spark ROLLUP over their columns sums them to every
-shorter phrase, to single words and to each language's word total.
-
-Windows also end where no phrase worth counting can go on: a first pass finds
-the words and word pairs that are frequent enough, and a window stops before
-any other. A frequent phrase holds frequent pairs only, so its count is not
-touched, while most windows of ordinary prose shrink to a word or two.
-
-Frequent words and pairs are known by 64-bit hashes, saved as sorted arrays on
-the shared folder and mapped by the workers. Should two share a hash, a window
-is merely longer than needed; the counts come from the words themselves.
+to five words, its lead columns filled up with nulls where its piece of text
+ends; Spark counts the distinct windows, and a ROLLUP over their columns sums
+them to every shorter phrase, to single words and to each language's total.
+
+Windows also end where no phrase worth counting can go on. Two passes before
+find the words and pairs, then the triples of frequent pairs, that are frequent
+enough, and a window stops before any other. A frequent phrase holds frequent
+ones only, so its count is not touched, while most windows of ordinary prose
+shrink to a word or two.
+
+What is frequent is known by 64-bit hashes, saved as sorted arrays on the
+shared folder and mapped by the workers. Should two share a hash, a window is
+merely longer than needed; the counts come from the words themselves.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,8 +33,10 @@ from sparkmine.sources.tables import table_path
 LONGEST = 5
 MIN_COUNT = 100
 PER_LANGUAGE = 2000
-#: Hashes in one file of frequent words and pairs.
+#: Hashes in one file of frequent words and phrases.
 FILE_HASHES = 4_000_000
+#: About how many words go to Spark in one row.
+_STRETCH = 4096
 #: A-Z as a-z, and a line feed for every character that ends a piece.
 _PIECES = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz\n\n\n\n\n\n\n\n\n")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -56,20 +58,32 @@ class Tokens:
         coded = pa.array(words, pa.large_binary()).dictionary_encode()
         self.lang, self.vocabulary = lang, coded.dictionary
         self.words = coded.indices.to_numpy().astype(np.int64)
-        ends = np.cumsum(np.array(lengths, np.int64))
         last = np.zeros(len(words), bool)
-        last[ends - 1] = True
+        last[np.cumsum(np.array(lengths, np.int64)) - 1] = True
         #: Places whose word is followed by another one of its piece.
         self.followed = np.flatnonzero(~last)
         self.hashes = mix(hash_words(self.vocabulary.to_pylist()) ^ hash_words([lang.encode()]))
 
-    def pairs(self) -> np.ndarray:
-        """Both words of each pair of neighbours, in one number."""
-        return self.words[self.followed] * len(self.vocabulary) + self.words[self.followed + 1]
+    def distinct_pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hashes of the different pairs of neighbours, which one each place has, and their counts."""
+        size = max(len(self.vocabulary), 1)
+        pairs, which, counts = np.unique(self.words[self.followed] * size + self.words[self.followed + 1],
+                                         return_inverse=True, return_counts=True)
+        first, second = np.divmod(pairs, size)
+        return mix(self.hashes[first] * _STEP + self.hashes[second]), which, counts
 
-    def pair_hashes(self, pairs: np.ndarray) -> np.ndarray:
-        first, second = np.divmod(pairs, max(len(self.vocabulary), 1))
-        return mix(self.hashes[first] * _STEP + self.hashes[second])
+    def links(self, frequent: Frequent) -> np.ndarray:
+        """For each place, whether its word and the next one are a frequent pair."""
+        hashes, which, _ = self.distinct_pairs()
+        linked = np.zeros(len(self.words) + 1, bool)
+        linked[self.followed] = frequent.holds(hashes)[which]
+        return linked
+
+    def triples(self, linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places and hashes of the triples whose two pairs are linked."""
+        places = np.flatnonzero(linked[:-1] & linked[1:])
+        first, second, third = (self.hashes[self.words[places + i]] for i in range(3))
+        return places, mix((first * _STEP + second) * _STEP + third)
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[Tokens]:
@@ -83,10 +97,21 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[Tokens]:
 
 def _count_words_and_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for tokens in _tokens(batches):
-        pairs, seen = np.unique(tokens.pairs(), return_counts=True)
-        hashes = np.concatenate([tokens.hashes, tokens.pair_hashes(pairs)]).view(np.int64)
+        pairs, _, seen = tokens.distinct_pairs()
         counts = np.concatenate([np.bincount(tokens.words, minlength=len(tokens.vocabulary)), seen])
-        yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(counts)], ["hash", "n"])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate([tokens.hashes, pairs]).view(np.int64)), pa.array(counts)], ["hash", "n"])
+
+
+def _list_triples(files: list[tuple[int, str]]):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent = Frequent(files)
+        for tokens in _tokens(batches):
+            _, hashes = tokens.triples(tokens.links(frequent))
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(np.ones(len(hashes), np.int64))],
+                                             ["hash", "n"])
+
+    return run
 
 
 def _save_hashes(folder: str):
@@ -99,6 +124,14 @@ def _save_hashes(folder: str):
     return run
 
 
+def _frequent_files(counted: DataFrame, min_count: int, folder: str) -> list[tuple[int, str]]:
+    """Save the hashes that were counted often enough; lowest hash and path of each file."""
+    hashes = checkpointed(counted.groupBy("hash").agg(F.sum("n").alias("n"))
+                          .filter(F.col("n") >= min_count).select("hash"))
+    parts = hashes.repartitionByRange(hashes.count() // FILE_HASHES + 1, "hash").sortWithinPartitions("hash")
+    return [tuple(r) for r in parts.mapInArrow(_save_hashes(folder), "low long, path string").orderBy("low").collect()]
+
+
 class Frequent:
     """The saved hashes, looked up file by file."""
 
@@ -118,32 +151,29 @@ class Frequent:
         return found
 
 
-def _windows(files: list[tuple[int, str]]):
-    """Distinct windows of each slice of text; infrequent words count in one without words."""
+def _window_lengths(short: list[tuple[int, str]], long: list[tuple[int, str]]):
+    """Stretches of words, each with the length of the window it opens; infrequent words open none."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent = Frequent(files)
+        words_and_pairs, triples = Frequent(short), Frequent(long)
         for tokens in _tokens(batches):
-            size = len(tokens.vocabulary) + 1
-            pairs, inverse = np.unique(tokens.pairs(), return_inverse=True)
-            goes_on = np.zeros(len(tokens.words) + 1, np.int64)
-            goes_on[tokens.followed] = frequent.holds(tokens.pair_hashes(pairs))[inverse]
-            length = np.ones(len(tokens.words) + 1, np.int64)
+            linked = tokens.links(words_and_pairs)
+            places, hashes = tokens.triples(linked)
+            goes_on = np.zeros(len(linked), bool)
+            goes_on[places] = triples.holds(hashes)
+            length = np.ones(len(linked), np.int8)
             for _ in range(LONGEST - 1):
-                length[:-1] = 1 + goes_on[:-1] * length[1:]
-            known = frequent.holds(tokens.hashes)[tokens.words]
-            starts = np.flatnonzero(known)
-            padded = np.r_[tokens.words, np.zeros(LONGEST, np.int64)]
-            columns = [np.where(length[starts] > j, padded[starts + j] + 1, 0) for j in range(LONGEST)]
-            window = columns[0]
-            for column in columns[1:]:
-                window = pd.factorize(window * size + column)[0]
-            first = np.unique(window, return_index=True)[1]
-            counts = np.r_[np.bincount(window, minlength=len(first))[window[first]], (~known).sum()]
-            words = [tokens.vocabulary.take(pa.array(np.r_[c[first], 0] - 1, mask=np.r_[c[first], 0] == 0)).cast(pa.large_string())
-                     .cast(pa.string()) for c in columns]
+                length[:-1] = np.where(goes_on[:-1], 1 + length[1:], 1 + linked[:-1])
+            length = length[:-1]
+            known = words_and_pairs.holds(tokens.hashes)[tokens.words]
+            # A stretch may end after any word that opens a window of its own length only.
+            ends = np.flatnonzero(length == 1) + 1
+            wanted = np.searchsorted(ends, np.arange(_STRETCH, len(length), _STRETCH))
+            offsets = np.unique(np.r_[0, ends[wanted], len(length)]).astype(np.int32)
+            words = tokens.vocabulary.take(pa.array(tokens.words)).cast(pa.large_string()).cast(pa.string())
             yield pa.RecordBatch.from_arrays(
-                [pa.array([tokens.lang] * len(counts), pa.string()), *words, pa.array(counts, pa.int64())],
-                ["lang", *_WORDS, "n"])
+                [pa.array([tokens.lang] * (len(offsets) - 1), pa.string()), pa.ListArray.from_arrays(offsets, words),
+                 pa.ListArray.from_arrays(offsets, pa.array(np.where(known, length, 0).astype(np.int8)))],
+                ["lang", "words", "length"])
 
     return run
 
@@ -156,13 +186,13 @@ def count_phrases(docs: DataFrame, folder: str, min_count: int = MIN_COUNT, lang
     """
     plain = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"),
                         F.col(text_col).cast("binary").alias("text"))
-    hashes = checkpointed(plain.mapInArrow(_count_words_and_pairs, "hash long, n long")
-                          .groupBy("hash").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count).select("hash"))
-    files = hashes.repartitionByRange(hashes.count() // FILE_HASHES + 1, "hash").sortWithinPartitions("hash")
-    saved = files.mapInArrow(_save_hashes(folder), "low long, path string").orderBy("low").collect()
-    windows = (plain.mapInArrow(_windows([tuple(r) for r in saved]), ", ".join(f"{c} string" for c in ["lang", *_WORDS])
-                                + ", n long")
-               .groupBy("lang", *_WORDS).agg(F.sum("n").alias("n")))
+    short = _frequent_files(plain.mapInArrow(_count_words_and_pairs, "hash long, n long"), min_count, folder)
+    long = _frequent_files(plain.mapInArrow(_list_triples(short), "hash long, n long"), min_count, folder)
+    stretches = plain.mapInArrow(_window_lengths(short, long), "lang string, words array<string>, length array<tinyint>")
+    leads = [F.slice("words", F.lit(i), F.size("words")) for i in range(1, LONGEST + 1)]
+    windows = (stretches.select("lang", F.inline(F.arrays_zip("length", *leads)).alias("length", *_WORDS))
+               .select("lang", *[F.when(F.col("length") >= i, F.col(w)).alias(w) for i, w in enumerate(_WORDS, 1)])
+               .groupBy("lang", *_WORDS).agg(F.count("*").alias("n")))
     # Of the 6 columns, a row that sums a phrase of k words keeps k + 1.
     kept = LONGEST - F.bit_count(F.grouping_id())
     words = F.filter(F.array(*_WORDS), lambda w: w.isNotNull())
