@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -90,21 +90,9 @@ def tune_tree(train: DataFrame, validation: DataFrame, num_classes: int,
     return sorted(results, key=lambda r: -r[3])
 
 
-def knn(queries: DataFrame, train: DataFrame, k: int = 3, query_id: str = "query_id",
-        train_id: str = "cell_id", features: str = "features",
-        points_per_bucket: int = 256) -> DataFrame:
-    """Exact ``k`` nearest training rows per query: ``query_id, rank, <train cols>, dist2``.
-
-    Distances are squared Euclidean over all features; ties go to the lower
-    training id. Training rows lie in the buckets of a grid over their most
-    spread features, cut at quantiles. A query starts with a radius that holds
-    ``k`` rows of a small fixed sample, shrinks it to the ``k``-th distance in
-    its own bucket, and then meets only the buckets whose bounds, taken over all
-    features, come within that radius. More rows make more and smaller buckets,
-    so the share of them that a query meets falls. All steps are equi-joins on
-    the bucket, and the per-query top-k keeps only k rows per task before its
-    shuffle. Without training rows the result is empty.
-    """
+def _grid_search(queries: DataFrame, train: DataFrame, k: int, query_id: str, train_id: str, features: str,
+                 points_per_bucket: int) -> tuple[DataFrame, DataFrame, Callable[[DataFrame], DataFrame]]:
+    """Which buckets each query has to meet, the training rows by bucket, and the search among them."""
     dims = train.select(F.max(F.size(features))).first()[0] or 0
     spreads = train.agg(F.count(F.lit(1)).alias("n"),
                         *[F.stddev_pop(F.col(features)[i]).alias(f"s{i}") for i in range(dims)]).first()
@@ -160,11 +148,39 @@ def knn(queries: DataFrame, train: DataFrame, k: int = 3, query_id: str = "query
         gap2 = gap2 + gap * gap
     probes = (probes.withColumn("_bucket", bucket([F.col(f"_s{i}") for i in range(len(axes))]))
               .join(bounds, "_bucket").filter(gap2 <= F.col("_r2")).select(query_id, "_q", "_bucket"))
+    return probes, placed, nearest
+
+
+def knn(queries: DataFrame, train: DataFrame, k: int = 3, query_id: str = "query_id",
+        train_id: str = "cell_id", features: str = "features",
+        points_per_bucket: int = 256) -> DataFrame:
+    """Exact ``k`` nearest training rows per query: ``query_id, rank, <train cols>, dist2``.
+
+    Distances are squared Euclidean over all features; ties go to the lower
+    training id. Training rows lie in the buckets of a grid over their most
+    spread features, cut at quantiles. A query starts with a radius that holds
+    ``k`` rows of a small fixed sample, shrinks it to the ``k``-th distance in
+    its own bucket, and then meets only the buckets whose bounds, taken over all
+    features, come within that radius. More rows make more and smaller buckets,
+    so the share of them that a query meets falls. All steps are equi-joins on
+    the bucket, and the per-query top-k keeps only k rows per task before its
+    shuffle. Without training rows the result is empty.
+    """
+    probes, _, nearest = _grid_search(queries, train, k, query_id, train_id, features, points_per_bucket)
     result = nearest(probes).drop("_q")
     return result.select(query_id, F.col("rank").cast("int"),
                          *[c for c in result.columns if c not in (query_id, "rank")])
 
 
+def share_met(queries: DataFrame, train: DataFrame, k: int = 3, query_id: str = "query_id",
+              train_id: str = "cell_id", features: str = "features", points_per_bucket: int = 256) -> float:
+    """The share of all pairs of query and training row that ``knn`` compares."""
+    probes, placed, _ = _grid_search(queries, train, k, query_id, train_id, features, points_per_bucket)
+    sizes = placed.groupBy("_bucket").agg(F.count("*").alias("n"))
+    met = probes.join(sizes, "_bucket").agg(F.sum("n")).first()[0] or 0
+    return met / max(queries.count() * placed.count(), 1)
+
+
 def majority_vote(neighbours: DataFrame, label: str, query_id: str = "query_id") -> DataFrame:
     """``query_id, prediction, votes``: the most common label, ties to the lowest."""
     votes = neighbours.groupBy(query_id, label).agg(F.count(F.lit(1)).alias("votes"))

@@ -131,12 +131,17 @@ def cover_type_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
         "cell_id", (F.col("prediction") + 1).cast("int").alias("cover_type"))
 
 
-def _neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+def unlabelled_and_labelled(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The cells to classify (as ``query_id``) and those to learn from, each cell once."""
     df = cells(spark, data_dir)
     train = (df.filter(_well_formed() & F.col("cover_type").isNotNull())
              .dropDuplicates(["cell_id"]).select("cell_id", "features", "cover_type"))
     queries = unlabelled_cells(df).withColumnRenamed("cell_id", "query_id")
-    return ops.knn(queries, train, k=3)
+    return queries, train
+
+
+def _neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.knn(*unlabelled_and_labelled(spark, data_dir), k=3)
 
 
 def knn_cover_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

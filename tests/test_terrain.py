@@ -80,3 +80,12 @@ def test_tree_learns_planted_rule(spark):
     df = spark.createDataFrame(rows, "cell_id long, features array<double>, label double")
     model = ops.train_tree(df, 7, max_depth=2, max_bins=32)
     assert ops.accuracy(ops.predict(model, df)) == 1.0
+
+
+def test_a_larger_table_is_met_in_smaller_part(spark, data_root):
+    shares = []
+    for folder in ("sf0.01", "sf0.1"):
+        queries, train = plans.unlabelled_and_labelled(spark, f"{data_root}/{folder}")
+        shares.append(ops.share_met(queries, train))
+    print("share of training rows met", shares)
+    assert shares[1] < shares[0] < 1
