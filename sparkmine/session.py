@@ -77,6 +77,17 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/{job}/run-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def file_versions(spark: SparkSession, path: str) -> dict[str, str]:
+    """Size and modification time of every file under ``path``, by its own path."""
+    fs, hpath = _fs(spark, path)
+    files = fs.listFiles(hpath, True) if fs.exists(hpath) else None
+    found = {}
+    while files is not None and files.hasNext():
+        status = files.next()
+        found[status.getPath().toString()] = f"{status.getLen()}:{status.getModificationTime()}"
+    return found
+
+
 def input_fingerprint(spark: SparkSession, *paths: str) -> str:
     """A short hash of all files under the paths, with their sizes and modification times.
 
@@ -86,14 +97,7 @@ def input_fingerprint(spark: SparkSession, *paths: str) -> str:
     parts = []
     for path in paths:
         parts.append(path)
-        fs, hpath = _fs(spark, path)
-        files = fs.listFiles(hpath, True) if fs.exists(hpath) else None
-        found = []
-        while files is not None and files.hasNext():
-            status = files.next()
-            found.append(f"{status.getPath().toString()}:{status.getLen()}:"
-                         f"{status.getModificationTime()}")
-        parts += sorted(found)
+        parts += sorted(f"{file}:{version}" for file, version in file_versions(spark, path).items())
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 

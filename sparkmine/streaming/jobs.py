@@ -5,6 +5,7 @@ with ordinary DataFrame operators, and commits the batch's result as a new
 version of its target table (see ``VersionedTable``). Progress lives in the
 stream checkpoint, so a stopped job restarts where it left off; a replayed
 batch rebuilds the same version, so rows are neither lost nor counted twice.
+When a file already read has been rewritten, the job starts afresh.
 """
 
 from __future__ import annotations
@@ -17,22 +18,24 @@ from sparkmine.operators import recommend
 from sparkmine.plans import listening, load, mail
 from sparkmine.session import input_fingerprint, path_exists, stable_dir, write_marker
 from sparkmine.sources.tables import LOAD_READINGS_SCHEMA, ROW_POS, SCHEMAS, table_path
-from sparkmine.streaming.tables import VersionedTable, read_stream, run_available
+from sparkmine.streaming.tables import VersionedTable, current_state, read_stream, run_available
 
 
-def _dirs(spark: SparkSession, data_dir: str, job: str, state_dir: str | None,
+def _dirs(spark: SparkSession, data_dir: str, job: str, state_dir: str | None, streamed: str,
           *tables: str) -> tuple[str, str]:
+    """Checkpoint and table folder for the stream of ``streamed``; other ``tables`` are read whole."""
     if state_dir is None:
         key = input_fingerprint(spark, *[table_path(data_dir, t) for t in tables])
         state_dir = stable_dir(spark, job, data_dir, key)
-    return f"{state_dir}/checkpoint", f"{state_dir}/table"
+    folder = current_state(spark, state_dir, table_path(data_dir, streamed))
+    return f"{folder}/checkpoint", f"{folder}/table"
 
 
 def user_artist_totals_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None,
                               files_per_batch: int | None = None) -> DataFrame:
     """Play totals per listener and canonical artist, upserted batch by batch."""
     checkpoint, table_root = _dirs(spark, data_dir, "streaming_user_artist_totals", state_dir,
-                                   "alias_lines")
+                                   "plays", "alias_lines")
     aliases = listening.aliases(spark, data_dir).persist()
     table = VersionedTable(spark, table_root)
 
@@ -54,7 +57,7 @@ def user_artist_totals_stream(spark: SparkSession, data_dir: str, state_dir: str
 def load_readings_latest_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None,
                                 files_per_batch: int | None = None) -> DataFrame:
     """The latest reading per station, date and half hour, merged batch by batch."""
-    checkpoint, table_root = _dirs(spark, data_dir, "streaming_load_readings_latest", state_dir)
+    checkpoint, table_root = _dirs(spark, data_dir, "streaming_load_readings_latest", state_dir, "load_readings")
     table = VersionedTable(spark, table_root)
     columns = LOAD_READINGS_SCHEMA.fieldNames()
 
@@ -77,7 +80,7 @@ def high_load_patterns_stream(spark: SparkSession, data_dir: str, state_dir: str
     The state is the merged, weighted token baskets of the high-load readings;
     each batch adds its own, and the patterns are mined once after the last.
     """
-    checkpoint, table_root = _dirs(spark, data_dir, "streaming_high_load_patterns", state_dir)
+    checkpoint, table_root = _dirs(spark, data_dir, "streaming_high_load_patterns", state_dir, "load_readings")
     baskets = VersionedTable(spark, f"{table_root}/baskets")
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -105,7 +108,7 @@ def spam_scoring_stream(spark: SparkSession, data_dir: str, state_dir: str | Non
     (default: the streamed folder) when the job first starts, and saved with
     the stream's state; a restart scores with the saved model.
     """
-    checkpoint, table_root = _dirs(spark, data_dir, "streaming_spam_scoring", state_dir)
+    checkpoint, table_root = _dirs(spark, data_dir, "streaming_spam_scoring", state_dir, "mail_subjects")
     model_dir = checkpoint.rsplit("/", 1)[0] + "/model"
     if path_exists(spark, f"{model_dir}/_READY"):
         model = mail.CountModel.load(spark, model_dir)

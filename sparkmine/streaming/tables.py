@@ -10,10 +10,13 @@ which files each batch read, so nothing is lost.
 
 from __future__ import annotations
 
+import json
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from sparkmine.session import is_file, list_children, path_exists, write_marker
+from sparkmine.session import file_versions, is_file, list_children, path_exists, read_marker, write_marker
 from sparkmine.sources.tables import ROW_POS, row_position, table_path
 
 
@@ -34,6 +37,23 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, schema: T.StructT
     return stream.withColumn(ROW_POS, row_position())
 
 
+def current_state(spark: SparkSession, root: str, table: str) -> str:
+    """The folder under ``root`` whose state still fits the files at ``table``.
+
+    Each state remembers the size and time of the files it was built from. New
+    files continue it; once a file has been rewritten or removed, its old rows
+    can't be taken out again, so a new state is started beside it.
+    """
+    files = file_versions(spark, table)
+    for number in count():
+        folder = f"{root}/state-{number}"
+        known = json.loads(read_marker(spark, f"{folder}/files.json") or "{}")
+        if all(files.get(file) == version for file, version in known.items()):
+            break
+    write_marker(spark, f"{folder}/files.json", json.dumps(files))
+    return folder
+
+
 class VersionedTable:
     """A table kept as versions ``v=<batch id>``, each committed by a marker."""
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import shutil
 import time
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -96,3 +98,26 @@ def test_spam_scoring_stream(spark, sf0001, staged, tmp_path):
     publish(paths, out, 3)
     got = jobs.spam_scoring_stream(spark, base, state, files_per_batch=1)
     assert spark_rows(got) == spark_rows(mail.spam_scoring(spark, sf0001))
+
+
+def test_a_rewritten_file_gives_the_new_result(spark, tmp_path):
+    out = tmp_path / "mail_subjects.parquet"
+    out.mkdir()
+
+    def put(name, *rows):
+        # Made-up subjects, written over the file of that name.
+        table = pa.Table.from_pylist([{"msg_id": i, "subject": s, "label": l} for i, s, l in rows],
+                                     pa.schema([("msg_id", pa.int64()), ("subject", pa.string()), ("label", pa.string())]))
+        pq.write_table(table, out / name)
+
+    def scored():
+        return sorted(r.msg_id for r in jobs.spam_scoring_stream(spark, str(tmp_path), str(tmp_path / "s")).collect())
+
+    put("a.parquet", (1, "cheap watches", "spam"), (2, "lunch meeting", "ham"))
+    assert scored() == [1, 2]
+    put("b.parquet", (3, "cheap lunch", "ham"))
+    assert scored() == [1, 2, 3]
+    put("a.parquet", (1, "cheap watches", "spam"), (2, "lunch meeting", "ham"), (4, "project plan", "ham"))
+    assert scored() == [1, 2, 3, 4]
+    assert spark_rows(jobs.spam_scoring_stream(spark, str(tmp_path), str(tmp_path / "s"))) == spark_rows(
+        mail.spam_scoring(spark, str(tmp_path)))
