@@ -47,13 +47,16 @@ def _loose(part: str) -> bool:
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, ending each with ``end_id``.
 
-    Strings that look like special tokens are ordinary text.
+    A special token written out in a text gets its own id, as in the tokenizer
+    itself; with ``special_as_text`` it is spelled like any other word.
     """
 
-    def __init__(self, path: str, end_id: int):
+    def __init__(self, path: str, end_id: int, special_as_text: bool = False):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.special = [] if special_as_text else [token.content for token in added]
         self.tokenizer.encode_special_tokens = True
         self.end = _packed([end_id])
         #: Ids of parts after a space; None for loose parts.
@@ -131,8 +134,11 @@ class TextEncoder:
         loose_before = np.r_[0, np.cumsum(loose[at])]
         bounds = np.r_[0, np.cumsum(pc.list_value_length(split).to_numpy())].astype(np.int64)
         whole = loose_before[bounds[1:]] > loose_before[bounds[:-1]]
+        whole |= np.fromiter((any(token in text for token in self.special) for text in texts), bool, len(texts))
         heads = iter(self._encode_parts([parts[i] for i in at[bounds[:-1]][~whole]], False))
+        self.tokenizer.encode_special_tokens = not self.special
         wholes = iter(self._whole([texts[i] for i in np.flatnonzero(whole)]))
+        self.tokenizer.encode_special_tokens = True
         out = []
         for a, b, as_one in zip(bounds[:-1], bounds[1:], whole, strict=True):
             head, rest = (next(wholes), b"") if as_one else (next(heads), gathered[ends[a + 1]:ends[b]])

@@ -14,11 +14,11 @@ from sparkmine.llm.token_store import read_token_checksums, read_token_lengths,
 from sparkmine.llm.tokens import TextEncoder, tokenizer_path
 
 
-def expected_ids(name, texts, end_id):
+def expected_ids(name, texts, end_id, special_as_text=False):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = special_as_text
     return [np.array(tokenizer.encode(t or "", add_special_tokens=False).ids + [end_id], "<u4") for t in texts]
 
 
@@ -27,9 +27,9 @@ def test_encoder_equals_tokenizer(name, odd_texts):
     rng = random.Random(1)
     signs = [" ", "  ", "\n", "a", "Σ", "é", "é", "́", "'s", "12", "!", "<|endoftext|>", "ß", "日", "\t", "."]
     texts = [t or "" for t in odd_texts] + ["".join(rng.choices(signs, k=rng.randint(0, 30))) for _ in range(2000)]
-    got = TextEncoder(tokenizer_path(name), 5).encode(texts)
-    assert all((a == b).all() and len(a) == len(b)
-               for a, b in zip(got, expected_ids(name, texts, 5), strict=True))
+    for as_text in (False, True):
+        got = TextEncoder(tokenizer_path(name), 5, as_text).encode(texts)
+        assert all(a.tolist() == b.tolist() for a, b in zip(got, expected_ids(name, texts, 5, as_text), strict=True))
 
 
 def test_packed_pieces_cover_every_id_once(make_docs, odd_texts):
