@@ -85,7 +85,7 @@ def test_latest_reading_does_not_depend_on_arrival(spark, tmp_path):
 def test_damaged_scores_are_an_error(spark, sf0001, tmp_path):
     state = tmp_path / "state"
     jobs.spam_scoring_stream(spark, sf0001, str(state)).count()
-    for part in (state / "table").rglob("part-*.parquet"):
+    for part in state.glob("*/table/**/part-*.parquet"):
         part.write_bytes(b"not a table")
         part.with_name(f".{part.name}.crc").unlink(missing_ok=True)
     with pytest.raises(Exception):
