@@ -1,13 +1,16 @@
-"""An interpolated modified Kneser-Ney word-pair model in sorted hash arrays.
-
-The model is counted in two passes over the training texts. The first counts
-words; a word's number is its place in the sorted array of word hashes. The
-second counts pairs of word numbers. Both are counted per chunk of text first
-and then summed per shard, a range of evenly spread hashes, so a very common
-word or pair is one entry per chunk and no shard is larger than the others.
-
-A third step sums, per word, what the pairs say about it: in how many contexts
-it was seen, and how many continuations it has had once, twice and more often.
+"""An interpolated modified Kneser-Ney model of word triples in sorted hash arrays.
+
+The first pass over the training texts counts words; a word's number is its
+place in the sorted array of word hashes. The second counts triples of word
+numbers. Both are counted per chunk of text first and then summed per shard, a
+range of evenly spread hashes, so a very common word or triple is one entry per
+chunk and no shard is larger than the others. The number of shards follows the
+size of the texts.
+
+The shorter orders come from the longer one, without another pass. Triples say
+about each pair of words after how many different words it was seen, how often
+it begins a triple, and how many continuations it has had once, twice and more
+often. Pairs then say the same about single words.
 Scoring maps the arrays into each worker's memory and reads the pages it needs.
 """
 
@@ -18,6 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,53 +32,80 @@ from sparkmine.sources.tables import table_path
 
 #: The end of a text as a word; no real word holds a line feed.
 END = hash_words([b"\n"])
-CHUNK_WORDS = 2_000_000
-_PACKED = "shard int, keys binary, counts binary"
-_FILE = "shard int, path string, size long, total long, seen array<long>"
-#: Per word: in how many contexts, pairs it begins, distinct ones seen once, twice, more often.
+COUNTED_WORDS = 2_000_000
+SCORED_WORDS = 500_000
+#: Bytes of text per shard: what one task sums at a time.
+SHARD_BYTES = 24_000_000
+#: Of a pair or a word: after how many different words it was seen, how many
+#: entries it begins, and how many distinct ones seen once, twice, more often.
 _FACTS = 5
-
-
-def _word_chunks(batches) -> Iterator[tuple[list, list[np.ndarray]]]:
-    """Ids and word hashes (with the end) of successive texts, ``CHUNK_WORDS`` at a time."""
+#: Entries on their way to a shard, or, with a ``kind``, a file that a shard was saved to.
+_STEP = pa.schema([("shard", pa.int32()), ("keys", pa.binary()), ("numbers", pa.binary()), ("kind", pa.string()),
+                   ("place", pa.int32()), ("path", pa.string()), ("size", pa.int64()), ("total", pa.int64()),
+                   ("seen", pa.list_(pa.int64()))])
+_STEP_DDL = ("shard int, keys binary, numbers binary, kind string, place int, path string, size long, total long, "
+             "seen array<long>")
+#: The shard in which rows about saved files travel on.
+_FILES = -1
+
+
+def _word_chunks(batches, size: int) -> Iterator[tuple[list, list[np.ndarray]]]:
+    """Ids and word hashes (with the end) of successive texts, about ``size`` words at a time."""
     ids, texts, held = [], [], 0
     for doc_ids, found in text_slices(batches):
         for doc_id, text in zip(doc_ids, found, strict=True):
             ids.append(doc_id)
             texts.append(np.concatenate([hash_words(text.lower().split()), END]))
             held += len(texts[-1])
-        if held >= CHUNK_WORDS:
-            yield ids, texts
-            ids, texts, held = [], [], 0
+            if held >= size:
+                yield ids, texts
+                ids, texts, held = [], [], 0
     if ids:
         yield ids, texts
 
 
-def _by_shard(keys: np.ndarray, counts: np.ndarray, spread: np.ndarray, shards: int) -> pa.RecordBatch:
-    """One packed row per shard; ``keys`` keep their order inside it."""
-    shard = shard_of(spread, shards)
+def _pack(values: np.ndarray) -> bytes:
+    """The values compressed byte by byte, all first bytes first."""
+    return zstandard.compress(np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes(), 1)
+
+
+def _unpack(packed: list[bytes], kind, width: int) -> np.ndarray:
+    parts = [np.frombuffer(zstandard.decompress(p), np.uint8).reshape(width * np.dtype(kind).itemsize, -1).T
+             for p in packed]
+    return np.ascontiguousarray(np.concatenate(parts)).view(kind)
+
+
+def _entries(keys: np.ndarray, numbers: np.ndarray, shard: np.ndarray) -> pa.RecordBatch:
+    """One packed row per shard that gets any; ``keys`` keep their order inside it."""
     order = np.argsort(shard, kind="stable")
-    cuts = np.searchsorted(shard[order], np.arange(shards + 1, dtype=np.uint64))
-    rows = [(i, keys[order[a:b]].tobytes(), counts[order[a:b]].tobytes())
-            for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
-    shard_ids, packed_keys, packed_counts = zip(*rows, strict=True) if rows else ([], [], [])
-    return pa.RecordBatch.from_arrays(
-        [pa.array(shard_ids, pa.int32()), pa.array(packed_keys, pa.binary()), pa.array(packed_counts, pa.binary())],
-        ["shard", "keys", "counts"])
-
-
-def _sum_packed(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    keys = np.concatenate([np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()])
-    counts = np.concatenate([np.frombuffer(c, np.uint32) for c in table["counts"].to_pylist()])
-    order = np.argsort(keys, kind="stable")
-    keys, counts = keys[order], counts[order]
-    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-    return keys[starts], np.add.reduceat(counts.astype(np.int64), starts)
+    found, starts = np.unique(shard[order], return_index=True)
+    rows = [{"shard": int(i), "keys": _pack(keys[own]), "numbers": _pack(numbers[own].astype(np.uint32))}
+            for i, own in zip(found, np.split(order, starts[1:]), strict=True)] if len(order) else []
+    return pa.RecordBatch.from_pylist(rows, _STEP)
+
+
+def _file(kind: str, place: int, path: str, size: int, total: int, seen: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([{"shard": _FILES, "kind": kind, "place": place, "path": path, "size": size,
+                                        "total": int(total), "seen": seen.tolist()}], _STEP)
 
 
-def _file_row(shard: int, path: str, size: int, total: int, seen: np.ndarray) -> pa.Table:
-    return pa.table({"shard": pa.array([shard], pa.int32()), "path": [path], "size": pa.array([size], pa.int64()),
-                     "total": pa.array([total], pa.int64()), "seen": pa.array([seen.tolist()], pa.list_(pa.int64()))})
+def _per_shard(save):
+    """A function for one group of rows: ``save`` gets a shard's entries, rows about files pass."""
+    def run(table: pa.Table) -> pa.Table:
+        shard = table["shard"][0].as_py()
+        if shard == _FILES:
+            return table
+        return pa.Table.from_batches(save(shard, table["keys"].to_pylist(), table["numbers"].to_pylist()), _STEP)
+
+    return run
+
+
+def _summed(keys: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys in order, the sums of their numbers, and where each key stands first."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+    return keys[starts], np.add.reduceat(numbers[order], starts, axis=0, dtype=np.int64), order[starts]
 
 
 def _count_of_counts(counts: np.ndarray) -> np.ndarray:
@@ -113,7 +144,7 @@ class Words:
         return out
 
     def gather(self, parts: list[np.ndarray], numbers: np.ndarray) -> np.ndarray:
-        """Rows of the sharded arrays at the ascending ``numbers``; zeros for -1."""
+        """Rows of the sharded arrays at the ``numbers``; zeros for -1."""
         width = parts[0].shape[1:] if parts else ()
         out = np.zeros((len(numbers), *width), np.int64)
         order = np.argsort(numbers, kind="stable")
@@ -124,17 +155,70 @@ class Words:
         return out
 
 
-def _pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+def _small_numbers(hashes: np.ndarray, numbers: np.ndarray) -> list[np.ndarray]:
+    """Sorted hashes, one byte per number, then place and value of those that need more."""
+    flat = numbers.reshape(-1)
+    large = np.flatnonzero(flat > 254)
+    return [hashes, np.minimum(flat, 255).astype(np.uint8), np.column_stack([large, flat[large]]).astype(np.int64)]
+
+
+class HashTable:
+    """Sorted hashes in shards with ``width`` numbers each; a shard is mapped once it is asked for."""
+
+    def __init__(self, files: list[tuple[str, int]], width: int):
+        self.files, self.width, self.maps = files, width, {}
+
+    def _shard(self, i: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        if i not in self.maps:
+            path, size = self.files[i]
+            data, end = map_file(path), (8 + self.width) * size
+            self.maps[i] = (data[:8 * size].view(np.uint64), data[8 * size:end],
+                            np.frombuffer(data[end:].tobytes(), np.int64).reshape(-1, 2))
+        return self.maps[i]
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """A row of numbers for each hash; zeros for an unknown one."""
+        wanted, inverse = np.unique(hashes, return_inverse=True)
+        out = np.zeros((len(wanted), self.width), np.int64)
+        found, starts = np.unique(shard_of(wanted, len(self.files)), return_index=True)
+        for i, a, b in zip(found.tolist(), starts, np.r_[starts, len(wanted)][1:], strict=True):
+            known, small, large = self._shard(i)
+            if not len(known):
+                continue
+            at = np.minimum(np.searchsorted(known, wanted[a:b]), len(known) - 1)
+            own = np.flatnonzero(known[at] == wanted[a:b])
+            flat = at[own, None] * self.width + np.arange(self.width)
+            rows = small[flat].astype(np.int64)
+            high = rows == 255
+            rows[high] = large[np.searchsorted(large[:, 0], flat[high]), 1]
+            out[a + own] = rows
+        return out[inverse]
+
+
+def _pairs(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return (before.astype(np.uint64) << np.uint64(32)) | word.astype(np.uint64)
 
 
-def _previous(numbers: np.ndarray, lengths: np.ndarray, start: int) -> np.ndarray:
+def _halves(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return (pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
+
+
+def _triple_hashes(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return mix(mix(context) + word.astype(np.uint64))
+
+
+def _previous(numbers: np.ndarray, first: np.ndarray, start: int) -> np.ndarray:
     """The word before each one; ``start`` before a text's first."""
     before = np.r_[start, numbers[:-1]]
-    before[np.cumsum(lengths) - lengths] = start
+    before[first] = start
     return before
 
 
+def _first_places(texts: list[np.ndarray]) -> np.ndarray:
+    lengths = np.array([len(t) for t in texts])
+    return np.cumsum(lengths) - lengths
+
+
 @dataclass
 class NgramModel:
     """Where the model's files lie, and the totals that scoring needs."""
@@ -142,10 +226,12 @@ class NgramModel:
     word_files: list[tuple[str, int]]
     fact_files: list[str]
     pair_files: list[tuple[str, int]]
+    triple_files: list[tuple[str, int]]
     tokens: int
+    triple_seen: np.ndarray
     pair_seen: np.ndarray
-    context_seen: np.ndarray
-    contexts: int
+    word_seen: np.ndarray
+    distinct_pairs: int
     start_facts: np.ndarray
 
     @property
@@ -155,134 +241,133 @@ class NgramModel:
 
 def _count_words(shards: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in _word_chunks(batches):
+        for _, texts in _word_chunks(batches, COUNTED_WORDS):
             keys, counts = np.unique(np.concatenate(texts), return_counts=True)
-            yield _by_shard(keys, counts.astype(np.uint32), keys, shards)
+            yield _entries(keys, counts[:, None], shard_of(keys, shards))
 
     return run
 
 
 def _save_words(folder: str):
-    def run(table: pa.Table) -> pa.Table:
-        shard = table["shard"][0].as_py()
-        keys, counts = _sum_packed(table)
-        path = write_arrays(folder, f"words-{shard}", [keys, counts])
-        return _file_row(shard, path, len(keys), int(counts.sum()), _count_of_counts(counts))
+    def save(shard: int, keys: list[bytes], numbers: list[bytes]) -> list[pa.RecordBatch]:
+        words, counts, _ = _summed(_unpack(keys, np.uint64, 1)[:, 0], _unpack(numbers, np.uint32, 1)[:, 0])
+        path = write_arrays(folder, f"words-{shard}", [words, counts])
+        return [_file("words", shard, path, len(words), counts.sum(), _count_of_counts(counts))]
 
-    return run
+    return _per_shard(save)
 
 
-def _count_pairs(files: list[tuple[str, int]], shards: int):
+def _count_triples(files: list[tuple[str, int]], shards: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Words(files)
-        for _, texts in _word_chunks(batches):
+        start = int(words.starts[-1])
+        for _, texts in _word_chunks(batches, COUNTED_WORDS):
+            first = _first_places(texts)
             keys, inverse = np.unique(np.concatenate(texts), return_inverse=True)
-            numbers = words.find(keys)[inverse]
-            before = _previous(numbers, np.array([len(t) for t in texts]), int(words.starts[-1]))
-            pairs, counts = np.unique(_pair_keys(before, numbers), return_counts=True)
-            yield _by_shard(pairs, counts.astype(np.uint32), mix(pairs), shards)
+            word = words.find(keys)[inverse]
+            before = _previous(word, first, start)
+            contexts, place = np.unique(_pairs(_previous(before, first, start), before), return_inverse=True)
+            triples, counts = np.unique(_pairs(place, word), return_counts=True)
+            place, word = _halves(triples)
+            context = contexts[place]
+            yield _entries(context, np.column_stack([word, counts]), shard_of(_triple_hashes(context, word), shards))
 
     return run
 
 
-def _packed_counts(keys: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
-    """Sorted keys, one byte per count, then place and count of those that need more."""
-    large = np.flatnonzero(counts > 254)
-    return [keys, np.minimum(counts, 255).astype(np.uint8), np.column_stack([large, counts[large]]).astype(np.int64)]
-
+def _about_context(counts: np.ndarray) -> np.ndarray:
+    """What entries with these counts add to the facts of the pair or word that they begin with."""
+    facts = np.zeros((len(counts), _FACTS), np.int64)
+    facts[:, 1] = counts
+    facts[np.arange(len(counts)), 1 + np.minimum(counts, 3)] = 1
+    return facts
 
-def _map_pairs(path: str, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    data = map_file(path)
-    large = np.frombuffer(data[9 * size:].tobytes(), np.int64).reshape(-1, 2)
-    return data[:8 * size].view(np.uint64), data[8 * size:9 * size], large
 
+def _add_up(begins: np.ndarray, ends: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Facts of the pairs or words that entries begin and end with."""
+    ended = np.zeros((len(ends), _FACTS), np.int64)
+    ended[:, 0] = 1
+    keys, facts, _ = _summed(np.concatenate([begins, ends]), np.concatenate([_about_context(counts), ended]))
+    return keys, facts
 
-def _counts_at(pairs: tuple[np.ndarray, np.ndarray, np.ndarray], at: np.ndarray) -> np.ndarray:
-    _, small, large = pairs
-    counts = small[at].astype(np.int64)
-    high = np.flatnonzero(counts == 255)
-    counts[high] = large[np.searchsorted(large[:, 0], at[high]), 1]
-    return counts
 
+def _save_triples(folder: str, shards: int):
+    def save(shard: int, keys: list[bytes], numbers: list[bytes]) -> list[pa.RecordBatch]:
+        context, found = _unpack(keys, np.uint64, 1)[:, 0], _unpack(numbers, np.uint32, 2)
+        hashes, counts, at = _summed(_triple_hashes(context, found[:, 0]), found[:, 1])
+        context, word = context[at], found[at, 0]
+        path = write_arrays(folder, f"triples-{shard}", _small_numbers(hashes, counts))
+        pairs, facts = _add_up(context, _pairs(_halves(context)[1], word), counts)
+        return [_file("triples", shard, path, len(hashes), counts.sum(), _count_of_counts(counts)),
+                _entries(pairs, facts, shard_of(mix(pairs), shards))]
 
-def _save_pairs(folder: str):
-    def run(table: pa.Table) -> pa.Table:
-        shard = table["shard"][0].as_py()
-        keys, counts = _sum_packed(table)
-        path = write_arrays(folder, f"pairs-{shard}", _packed_counts(keys, counts))
-        return _file_row(shard, path, len(keys), int(counts.sum()), _count_of_counts(counts))
-
-    return run
+    return _per_shard(save)
 
 
-def _pair_facts(starts: np.ndarray):
-    """Per word shard: what one shard of pairs adds to the facts of the words there."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, size in zip(batch.column("path").to_pylist(), batch.column("size").to_pylist(), strict=True):
-                pairs = _map_pairs(path, size)
-                keys, counts = pairs[0], _counts_at(pairs, np.arange(size))
-                before, word = (keys >> np.uint64(32)).astype(np.int64), (keys & np.uint64(0xFFFFFFFF)).astype(np.int64)
-                by_word = np.sort(word)
-                for shard, (low, high) in enumerate(zip(starts[:-1], starts[1:], strict=True)):
-                    facts = np.zeros((high - low, _FACTS), np.int64)
-                    a, b = np.searchsorted(by_word, [low, high])
-                    facts[:, 0] = np.bincount(by_word[a:b] - low, minlength=high - low)
-                    a, b = np.searchsorted(before, [low, high])
-                    place, seen = before[a:b] - low, counts[a:b]
-                    facts[:, 1] = np.bincount(place, weights=seen, minlength=high - low)
-                    for kind in (1, 2, 3):
-                        facts[:, 1 + kind] = np.bincount(place[np.minimum(seen, 3) == kind], minlength=high - low)
-                    used = np.flatnonzero(facts.any(1))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([shard], pa.int32()), pa.array([used.astype(np.uint64).tobytes()], pa.binary()),
-                         pa.array([facts[used].astype(np.uint32).tobytes()], pa.binary())], ["shard", "keys", "counts"])
+def _save_pairs(folder: str, starts: np.ndarray):
+    def save(shard: int, keys: list[bytes], numbers: list[bytes]) -> list[pa.RecordBatch]:
+        pairs = _unpack(keys, np.uint64, 1)[:, 0]
+        hashes, facts, at = _summed(mix(pairs), _unpack(numbers, np.uint32, _FACTS))
+        path = write_arrays(folder, f"pairs-{shard}", _small_numbers(hashes, facts))
+        # Two starts in a row come before words only and are no pair of the text.
+        real = np.flatnonzero(facts[:, 0])
+        before, word = _halves(pairs[at[real]])
+        words, about = _add_up(before, word, facts[real, 0])
+        return [_file("pairs", shard, path, len(hashes), len(real), _count_of_counts(facts[:, 0])),
+                _entries(words.astype(np.uint64), about, np.searchsorted(starts, words, "right") - 1)]
 
-    return run
+    return _per_shard(save)
 
 
 def _save_facts(folder: str, starts: np.ndarray):
-    def run(table: pa.Table) -> pa.Table:
-        shard = table["shard"][0].as_py()
+    def save(shard: int, keys: list[bytes], numbers: list[bytes]) -> list[pa.RecordBatch]:
         facts = np.zeros((starts[shard + 1] - starts[shard], _FACTS), np.int64)
-        for keys, counts in zip(table["keys"], table["counts"], strict=True):
-            facts[np.frombuffer(keys.as_py(), np.uint64).astype(np.int64)] += np.frombuffer(
-                counts.as_py(), np.uint32).reshape(-1, _FACTS)
+        words, found, _ = _summed(_unpack(keys, np.uint64, 1)[:, 0], _unpack(numbers, np.uint32, _FACTS))
+        facts[words.astype(np.int64) - starts[shard]] = found
         path = write_arrays(folder, f"facts-{shard}", [facts])
         # The last shard holds one entry: the start of a text, which only comes before words.
-        seen = np.r_[_count_of_counts(facts[:, 0]), facts[0] if len(facts) else np.zeros(_FACTS, np.int64)]
-        return _file_row(shard, path, len(facts), int(facts[:, 0].sum()), seen)
+        return [_file("facts", shard, path, len(facts), facts[:, 0].sum(),
+                      np.r_[_count_of_counts(facts[:, 0]), facts[0]])]
 
-    return run
+    return _per_shard(save)
 
 
 def train_ngram_model(docs: DataFrame, folder: str, id_col: str = "doc_id", text_col: str = "text") -> NgramModel:
     """Count the texts of ``docs`` and save the model's arrays in ``folder``, a shared path."""
-    spark = docs.sparkSession
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     plain = id_and_text(docs, id_col, text_col)
+    size = plain.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = size // SHARD_BYTES + 1
+    empty = write_arrays(folder, "empty", [])
 
-    def saved(rows: DataFrame, save) -> dict[int, object]:
-        """One small row per shard comes back to the driver; the arrays stay in their files."""
-        return {r["shard"]: r for r in rows.groupBy("shard").applyInArrow(save, _FILE).collect()}
+    def summed(rows: DataFrame, save) -> DataFrame:
+        return rows.groupBy("shard").applyInArrow(save, _STEP_DDL)
 
-    words = saved(plain.mapInArrow(_count_words(shards), _PACKED), _save_words(folder))
-    empty = write_arrays(folder, "empty", [])
-    word_files = [(words[i]["path"], words[i]["size"]) if i in words else (empty, 0) for i in range(shards)]
+    def listed(rows: list, kind: str) -> list[tuple[str, int]]:
+        found = {r["place"]: (r["path"], r["size"]) for r in rows if r["kind"] == kind}
+        return [found.get(i, (empty, 0)) for i in range(shards)]
+
+    def seen(rows: list, kind: str) -> np.ndarray:
+        return sum((np.array(r["seen"][:4]) for r in rows if r["kind"] == kind), np.zeros(4, np.int64))
+
+    # One small row per saved file comes back; the arrays stay in their files.
+    words = summed(plain.mapInArrow(_count_words(shards), _STEP_DDL), _save_words(folder)).collect()
+    word_files = listed(words, "words")
     starts = np.r_[0, np.cumsum([n for _, n in word_files])].astype(np.int64)
     starts = np.r_[starts, starts[-1] + 1]
-    pairs = saved(plain.mapInArrow(_count_pairs(word_files, shards), _PACKED), _save_pairs(folder))
-    pair_files = [(pairs[i]["path"], pairs[i]["size"]) if i in pairs else (empty, 0) for i in range(shards)]
-    listed = spark.createDataFrame([(p, n) for p, n in pair_files if n] or [(empty, 0)], "path string, size long")
-    facts = saved(listed.repartition(max(1, len(pairs))).mapInArrow(_pair_facts(starts), _PACKED),
-                  _save_facts(folder, starts))
-    context_seen = sum((np.array(facts[i]["seen"][:4]) for i in range(shards) if i in facts), np.zeros(4, np.int64))
+    triples = summed(plain.mapInArrow(_count_triples(word_files, shards), _STEP_DDL), _save_triples(folder, shards))
+    rows = summed(summed(triples, _save_pairs(folder, starts)), _save_facts(folder, starts)).collect()
+    start_facts = [np.array(r["seen"][4:]) for r in rows if r["kind"] == "facts" and r["place"] == shards]
     return NgramModel(
-        word_files, [facts[i]["path"] if i in facts else empty for i in range(shards)], pair_files,
-        sum(r["total"] for r in words.values()),
-        sum((np.array(r["seen"]) for r in pairs.values()), np.zeros(4, np.int64)), context_seen,
-        sum(r["total"] for r in facts.values()),
-        np.array(facts[shards]["seen"][4:]) if shards in facts else np.zeros(_FACTS, np.int64))
+        word_files, [path for path, _ in listed(rows, "facts")], listed(rows, "pairs"), listed(rows, "triples"),
+        sum(r["total"] for r in words), seen(rows, "triples"), seen(rows, "pairs"), seen(rows, "facts"),
+        sum(r["total"] for r in rows if r["kind"] == "pairs"), start_facts[0] if start_facts else np.zeros(_FACTS, np.int64))
+
+
+def _interpolated(counts: np.ndarray, context: np.ndarray, cut: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """Discounted share of a context's entries, with what the discounts leave spread as ``lower``."""
+    total = np.maximum(context[:, 1], 1)
+    left = np.where(context[:, 1] > 0, context[:, 2:] @ cut[1:] / total, 1.0)
+    return (counts - cut[np.minimum(counts, 3)]) / total + left * lower
 
 
 class Scorer:
@@ -290,55 +375,54 @@ class Scorer:
 
     def __init__(self, model: NgramModel):
         self.model, self.words = model, Words(model.word_files, model.fact_files)
-        self.pairs = [_map_pairs(path, size) for path, size in model.pair_files]
-        self.pair_cut, self.word_cut = discounts(model.pair_seen), discounts(model.context_seen)
-
-    def _pair_counts(self, keys: np.ndarray) -> np.ndarray:
-        distinct, inverse = np.unique(keys, return_inverse=True)
-        shard = shard_of(mix(distinct), len(self.pairs))
-        order = np.argsort(shard, kind="stable")
-        cuts = np.searchsorted(shard[order], np.arange(len(self.pairs) + 1, dtype=np.uint64))
-        counts = np.zeros(len(distinct), np.int64)
-        for i, pairs in enumerate(self.pairs):
-            known, own = pairs[0], order[cuts[i]:cuts[i + 1]]
-            if len(own) and len(known):
-                at = np.minimum(np.searchsorted(known, distinct[own]), len(known) - 1)
-                counts[own] = np.where(known[at] == distinct[own], _counts_at(pairs, at), 0)
-        return counts[inverse]
+        self.pairs, self.triples = HashTable(model.pair_files, _FACTS), HashTable(model.triple_files, 1)
+        self.triple_cut, self.pair_cut, self.word_cut = map(
+            discounts, [model.triple_seen, model.pair_seen, model.word_seen])
+        start = np.array([model.vocabulary])
+        self.two_starts = self.pairs.find(mix(_pairs(start, start)))[0]
+
+    def _single(self, contexts: np.ndarray) -> np.ndarray:
+        """Chances of words by the number of different words before them, unknown words included."""
+        size, (n1, n2) = self.model.vocabulary, self.model.word_seen[:2]
+        spare = self.word_cut[1:] @ np.array([n1, n2, max(size - n1 - n2, 0)]) + 1e-3
+        return ((contexts - self.word_cut[np.minimum(contexts, 3)] + spare / (size + 1))
+                / (self.model.distinct_pairs + 1e-3))
 
     def score(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per text: known tokens, add-one score of single words, and the model's score."""
-        lengths = np.array([len(t) for t in texts])
+        first, size = _first_places(texts), self.model.vocabulary
         keys, inverse = np.unique(np.concatenate(texts), return_inverse=True)
         numbers = self.words.find(keys)
         counts = self.words.gather(self.words.counts, numbers)
-        size = self.model.vocabulary
-        single = np.log10((counts + 1) / (self.model.tokens + size + 1))
+        base = np.log10((counts + 1) / (self.model.tokens + size + 1))
         facts = self.words.gather(self.words.facts, numbers)
-        contexts = facts[:, 0]
-        n1, n2 = self.model.context_seen[:2]
-        spare = self.word_cut[1:] @ np.array([n1, n2, max(size - n1 - n2, 0)]) + 1e-3
-        lower = ((contexts - self.word_cut[np.minimum(contexts, 3)] + spare / (size + 1))
-                 / (self.model.contexts + 1e-3))
+
         word = numbers[inverse]
-        before = _previous(word, lengths, size)
-        first = np.cumsum(lengths) - lengths
-        history = np.r_[facts[inverse[:1]], facts[inverse[:-1]]]
-        history[first] = self.model.start_facts
-        known = (word >= 0) & (before >= 0)
+        before = _previous(word, first, size)
+        earlier = _previous(before, first, size)
+        # An unknown word makes no known pair: its pairs and triples count as never seen.
+        paired = (word >= 0) & (before >= 0)
+        about = np.zeros((len(word), _FACTS), np.int64)
+        about[paired] = self.pairs.find(mix(_pairs(before[paired], word[paired])))
+        tripled = paired & (earlier >= 0)
         seen = np.zeros(len(word), np.int64)
-        seen[known] = self._pair_counts(_pair_keys(before[known], word[known]))
-        total = np.maximum(history[:, 1], 1)
-        left = np.where(history[:, 1] > 0, history[:, 2:] @ self.pair_cut[1:] / total, 1.0)
-        chance = (seen - self.pair_cut[np.minimum(seen, 3)]) / total + left * lower[inverse]
+        seen[tripled] = self.triples.find(
+            _triple_hashes(_pairs(earlier[tripled], before[tripled]), word[tripled]))[:, 0]
+
+        one_back = np.r_[facts[inverse[:1]], facts[inverse[:-1]]]
+        one_back[first] = self.model.start_facts
+        two_back = np.r_[about[:1], about[:-1]]
+        two_back[first] = self.two_starts
+        chance = _interpolated(about[:, 0], one_back, self.pair_cut, self._single(facts[:, 0])[inverse])
+        chance = _interpolated(seen, two_back, self.triple_cut, chance)
         add = np.add.reduceat
-        return add((counts > 0)[inverse].astype(np.int64), first), add(single[inverse], first), add(np.log10(chance), first)
+        return add((counts > 0)[inverse].astype(np.int64), first), add(base[inverse], first), add(np.log10(chance), first)
 
 
 def _score(model: NgramModel):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = Scorer(model)
-        for ids, texts in _word_chunks(batches):
+        for ids, texts in _word_chunks(batches, SCORED_WORDS):
             known, base, score = scorer.score(texts)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array([len(t) for t in texts], pa.int64()), pa.array(known, pa.int64()),

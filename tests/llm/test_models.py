@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from sparkmine.llm.ngram_model import Scorer, score_texts, train_ngram_model
+from sparkmine.llm.ngram_model import Scorer, discounts, score_texts, train_ngram_model
 from sparkmine.llm.quality import measure, quality_rules
 from sparkmine.llm.toxicity import score_toxicity
 from sparkmine.llm.words import hash_words
@@ -19,23 +19,77 @@ def tokens(text):
     return (text or "").encode().lower().split() + [b"\n"]
 
 
+def plain_triple_model(texts):
+    """Log10 probability of a text by the textbook formulas, from plain dictionaries."""
+    triples = Counter(t for text in texts for t in zip([0, 0, *tokens(text)], [0, *tokens(text)], tokens(text)))
+    pairs = Counter((b, c) for _, b, c in triples)
+    words = Counter(c for _, c in pairs)
+
+    def cuts(counts):
+        return discounts(np.array([sum(n == k for n in counts.values()) for k in (1, 2, 3, 4)]))
+
+    def order(counts):
+        """Per context: the sum of its counts, and what the discounts take off them."""
+        cut, total, off = cuts(counts), defaultdict(int), defaultdict(float)
+        for key, n in counts.items():
+            total[key[:-1]] += n
+            off[key[:-1]] += cut[min(n, 3)]
+
+        def chance(key, lower):
+            if key[:-1] not in total:
+                return lower
+            n = counts[key]
+            return (n - cut[min(n, 3)] + off[key[:-1]] * lower) / total[key[:-1]]
+
+        return chance
+
+    third, second, cut = order(triples), order(pairs), cuts(words)
+    spare = sum(cut[min(n, 3)] for n in words.values()) + 1e-3
+
+    def score(text):
+        logs = 0.0
+        for key in zip([0, 0, *tokens(text)], [0, *tokens(text)], tokens(text)):
+            n = words[key[2]]
+            single = (n - cut[min(n, 3)] + spare / (len(words) + 1)) / (len(pairs) + 1e-3)
+            logs += math.log10(third(key, second(key[1:], single)))
+        return logs
+
+    return score
+
+
 def test_language_scores(spark, make_docs, odd_texts, tmp_path):
     docs = make_docs(odd_texts)
     model = train_ngram_model(docs.filter("doc_id % 3 <> 0"), f"file://{tmp_path}/model")
     counts = Counter(w for i, t in enumerate(odd_texts) if i % 3 for w in tokens(t))
     total, size = sum(counts.values()), len(counts)
     assert (model.tokens, model.vocabulary) == (total, size)
+    plain = plain_triple_model([t for i, t in enumerate(odd_texts) if i % 3])
     for r in score_texts(docs, model).collect():
         words = tokens(odd_texts[r.doc_id])
         assert (r.n_tokens, r.n_known) == (len(words), sum(counts[w] > 0 for w in words))
         assert math.isclose(r.base_score, sum(math.log10((counts[w] + 1) / (total + size + 1)) for w in words))
-        assert r.score < 0
-    # After any word, the chances of all known words and one unknown add up to 1.
+        assert math.isclose(r.score, plain(odd_texts[r.doc_id]), rel_tol=1e-9)
+    # After any words, the chances of all known words and one unknown add up to 1.
     scorer, known = Scorer(model), list(counts)
-    for before in [known[0], known[-1], b"never-seen"]:
-        pairs = [np.concatenate([hash_words([before]), hash_words([w])]) for w in [*known, b"not-seen-either"]]
-        alone = scorer.score([hash_words([before])])[2][0]
-        assert abs((10 ** (scorer.score(pairs)[2] - alone)).sum() - 1) < 1e-6
+    seen = tokens(odd_texts[10])
+    for before in [[], seen[:1], seen[:2], seen[3:5], [seen[0], b"never-seen"], [b"never-seen", seen[0]]]:
+        texts = [hash_words([*before, w]) for w in [*known, b"not-seen-either"]]
+        alone = scorer.score([hash_words(before)])[2][0] if before else 0
+        assert abs((10 ** (scorer.score(texts)[2] - alone)).sum() - 1) < 1e-6
+
+
+def test_language_scores_do_not_depend_on_shards(make_docs, odd_texts, tmp_path, monkeypatch):
+    docs = make_docs(odd_texts)
+
+    def scores(name):
+        model = train_ngram_model(docs, f"file://{tmp_path}/{name}")
+        return len(model.triple_files), [r.score for r in score_texts(docs, model).orderBy("doc_id").collect()]
+
+    one, expected = scores("one")
+    monkeypatch.setattr("sparkmine.llm.ngram_model.SHARD_BYTES", 20_000)
+    several, found = scores("several")
+    assert one == 1 < several
+    assert np.allclose(found, expected)
 
 
 def test_model_of_no_texts(make_docs, tmp_path):
