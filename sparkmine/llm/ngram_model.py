@@ -32,10 +32,10 @@ from sparkmine.sources.tables import table_path
 
 #: The end of a text as a word; no real word holds a line feed.
 END = hash_words([b"\n"])
-COUNTED_WORDS = 2_000_000
+COUNTED_WORDS = 1_000_000
 SCORED_WORDS = 500_000
 #: Bytes of text per shard: what one task sums at a time.
-SHARD_BYTES = 24_000_000
+SHARD_BYTES = 12_000_000
 #: Of a pair or a word: after how many different words it was seen, how many
 #: entries it begins, and how many distinct ones seen once, twice, more often.
 _FACTS = 5
@@ -100,12 +100,20 @@ def _per_shard(save):
     return run
 
 
-def _summed(keys: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct keys in order, the sums of their numbers, and where each key stands first."""
+def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings equal keys together, and where each distinct key starts in it."""
     order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-    return keys[starts], np.add.reduceat(numbers[order], starts, axis=0, dtype=np.int64), order[starts]
+    ordered = keys[order]
+    return order, np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]][:len(keys)])
+
+
+def _summed(keys: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys in order, the sums of their rows of numbers, and where each key stands first."""
+    order, starts = _grouped(keys)
+    sums = np.empty((len(starts), numbers.shape[1]), np.int64)
+    for i in range(numbers.shape[1]):
+        sums[:, i] = np.add.reduceat(numbers[order, i], starts, dtype=np.int64)
+    return keys[order[starts]], sums, order[starts]
 
 
 def _count_of_counts(counts: np.ndarray) -> np.ndarray:
@@ -250,9 +258,9 @@ def _count_words(shards: int):
 
 def _save_words(folder: str):
     def save(shard: int, keys: list[bytes], numbers: list[bytes]) -> list[pa.RecordBatch]:
-        words, counts, _ = _summed(_unpack(keys, np.uint64, 1)[:, 0], _unpack(numbers, np.uint32, 1)[:, 0])
+        words, counts, _ = _summed(_unpack(keys, np.uint64, 1)[:, 0], _unpack(numbers, np.uint32, 1))
         path = write_arrays(folder, f"words-{shard}", [words, counts])
-        return [_file("words", shard, path, len(words), counts.sum(), _count_of_counts(counts))]
+        return [_file("words", shard, path, len(words), counts.sum(), _count_of_counts(counts[:, 0]))]
 
     return _per_shard(save)
 
@@ -275,46 +283,49 @@ def _count_triples(files: list[tuple[str, int]], shards: int):
     return run
 
 
-def _about_context(counts: np.ndarray) -> np.ndarray:
-    """What entries with these counts add to the facts of the pair or word that they begin with."""
-    facts = np.zeros((len(counts), _FACTS), np.int64)
-    facts[:, 1] = counts
-    facts[np.arange(len(counts)), 1 + np.minimum(counts, 3)] = 1
-    return facts
+def _begun(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What entries with these counts say about the pairs or words that they begin with."""
+    order, starts = _grouped(keys)
+    counts = counts[order]
+    facts = np.zeros((len(starts), _FACTS), np.uint32)
+    facts[:, 1] = np.add.reduceat(counts, starts)
+    for kind in (1, 2, 3):
+        facts[:, 1 + kind] = np.add.reduceat(np.minimum(counts, 3) == kind, starts, dtype=np.int64)
+    return keys[order[starts]], facts
 
 
-def _add_up(begins: np.ndarray, ends: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Facts of the pairs or words that entries begin and end with."""
-    ended = np.zeros((len(ends), _FACTS), np.int64)
-    ended[:, 0] = 1
-    keys, facts, _ = _summed(np.concatenate([begins, ends]), np.concatenate([_about_context(counts), ended]))
+def _ended(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What distinct entries say about the pairs or words that they end with."""
+    keys, counts = np.unique(keys, return_counts=True)
+    facts = np.zeros((len(keys), _FACTS), np.uint32)
+    facts[:, 0] = counts
     return keys, facts
 
 
 def _save_triples(folder: str, shards: int):
-    def save(shard: int, keys: list[bytes], numbers: list[bytes]) -> list[pa.RecordBatch]:
+    def save(shard: int, keys: list[bytes], numbers: list[bytes]) -> Iterator[pa.RecordBatch]:
         context, found = _unpack(keys, np.uint64, 1)[:, 0], _unpack(numbers, np.uint32, 2)
-        hashes, counts, at = _summed(_triple_hashes(context, found[:, 0]), found[:, 1])
-        context, word = context[at], found[at, 0]
+        hashes, counts, at = _summed(_triple_hashes(context, found[:, 0]), found[:, 1:])
+        context, word, counts = context[at], found[at, 0], counts[:, 0]
         path = write_arrays(folder, f"triples-{shard}", _small_numbers(hashes, counts))
-        pairs, facts = _add_up(context, _pairs(_halves(context)[1], word), counts)
-        return [_file("triples", shard, path, len(hashes), counts.sum(), _count_of_counts(counts)),
-                _entries(pairs, facts, shard_of(mix(pairs), shards))]
+        yield _file("triples", shard, path, len(hashes), counts.sum(), _count_of_counts(counts))
+        for pairs, facts in (_begun(context, counts), _ended(_pairs(_halves(context)[1], word))):
+            yield _entries(pairs, facts, shard_of(mix(pairs), shards))
 
     return _per_shard(save)
 
 
 def _save_pairs(folder: str, starts: np.ndarray):
-    def save(shard: int, keys: list[bytes], numbers: list[bytes]) -> list[pa.RecordBatch]:
+    def save(shard: int, keys: list[bytes], numbers: list[bytes]) -> Iterator[pa.RecordBatch]:
         pairs = _unpack(keys, np.uint64, 1)[:, 0]
         hashes, facts, at = _summed(mix(pairs), _unpack(numbers, np.uint32, _FACTS))
         path = write_arrays(folder, f"pairs-{shard}", _small_numbers(hashes, facts))
         # Two starts in a row come before words only and are no pair of the text.
         real = np.flatnonzero(facts[:, 0])
         before, word = _halves(pairs[at[real]])
-        words, about = _add_up(before, word, facts[real, 0])
-        return [_file("pairs", shard, path, len(hashes), len(real), _count_of_counts(facts[:, 0])),
-                _entries(words.astype(np.uint64), about, np.searchsorted(starts, words, "right") - 1)]
+        yield _file("pairs", shard, path, len(hashes), len(real), _count_of_counts(facts[:, 0]))
+        for words, about in (_begun(before, facts[real, 0]), _ended(word)):
+            yield _entries(words.astype(np.uint64), about, np.searchsorted(starts, words, "right") - 1)
 
     return _per_shard(save)
 
