@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -77,16 +78,33 @@ def accuracy(predictions: DataFrame, label: str = "label") -> float:
     return float(value) if value is not None else 0.0
 
 
+def train_forest(train: DataFrame, num_classes: int, trees: int = 30, max_depth: int = 12,
+                 max_bins: int = 100, seed: int = 42, features: str = "features", label: str = "label"):
+    """Fit a multiclass random forest with all features continuous."""
+    from pyspark.ml.classification import RandomForestClassifier
+    from pyspark.ml.functions import array_to_vector
+
+    data = train.select(array_to_vector(features).alias("features"),
+                        with_class_count(F.col(label), num_classes))
+    return RandomForestClassifier(numTrees=trees, maxDepth=max_depth, maxBins=max_bins, seed=seed,
+                                  featuresCol="features", labelCol="label").fit(data)
+
+
+def candidate_trees(train: DataFrame, validation: DataFrame, num_classes: int,
+                    impurities: Sequence[str] = ("gini", "entropy"), depths: Sequence[int] = (1, 20),
+                    bins: Sequence[int] = (10, 300), seed: int = 42) -> Iterator[tuple[tuple[str, int, int], object, float]]:
+    """Each setting (impurity, depth, bins) with its fitted tree and validation accuracy."""
+    for setting in product(impurities, depths, bins):
+        model = train_tree(train, num_classes, *setting, seed)
+        yield setting, model, accuracy(predict(model, validation))
+
+
 def tune_tree(train: DataFrame, validation: DataFrame, num_classes: int,
               impurities: Sequence[str] = ("gini", "entropy"), depths: Sequence[int] = (1, 20),
               bins: Sequence[int] = (10, 300), seed: int = 42) -> list[tuple[str, int, int, float]]:
     """Validation accuracy of each setting, best first."""
-    results = []
-    for impurity in impurities:
-        for depth in depths:
-            for nb in bins:
-                model = train_tree(train, num_classes, impurity, depth, nb, seed)
-                results.append((impurity, depth, nb, accuracy(predict(model, validation))))
+    results = [(*setting, share) for setting, _, share in
+               candidate_trees(train, validation, num_classes, impurities, depths, bins, seed)]
     return sorted(results, key=lambda r: -r[3])
 
 

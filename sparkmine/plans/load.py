@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sparkmine.functions.conditions import condition_tokens, missing_to_null
 from sparkmine.operators import itemsets as ops
 from sparkmine.operators.dedupe import dedupe_last
+from sparkmine.operators.event_chance import event_chance
 from sparkmine.operators.ranking import dense_number
 from sparkmine.operators.series import smooth_series
 from sparkmine.session import new_run_dir
@@ -158,6 +159,28 @@ def load_readings_latest(spark: SparkSession, data_dir: str,
     return spark.read.schema(LOAD_READINGS_SCHEMA).parquet(out)
 
 
+def forecast_high_load(latest: DataFrame) -> DataFrame:
+    """``station_id, date, time, load, high, chance`` for the readings of the last fifth of all dates.
+
+    ``chance`` is how likely a load above ``HIGH_LOAD_KW`` is at that time and in
+    that weather, learnt from the earlier dates only. ``latest`` has one row per
+    station, date and time; missing conditions and loads are allowed.
+    """
+    dates = latest.select("date").distinct()
+    last_old = dates.orderBy("date").limit(dates.count() * 4 // 5).agg(F.max("date")).first()[0]
+    is_old = F.coalesce(F.col("date") <= F.lit(last_old), F.lit(False))
+    judged = latest.withColumn("high", F.col("load") > HIGH_LOAD_KW)
+    conditions = ["time", "wind_direction", "wind_speed", "precip", "temper", "humid", "pressure", "weekday", "holiday"]
+    found = event_chance(judged.filter(is_old & F.col("high").isNotNull()), judged.filter(~is_old), "high",
+                         "station_id", {c: F.col(c) for c in conditions}, READING_KEY)
+    return found.select(*READING_KEY, "load", "high", "chance")
+
+
+def high_load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely high load was at each later reading, by what the earlier ones taught."""
+    return forecast_high_load(load_readings_latest(spark, data_dir))
+
+
 def station_load_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hamming-smoothed load per station, the window as long as the series."""
     latest = latest_readings(readings(spark, data_dir, with_position=True))

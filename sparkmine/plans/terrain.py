@@ -123,6 +123,31 @@ def cover_type_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "impurity string, depth int, bins int, accuracy double")
 
 
+def cover_type_final_test(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """How often each cover type of the test cells is predicted as each, by the best of nine models.
+
+    Eight trees and a forest are fitted to the training cells, and the one that
+    labels most validation cells correctly is saved in ``model_dir``, a new folder.
+    Only this one sees the test cells, so their counts are an honest estimate.
+    Returns ``label, prediction, n, model`` for all 49 pairs of labels.
+    """
+    points = split_points(labelled_points(cells(spark, data_dir))).persist()
+    train, validation, test = (points.filter(F.col("split") == name) for name in ops.SPLIT_NAMES)
+    forest = ops.train_forest(train, N_CLASSES, seed=SPLIT_SEED)
+    name, model, best = "forest", forest, ops.accuracy(ops.predict(forest, validation))
+    for setting, tree, share in ops.candidate_trees(train, validation, N_CLASSES, seed=SPLIT_SEED):
+        if share > best:
+            name, model, best = "-".join(map(str, setting)), tree, share
+    model.save(f"{model_dir or new_run_dir(spark, 'cover_type_final_test')}/model")
+    counts = (ops.predict(model, test)
+              .groupBy(F.col("label").cast("int").alias("label"), F.col("prediction").cast("int").alias("prediction"))
+              .agg(F.count("*").alias("n")))
+    pairs = spark.range(N_CLASSES * N_CLASSES).select(
+        F.expr(f"int(id div {N_CLASSES})").alias("label"), (F.col("id") % N_CLASSES).cast("int").alias("prediction"))
+    return (pairs.join(counts, ["label", "prediction"], "left")
+            .select("label", "prediction", F.coalesce("n", F.lit(0).cast("long")).alias("n"), F.lit(name).alias("model")))
+
+
 def cover_type_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """``cell_id, cover_type`` predicted by the saved depth-4 tree for unlabelled cells."""
     model = _saved_tree(spark, data_dir)
