@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.llm.shared_arrays import map_file, shard_of, write_arrays
-from sparkmine.llm.words import hash_words, id_and_text, mix, text_slices
+from sparkmine.llm.words import hash_words, id_and_text, mix, shard_count, text_slices
 from sparkmine.session import new_run_dir
 from sparkmine.sources.tables import table_path
 
@@ -34,7 +34,7 @@ from sparkmine.sources.tables import table_path
 END = hash_words([b"\n"])
 COUNTED_WORDS = 1_000_000
 SCORED_WORDS = 500_000
-#: Bytes of text per shard: what one task sums at a time.
+#: Most bytes of text per shard: what one task sums at a time.
 SHARD_BYTES = 12_000_000
 #: Of a pair or a word: after how many different words it was seen, how many
 #: entries it begins, and how many distinct ones seen once, twice, more often.
@@ -346,8 +346,7 @@ def _save_facts(folder: str, starts: np.ndarray):
 def train_ngram_model(docs: DataFrame, folder: str, id_col: str = "doc_id", text_col: str = "text") -> NgramModel:
     """Count the texts of ``docs`` and save the model's arrays in ``folder``, a shared path."""
     plain = id_and_text(docs, id_col, text_col)
-    size = plain.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = size // SHARD_BYTES + 1
+    shards = shard_count(plain, SHARD_BYTES)
     empty = write_arrays(folder, "empty", [])
 
     def summed(rows: DataFrame, save) -> DataFrame:

@@ -29,11 +29,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.llm.shared_arrays import shard_of
-from sparkmine.llm.words import hash_words, id_and_text, ngram_hashes, text_slices
+from sparkmine.llm.words import hash_words, id_and_text, ngram_hashes, shard_count, text_slices
 from sparkmine.sources.tables import table_path
 
 WINDOW = 20
 BLOCK_WORDS = 1_500_000
+#: Most bytes of text whose repeated windows one task removes at a time.
+SHARD_BYTES = 24_000_000
 _NO_ID = np.iinfo(np.int64).max
 _ENTRY = "shard int, found boolean, docs binary, counts binary, starts binary, hashes binary, sources binary, shifts binary"
 _FIELDS = [f.split()[0] for f in _ENTRY.split(", ")]
@@ -233,8 +235,8 @@ def remove_repeated_passages(docs: DataFrame, digest_only: bool = False, id_col:
     one id and text are one document read twice; different texts of one id, and all
     rows without an id, are documents of their own, ordered by their text's hash.
     """
-    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     plain = id_and_text(docs, id_col, text_col)
+    shards = shard_count(plain, SHARD_BYTES)
     spans = (plain.mapInArrow(_index_blocks(shards), _ENTRY)
              .groupBy("shard").applyInArrow(_join_indexes(shards), _ENTRY))
     key = F.coalesce("doc_id", F.lit(int(_NO_ID))).bitwiseXOR(F.xxhash64("text"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from sparkmine.llm.near_duplicates import near_duplicate_components
 from sparkmine.llm.repeated_passages import remove_repeated_passages
 
@@ -72,7 +74,9 @@ def brute_passages(texts):
     return out
 
 
-def test_passages_equal_brute_force(make_docs, odd_texts):
+@pytest.mark.parametrize("shard_bytes", [24_000_000, 5_000])
+def test_passages_equal_brute_force(make_docs, odd_texts, monkeypatch, shard_bytes):
+    monkeypatch.setattr("sparkmine.llm.repeated_passages.SHARD_BYTES", shard_bytes)
     passage = " ".join(f"p{i}" for i in range(40))
     texts = odd_texts + [f"{passage} start", f"before {passage}", "again and again " * 15, f"Before {passage[:90]} x"]
     rows = {r.doc_id: r for r in remove_repeated_passages(make_docs(texts)).collect()}

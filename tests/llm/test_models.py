@@ -88,7 +88,7 @@ def test_language_scores_do_not_depend_on_shards(make_docs, odd_texts, tmp_path,
     one, expected = scores("one")
     monkeypatch.setattr("sparkmine.llm.ngram_model.SHARD_BYTES", 20_000)
     several, found = scores("several")
-    assert one == 1 < several
+    assert one < several
     assert np.allclose(found, expected)
 
 
