@@ -3,7 +3,9 @@
 Graphs are ``vertices(id, ...)`` and ``edges(src, dst, weight)``. Every
 algorithm here works in rounds over whole frontiers or edge sets; each round
 is a few joins and partial aggregations, and its state is saved (or
-checkpointed) so lineage stays short and a stopped job can resume.
+checkpointed) so lineage stays short and a stopped job can resume. Tables with
+a row per vertex are merge-joined: broadcast in every round, they would pass
+through the driver again and again.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ class RoundLimitExceeded(RuntimeError):
 
 def known_edges(vertices: DataFrame, edges: DataFrame, vid: str = "id") -> DataFrame:
     """Edges whose two ends are both vertices."""
-    ids = vertices.select(F.col(vid).alias("_v"))
+    ids = vertices.select(F.col(vid).alias("_v")).hint("merge")
     return (edges.join(ids.withColumnRenamed("_v", "src"), "src", "left_semi")
             .join(ids.withColumnRenamed("_v", "dst"), "dst", "left_semi")
             .select(*edges.columns))
@@ -106,14 +108,14 @@ def _large_star(pairs: DataFrame) -> DataFrame:
     both = pairs.select(F.col("lo").alias("u"), F.col("hi").alias("v")).unionByName(
         pairs.select(F.col("hi").alias("u"), F.col("lo").alias("v")))
     low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    out = both.filter(F.col("v") > F.col("u")).join(low, "u").select("v", "m")
+    out = both.filter(F.col("v") > F.col("u")).join(low.hint("merge"), "u").select("v", "m")
     return _undirected_pairs(out, "v", "m")
 
 
 def _small_star(pairs: DataFrame) -> DataFrame:
     down = pairs.select(F.col("hi").alias("u"), F.col("lo").alias("v"))
     low = down.groupBy("u").agg(F.min("v").alias("m"))
-    leaves = down.join(low, "u").select("v", "m")
+    leaves = down.join(low.hint("merge"), "u").select("v", "m")
     centres = low.select(F.col("u").alias("v"), "m")
     return _undirected_pairs(leaves.unionByName(centres), "v", "m")
 
@@ -168,7 +170,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, vid: str = "id",
     component.
     """
     labels = component_labels(known_edges(vertices, edges, vid), state_dir=state_dir)
-    joined = vertices.join(labels.withColumnRenamed("node", vid), vid, "left")
+    joined = vertices.join(labels.withColumnRenamed("node", vid).hint("merge"), vid, "left")
     return joined.withColumn("component", F.coalesce("component", F.col(vid)))
 
 
@@ -181,8 +183,8 @@ def cycle_edges(vertices: DataFrame, edges: DataFrame, chosen: DataFrame, vid: s
     usable = known_edges(vertices, edges, vid)
     comps = connected_components(vertices.select(vid), known_edges(vertices, chosen, vid), vid,
                                  state_dir=state_dir)
-    c_src = comps.select(F.col(vid).alias("src"), F.col("component").alias("_cs"))
-    c_dst = comps.select(F.col(vid).alias("dst"), F.col("component").alias("_cd"))
+    c_src = comps.select(F.col(vid).alias("src"), F.col("component").alias("_cs")).hint("merge")
+    c_dst = comps.select(F.col(vid).alias("dst"), F.col("component").alias("_cd")).hint("merge")
     return (usable.join(c_src, "src").join(c_dst, "dst")
             .filter(F.col("_cs") == F.col("_cd"))
             .select(*edges.columns))
@@ -220,8 +222,8 @@ def minimum_spanning_forest(vertices: DataFrame, edges: DataFrame, vid: str = "i
     graph, labels = state["graph"], state["labels"]
     round_no = start
     while True:
-        lo_c = labels.select(F.col("node").alias("lo"), F.col("comp").alias("c_lo"))
-        hi_c = labels.select(F.col("node").alias("hi"), F.col("comp").alias("c_hi"))
+        lo_c = labels.select(F.col("node").alias("lo"), F.col("comp").alias("c_lo")).hint("merge")
+        hi_c = labels.select(F.col("node").alias("hi"), F.col("comp").alias("c_hi")).hint("merge")
         crossing = (graph.join(lo_c, "lo").join(hi_c, "hi")
                     .filter(F.col("c_lo") != F.col("c_hi"))).persist()
         if crossing.isEmpty():
@@ -237,7 +239,7 @@ def minimum_spanning_forest(vertices: DataFrame, edges: DataFrame, vid: str = "i
         merges = (chosen.join(lo_c, "lo").join(hi_c, "hi")
                   .select(F.col("c_lo").alias("src"), F.col("c_hi").alias("dst")))
         merged = component_labels(merges)
-        relabel = merged.select(F.col("node").alias("comp"), F.col("component").alias("_new"))
+        relabel = merged.select(F.col("node").alias("comp"), F.col("component").alias("_new")).hint("merge")
         new_labels = (labels.join(relabel, "comp", "left")
                       .select("node", F.coalesce("_new", "comp").alias("comp")))
         round_no += 1

@@ -148,3 +148,13 @@ def test_forest_and_components_resume_after_stop(spark, tmp_path):
     with pytest.raises(ops.RoundLimitExceeded):
         ops.component_labels(e, max_rounds=1, state_dir=state)
     assert {r.component for r in ops.component_labels(e, state_dir=state).collect()} == {1}
+
+
+def test_rounds_broadcast_no_vertex_table(spark):
+    v = spark.range(50)
+    e = v.select(F.col("id").alias("src"), ((F.col("id") * 7 + 1) % 50).alias("dst"), F.rand(1).alias("weight"))
+    pairs = ops._undirected_pairs(e)
+    plans_made = [ops.known_edges(v, e), ops._small_star(ops._large_star(pairs)), ops.connected_components(v, e)]
+    for df in plans_made:
+        df.collect()
+        assert "Broadcast" not in df._jdf.queryExecution().executedPlan().toString()
