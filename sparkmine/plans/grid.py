@@ -75,10 +75,10 @@ def grid_forest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """``component, nodes, forest_lines, total_weight`` per connected part."""
     comps = grid_components(spark, data_dir).select(F.col("node_id").alias("src"), "component")
     forest = grid_spanning_forest(spark, data_dir)
-    per_comp = (forest.join(comps, "src").groupBy("component")
+    per_comp = (forest.join(comps.hint("merge"), "src").groupBy("component")
                 .agg(F.count(F.lit(1)).alias("forest_lines"), F.sum("weight").alias("total_weight")))
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("nodes"))
-    return (sizes.join(per_comp, "component", "left")
+    return (sizes.join(per_comp.hint("merge"), "component", "left")
             .select("component", "nodes",
                     F.coalesce("forest_lines", F.lit(0)).cast("bigint").alias("forest_lines"),
                     F.coalesce("total_weight", F.lit(0.0)).alias("total_weight")))
