@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import time
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from sparkmine.operators.cluster import first_distinct, scaled
 from sparkmine.operators.ranking import highest
 from sparkmine.operators.recommender_tuning import draw_unplayed, hold_out
 from sparkmine.plans import connections, listening
+from sparkmine.session import release_unused
 from table_rows import spark_rows
 
 
@@ -63,3 +65,22 @@ def test_grid_search_ranks_eight_settings(spark, sf0001):
     assert len({tuple(r)[:3] for r in rows}) == 8 and len({r.pairs for r in rows}) == 1
     assert [r.auc for r in rows] == sorted((r.auc for r in rows), reverse=True)
     assert 0.5 < rows[0].auc <= 1 and rows[0].pairs > 0
+
+
+def test_shuffle_files_of_dropped_results_are_deleted(spark):
+    def files() -> set[str]:
+        found = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {found.apply(i).getName() for i in range(found.size())}
+
+    before = files()
+    sums = spark.sparkContext.range(1000).map(lambda i: (i % 10, i)).reduceByKey(int.__add__)
+    sums.collect()
+    written = files() - before
+    assert written
+    del sums
+    spark.range(1).collect()  # Spark's listeners refer to the latest job until the next one.
+    release_unused(spark)
+    deadline = time.monotonic() + 30
+    while written & files() and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert not written & files()
