@@ -38,11 +38,13 @@ TOXIC_TEXTS = 0.1
 PARTS = 3
 #: Words whose evidence a worker keeps between batches.
 _CACHE_WORDS = 400_000
+#: Most text that a worker spells at a time; a letter takes some hundred bytes while it is looked up.
+_SPELLED_BYTES = 500_000
 
 
 def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Arrow batches of (group, text): texts of each group per letter run of their different words."""
-    for groups, texts in text_slices(batches):
+    for groups, texts in text_slices(batches, _SPELLED_BYTES):
         for group in set(groups):
             words = [w for g, text in zip(groups, texts, strict=True) if g == group
                      for w in set(text.lower().split())]
@@ -75,7 +77,7 @@ def _evidence(tables: list[model.OrderTable]):
     cache: dict[bytes, float] = {}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in text_slices(batches):
+        for ids, texts in text_slices(batches, _SPELLED_BYTES):
             split = [text.lower().split() for text in texts]
             if len(cache) > _CACHE_WORDS:
                 cache.clear()

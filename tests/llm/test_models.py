@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from sparkmine.llm import toxicity, toxicity_model
 from sparkmine.llm.ngram_model import Scorer, discounts, score_texts, train_ngram_model
 from sparkmine.llm.quality import measure, quality_rules
 from sparkmine.llm.toxicity import score_toxicity
@@ -132,3 +135,18 @@ def test_quality_rules(spark, make_docs):
     assert all(rows[i].base_failed and not rows[i].kept for i in range(200, 204))
     unlabelled = quality_rules(make_docs(texts), labels.filter("false"))
     assert unlabelled.filter(F.col("kept") == F.col("base_failed")).count() == 0
+
+
+def test_toxicity_memory_does_not_follow_the_number_of_new_words():
+    lengths, runs = toxicity_model.letter_runs([b"kind", b"vile"])
+    runs, first = np.unique(runs, return_index=True)
+    tables = toxicity_model.fit(lengths[first].astype(np.int64), runs, np.ones((2, len(runs)), np.int64))
+    # Made up for the test: 300,000 different words.
+    texts = [b" ".join(b"%x" % (n * 2654435761 % 2**32) for n in range(i, i + 1000)) for i in range(0, 300_000, 1000)]
+    batch = pa.record_batch([pa.array(range(len(texts))), pa.array(texts)], ["doc_id", "text"])
+    tracemalloc.start()
+    rows = sum(found.num_rows for found in toxicity._evidence(tables)(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == len(texts)
+    assert peak < 200_000_000
