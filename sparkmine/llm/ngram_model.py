@@ -7,10 +7,15 @@ range of evenly spread hashes, so a very common word or triple is one entry per
 chunk and no shard is larger than the others. The number of shards follows the
 size of the texts.
 
-The shorter orders come from the longer one, without another pass. Triples say
-about each pair of words after how many different words it was seen, how often
-it begins a triple, and how many continuations it has had once, twice and more
-often. Pairs then say the same about single words.
+The shorter orders come from the longer one. Triples say about each pair of
+words after how many different words it was seen, how often it begins a triple,
+and how many continuations it has had once, twice and more often. Pairs then say
+the same about single words.
+
+Triples are counted in parts, by their middle word, with one pass over the texts
+for each. A part knows all there is to say about the pairs that begin or end its
+triples, so its shuffle files can go before the next one starts, and the disks
+hold those of one part at a time.
 Scoring maps the arrays into each worker's memory and reads the pages it needs.
 """
 
@@ -27,19 +32,25 @@ from pyspark.sql import functions as F
 
 from sparkmine.llm.shared_arrays import map_file, shard_of, write_arrays
 from sparkmine.llm.words import hash_words, id_and_text, mix, shard_count, text_slices
-from sparkmine.session import new_run_dir
+from sparkmine.session import new_run_dir, release_unused
 from sparkmine.sources.tables import table_path
 
 #: The end of a text as a word; no real word holds a line feed.
 END = hash_words([b"\n"])
 COUNTED_WORDS = 1_000_000
 SCORED_WORDS = 500_000
-#: Most bytes of text per shard: what one task sums at a time.
-SHARD_BYTES = 12_000_000
-#: Of a pair or a word: after how many different words it was seen, how many
-#: entries it begins, and how many distinct ones seen once, twice, more often.
-_FACTS = 5
-#: Entries on their way to a shard, or, with a ``kind``, a file that a shard was saved to.
+#: Triples are counted in 2 to the power of this many parts.
+PART_BITS = 2
+#: Most bytes of text per shard; one task sums the triples of one part of them at a time.
+SHARD_BYTES = 48_000_000
+#: Of a pair or a word: how many entries it begins, and how many distinct ones seen once, twice, more often.
+_BEGUN = 4
+#: Of a word: after how many different words it was seen, then what it begins.
+_FACTS = 1 + _BEGUN
+#: Hashes that share a slot of a saved table, on average.
+_SLOT_SIZE = 8
+_LOW = np.uint64(0xFFFFFFFF)
+#: Entries of some ``kind`` on their way to a shard, or the file that a shard was saved to.
 _STEP = pa.schema([("shard", pa.int32()), ("keys", pa.binary()), ("numbers", pa.binary()), ("kind", pa.string()),
                    ("place", pa.int32()), ("path", pa.string()), ("size", pa.int64()), ("total", pa.int64()),
                    ("seen", pa.list_(pa.int64()))])
@@ -75,11 +86,11 @@ def _unpack(packed: list[bytes], kind, width: int) -> np.ndarray:
     return np.ascontiguousarray(np.concatenate(parts)).view(kind)
 
 
-def _entries(keys: np.ndarray, numbers: np.ndarray, shard: np.ndarray) -> pa.RecordBatch:
+def _entries(kind: str, keys: np.ndarray, numbers: np.ndarray, shard: np.ndarray) -> pa.RecordBatch:
     """One packed row per shard that gets any; ``keys`` keep their order inside it."""
     order = np.argsort(shard, kind="stable")
     found, starts = np.unique(shard[order], return_index=True)
-    rows = [{"shard": int(i), "keys": _pack(keys[own]), "numbers": _pack(numbers[own].astype(np.uint32))}
+    rows = [{"kind": kind, "shard": int(i), "keys": _pack(keys[own]), "numbers": _pack(numbers[own].astype(np.uint32))}
             for i, own in zip(found, np.split(order, starts[1:]), strict=True)] if len(order) else []
     return pa.RecordBatch.from_pylist(rows, _STEP)
 
@@ -90,19 +101,19 @@ def _file(kind: str, place: int, path: str, size: int, total: int, seen: np.ndar
 
 
 def _per_shard(save):
-    """A function for one group of rows: ``save`` gets a shard's entries, rows about files pass."""
+    """A function for one group of rows: ``save`` gets a shard's entries of one kind, rows about files pass."""
     def run(table: pa.Table) -> pa.Table:
-        shard = table["shard"][0].as_py()
+        kind, shard = table["kind"][0].as_py(), table["shard"][0].as_py()
         if shard == _FILES:
             return table
-        return pa.Table.from_batches(save(shard, table["keys"].to_pylist(), table["numbers"].to_pylist()), _STEP)
+        return pa.Table.from_batches(save(kind, shard, table["keys"].to_pylist(), table["numbers"].to_pylist()), _STEP)
 
     return run
 
 
 def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """An order that brings equal keys together, and where each distinct key starts in it."""
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     ordered = keys[order]
     return order, np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]][:len(keys)])
 
@@ -129,14 +140,53 @@ def discounts(seen: np.ndarray) -> np.ndarray:
     return np.r_[0.0, np.clip(found, [0.1, 0.2, 0.3], [0.9, 1.8, 2.7])]
 
 
+def _coded(rows: np.ndarray) -> list[np.ndarray]:
+    """Rows of numbers as one byte each, for the 255 most frequent ones; the others are also written out.
+
+    The arrays hold how many are written out, the frequent rows, the others, their places, and the bytes.
+    """
+    width = rows.shape[1]
+    short = np.flatnonzero((rows < 1 << 12).all(axis=1))
+    keys = rows[short].astype(np.int64) @ (1 << 12 * np.arange(width))
+    _, first, inverse, counts = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+    top = np.argsort(-counts, kind="stable")[:255]
+    code = np.full(len(first), 255, np.uint8)
+    code[top] = np.arange(len(top))
+    codes = np.full(len(rows), 255, np.uint8)
+    codes[short] = code[inverse]
+    frequent = np.zeros((255, width), np.int64)
+    frequent[:len(top)] = rows[short[first[top]]]
+    others = np.flatnonzero(codes == 255)
+    return [np.array([len(others)]), frequent, rows[others].astype(np.int64), others.astype(np.uint32), codes]
+
+
+class CodedRows:
+    """The rows that ``_coded`` packed, read by their places."""
+
+    def __init__(self, data: np.ndarray, width: int):
+        others = int(data[:8].view(np.int64)[0]) if len(data) else 0
+        _, frequent, full, places, self.codes = np.split(
+            data, np.cumsum([8, 8 * 255 * width, 8 * others * width, 4 * others]))
+        self.frequent, self.full = (part.view(np.int64).reshape(-1, width) for part in (frequent, full))
+        self.places = places.view(np.uint32)
+
+    def take(self, at: np.ndarray) -> np.ndarray:
+        codes = self.codes[at]
+        out = self.frequent[np.minimum(codes, 254)]
+        others = np.flatnonzero(codes == 255)
+        out[others] = self.full[np.searchsorted(self.places, at[others].astype(np.uint32))]
+        return out
+
+
 class Words:
     """The sorted word hashes of all shards with their counts and, once known, their facts."""
 
     def __init__(self, files: list[tuple[str, int]], facts: list[str] | None = None):
         maps = [(map_file(path), size) for path, size in files]
         self.hashes = [m[:8 * n].view(np.uint64) for m, n in maps]
-        self.counts = [m[8 * n:].view(np.int64) for m, n in maps]
-        self.facts = [map_file(p).view(np.int64).reshape(-1, _FACTS) for p in facts or []]
+        self.counts = [CodedRows(m[8 * n:], 1) if n else None for m, n in maps]
+        self.facts = [CodedRows(map_file(path), _FACTS) if n else None
+                      for path, (_, n) in zip(facts or [], files, strict=False)]
         self.starts = np.r_[0, np.cumsum([n for _, n in files])].astype(np.int64)
 
     def find(self, wanted: np.ndarray) -> np.ndarray:
@@ -151,37 +201,47 @@ class Words:
                 out[cuts[i]:cuts[i + 1]] = np.where(keys[at] == part, self.starts[i] + at, -1)
         return out
 
-    def gather(self, parts: list[np.ndarray], numbers: np.ndarray) -> np.ndarray:
+    def gather(self, parts: list[CodedRows | None], width: int, numbers: np.ndarray) -> np.ndarray:
         """Rows of the sharded arrays at the ``numbers``; zeros for -1."""
-        width = parts[0].shape[1:] if parts else ()
-        out = np.zeros((len(numbers), *width), np.int64)
+        out = np.zeros((len(numbers), width), np.int64)
         order = np.argsort(numbers, kind="stable")
         cuts = np.searchsorted(numbers[order], self.starts)
         for i, part in enumerate(parts):
             own = order[cuts[i]:cuts[i + 1]]
-            out[own] = part[numbers[own] - self.starts[i]]
+            if len(own):
+                out[own] = part.take(numbers[own] - self.starts[i])
         return out
 
 
-def _small_numbers(hashes: np.ndarray, numbers: np.ndarray) -> list[np.ndarray]:
-    """Sorted hashes, one byte per number, then place and value of those that need more."""
-    flat = numbers.reshape(-1)
-    large = np.flatnonzero(flat > 254)
-    return [hashes, np.minimum(flat, 255).astype(np.uint8), np.column_stack([large, flat[large]]).astype(np.int64)]
+def _slots(hashes: np.ndarray, shards: int, size: int) -> np.ndarray:
+    """In which slot of its shard, which holds ``size`` hashes, each one lies."""
+    inside = ((hashes >> np.uint64(32)) * np.uint64(shards)) & _LOW
+    return (inside * np.uint64(size // _SLOT_SIZE + 1)) >> np.uint64(32)
+
+
+def _hash_table(hashes: np.ndarray, numbers: np.ndarray, shards: int) -> list[np.ndarray]:
+    """Where each slot starts, the hashes' lower halves in order inside their slots, and their numbers.
+
+    Shard and slot stand for the upper half: that leaves one chance in 500 million
+    to take an unknown hash for a known one.
+    """
+    slots = _slots(hashes, shards, len(hashes))
+    order = np.argsort((slots << np.uint64(32)) | (hashes & _LOW))
+    starts = np.searchsorted(slots, np.arange(len(hashes) // _SLOT_SIZE + 2, dtype=np.uint64))
+    return [starts.astype(np.uint32), (hashes[order] & _LOW).astype(np.uint32), *_coded(numbers[order])]
 
 
 class HashTable:
-    """Sorted hashes in shards with ``width`` numbers each; a shard is mapped once it is asked for."""
+    """Hashes in shards with ``width`` numbers each; a shard is mapped once it is asked for."""
 
     def __init__(self, files: list[tuple[str, int]], width: int):
         self.files, self.width, self.maps = files, width, {}
 
-    def _shard(self, i: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _shard(self, i: int) -> tuple[np.ndarray, np.ndarray, CodedRows]:
         if i not in self.maps:
             path, size = self.files[i]
-            data, end = map_file(path), (8 + self.width) * size
-            self.maps[i] = (data[:8 * size].view(np.uint64), data[8 * size:end],
-                            np.frombuffer(data[end:].tobytes(), np.int64).reshape(-1, 2))
+            starts, known, rows = np.split(map_file(path), np.cumsum([4 * (size // _SLOT_SIZE + 2), 4 * size]))
+            self.maps[i] = starts.view(np.uint32), known.view(np.uint32), CodedRows(rows, self.width)
         return self.maps[i]
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
@@ -190,16 +250,21 @@ class HashTable:
         out = np.zeros((len(wanted), self.width), np.int64)
         found, starts = np.unique(shard_of(wanted, len(self.files)), return_index=True)
         for i, a, b in zip(found.tolist(), starts, np.r_[starts, len(wanted)][1:], strict=True):
-            known, small, large = self._shard(i)
-            if not len(known):
+            size = self.files[i][1]
+            if not size:
                 continue
-            at = np.minimum(np.searchsorted(known, wanted[a:b]), len(known) - 1)
-            own = np.flatnonzero(known[at] == wanted[a:b])
-            flat = at[own, None] * self.width + np.arange(self.width)
-            rows = small[flat].astype(np.int64)
-            high = rows == 255
-            rows[high] = large[np.searchsorted(large[:, 0], flat[high]), 1]
-            out[a + own] = rows
+            slot_starts, known, rows = self._shard(i)
+            slots = _slots(wanted[a:b], len(self.files), size).astype(np.int64)
+            low = (wanted[a:b] & _LOW).astype(np.uint32)
+            at, end = slot_starts[slots].astype(np.int64), slot_starts[slots + 1].astype(np.int64)
+            # A binary search in all slots at once, for the first hash that is not smaller.
+            stop = end
+            while (at < stop).any():
+                middle = (at + stop) >> 1
+                smaller = (at < stop) & (known[np.minimum(middle, size - 1)] < low)
+                at, stop = np.where(smaller, middle + 1, at), np.where(smaller, stop, middle)
+            own = np.flatnonzero((at < end) & (known[np.minimum(at, size - 1)] == low))
+            out[a + own] = rows.take(at[own])
         return out[inverse]
 
 
@@ -211,8 +276,28 @@ def _halves(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
+def _part_of(middle: np.ndarray) -> np.ndarray:
+    """The part in which triples with these middle words are counted."""
+    return mix(middle.astype(np.uint64)) >> np.uint64(64 - PART_BITS)
+
+
+def _in_part(hashes: np.ndarray, middle: np.ndarray) -> np.ndarray:
+    """The hashes moved into the range of their part, so that a shard belongs to one part."""
+    return (hashes >> np.uint64(PART_BITS)) | (_part_of(middle) << np.uint64(64 - PART_BITS))
+
+
 def _triple_hashes(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return mix(mix(context) + word.astype(np.uint64))
+    return _in_part(mix(mix(context) + word.astype(np.uint64)), _halves(context)[1])
+
+
+def _begun_hashes(pairs: np.ndarray) -> np.ndarray:
+    """Hashes of pairs as the beginnings of triples."""
+    return _in_part(mix(pairs), _halves(pairs)[1])
+
+
+def _ended_hashes(pairs: np.ndarray) -> np.ndarray:
+    """Hashes of pairs as the ends of triples."""
+    return _in_part(mix(pairs), _halves(pairs)[0])
 
 
 def _previous(numbers: np.ndarray, first: np.ndarray, start: int) -> np.ndarray:
@@ -233,7 +318,8 @@ class NgramModel:
 
     word_files: list[tuple[str, int]]
     fact_files: list[str]
-    pair_files: list[tuple[str, int]]
+    begun_files: list[tuple[str, int]]
+    ended_files: list[tuple[str, int]]
     triple_files: list[tuple[str, int]]
     tokens: int
     triple_seen: np.ndarray
@@ -251,21 +337,21 @@ def _count_words(shards: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in _word_chunks(batches, COUNTED_WORDS):
             keys, counts = np.unique(np.concatenate(texts), return_counts=True)
-            yield _entries(keys, counts[:, None], shard_of(keys, shards))
+            yield _entries("words", keys, counts[:, None], shard_of(keys, shards))
 
     return run
 
 
 def _save_words(folder: str):
-    def save(shard: int, keys: list[bytes], numbers: list[bytes]) -> list[pa.RecordBatch]:
+    def save(kind: str, shard: int, keys: list[bytes], numbers: list[bytes]) -> list[pa.RecordBatch]:
         words, counts, _ = _summed(_unpack(keys, np.uint64, 1)[:, 0], _unpack(numbers, np.uint32, 1))
-        path = write_arrays(folder, f"words-{shard}", [words, counts])
-        return [_file("words", shard, path, len(words), counts.sum(), _count_of_counts(counts[:, 0]))]
+        path = write_arrays(folder, f"words-{shard}", [words, *_coded(counts)])
+        return [_file(kind, shard, path, len(words), counts.sum(), _count_of_counts(counts[:, 0]))]
 
     return _per_shard(save)
 
 
-def _count_triples(files: list[tuple[str, int]], shards: int):
+def _count_triples(files: list[tuple[str, int]], part: int, shards: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Words(files)
         start = int(words.starts[-1])
@@ -274,11 +360,13 @@ def _count_triples(files: list[tuple[str, int]], shards: int):
             keys, inverse = np.unique(np.concatenate(texts), return_inverse=True)
             word = words.find(keys)[inverse]
             before = _previous(word, first, start)
-            contexts, place = np.unique(_pairs(_previous(before, first, start), before), return_inverse=True)
-            triples, counts = np.unique(_pairs(place, word), return_counts=True)
+            own = np.flatnonzero(_part_of(before) == part)
+            contexts, place = np.unique(_pairs(_previous(before, first, start)[own], before[own]), return_inverse=True)
+            triples, counts = np.unique(_pairs(place, word[own]), return_counts=True)
             place, word = _halves(triples)
             context = contexts[place]
-            yield _entries(context, np.column_stack([word, counts]), shard_of(_triple_hashes(context, word), shards))
+            yield _entries("triples", context, np.column_stack([word, counts]),
+                           shard_of(_triple_hashes(context, word), shards))
 
     return run
 
@@ -287,57 +375,61 @@ def _begun(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     """What entries with these counts say about the pairs or words that they begin with."""
     order, starts = _grouped(keys)
     counts = counts[order]
-    facts = np.zeros((len(starts), _FACTS), np.uint32)
-    facts[:, 1] = np.add.reduceat(counts, starts)
+    facts = np.zeros((len(starts), _BEGUN), np.uint32)
+    facts[:, 0] = np.add.reduceat(counts, starts)
     for kind in (1, 2, 3):
-        facts[:, 1 + kind] = np.add.reduceat(np.minimum(counts, 3) == kind, starts, dtype=np.int64)
+        facts[:, kind] = np.add.reduceat(np.minimum(counts, 3) == kind, starts, dtype=np.int64)
     return keys[order[starts]], facts
 
 
 def _ended(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """What distinct entries say about the pairs or words that they end with."""
+    """After how many different words the pairs or words were seen that distinct entries end with."""
     keys, counts = np.unique(keys, return_counts=True)
-    facts = np.zeros((len(keys), _FACTS), np.uint32)
-    facts[:, 0] = counts
-    return keys, facts
+    return keys, counts[:, None]
 
 
 def _save_triples(folder: str, shards: int):
-    def save(shard: int, keys: list[bytes], numbers: list[bytes]) -> Iterator[pa.RecordBatch]:
+    def save(kind: str, shard: int, keys: list[bytes], numbers: list[bytes]) -> Iterator[pa.RecordBatch]:
         context, found = _unpack(keys, np.uint64, 1)[:, 0], _unpack(numbers, np.uint32, 2)
         hashes, counts, at = _summed(_triple_hashes(context, found[:, 0]), found[:, 1:])
-        context, word, counts = context[at], found[at, 0], counts[:, 0]
-        path = write_arrays(folder, f"triples-{shard}", _small_numbers(hashes, counts))
-        yield _file("triples", shard, path, len(hashes), counts.sum(), _count_of_counts(counts))
-        for pairs, facts in (_begun(context, counts), _ended(_pairs(_halves(context)[1], word))):
-            yield _entries(pairs, facts, shard_of(mix(pairs), shards))
+        context, word = context[at], found[at, 0]
+        path = write_arrays(folder, f"triples-{shard}", _hash_table(hashes, counts, shards))
+        counts = counts[:, 0]
+        yield _file(kind, shard, path, len(hashes), counts.sum(), _count_of_counts(counts))
+        pairs, facts = _begun(context, counts)
+        yield _entries("begun", pairs, facts, shard_of(_begun_hashes(pairs), shards))
+        pairs, facts = _ended(_pairs(_halves(context)[1], word))
+        yield _entries("ended", pairs, facts, shard_of(_ended_hashes(pairs), shards))
 
     return _per_shard(save)
 
 
-def _save_pairs(folder: str, starts: np.ndarray):
-    def save(shard: int, keys: list[bytes], numbers: list[bytes]) -> Iterator[pa.RecordBatch]:
-        pairs = _unpack(keys, np.uint64, 1)[:, 0]
-        hashes, facts, at = _summed(mix(pairs), _unpack(numbers, np.uint32, _FACTS))
-        path = write_arrays(folder, f"pairs-{shard}", _small_numbers(hashes, facts))
-        # Two starts in a row come before words only and are no pair of the text.
-        real = np.flatnonzero(facts[:, 0])
-        before, word = _halves(pairs[at[real]])
-        yield _file("pairs", shard, path, len(hashes), len(real), _count_of_counts(facts[:, 0]))
-        for words, about in (_begun(before, facts[real, 0]), _ended(word)):
-            yield _entries(words.astype(np.uint64), about, np.searchsorted(starts, words, "right") - 1)
+def _save_pairs(folder: str, shards: int, starts: np.ndarray):
+    def save(kind: str, shard: int, keys: list[bytes], numbers: list[bytes]) -> Iterator[pa.RecordBatch]:
+        pairs, begun = _unpack(keys, np.uint64, 1)[:, 0], kind == "begun"
+        hashes, facts, at = _summed((_begun_hashes if begun else _ended_hashes)(pairs),
+                                    _unpack(numbers, np.uint32, _BEGUN if begun else 1))
+        path = write_arrays(folder, f"{kind}-{shard}", _hash_table(hashes, facts, shards))
+        yield _file(kind, shard, path, len(hashes), len(hashes), _count_of_counts(facts[:, 0]))
+        if begun:
+            return
+        before, word = _halves(pairs[at])
+        for (words, about), first in ((_ended(word), 0), (_begun(before, facts[:, 0]), 1)):
+            rows = np.zeros((len(words), _FACTS), np.uint32)
+            rows[:, first:first + about.shape[1]] = about
+            yield _entries("facts", words.astype(np.uint64), rows, np.searchsorted(starts, words, "right") - 1)
 
     return _per_shard(save)
 
 
 def _save_facts(folder: str, starts: np.ndarray):
-    def save(shard: int, keys: list[bytes], numbers: list[bytes]) -> list[pa.RecordBatch]:
+    def save(kind: str, shard: int, keys: list[bytes], numbers: list[bytes]) -> list[pa.RecordBatch]:
         facts = np.zeros((starts[shard + 1] - starts[shard], _FACTS), np.int64)
         words, found, _ = _summed(_unpack(keys, np.uint64, 1)[:, 0], _unpack(numbers, np.uint32, _FACTS))
         facts[words.astype(np.int64) - starts[shard]] = found
-        path = write_arrays(folder, f"facts-{shard}", [facts])
+        path = write_arrays(folder, f"facts-{shard}", _coded(facts))
         # The last shard holds one entry: the start of a text, which only comes before words.
-        return [_file("facts", shard, path, len(facts), facts[:, 0].sum(),
+        return [_file(kind, shard, path, len(facts), facts[:, 0].sum(),
                       np.r_[_count_of_counts(facts[:, 0]), facts[0]])]
 
     return _per_shard(save)
@@ -346,37 +438,48 @@ def _save_facts(folder: str, starts: np.ndarray):
 def train_ngram_model(docs: DataFrame, folder: str, id_col: str = "doc_id", text_col: str = "text") -> NgramModel:
     """Count the texts of ``docs`` and save the model's arrays in ``folder``, a shared path."""
     plain = id_and_text(docs, id_col, text_col)
-    shards = shard_count(plain, SHARD_BYTES)
+    # By size alone: each shard sends to each other one, so their number must not follow the partitions.
+    shards = shard_count(plain, SHARD_BYTES, least=1)
+    all_shards = shards << PART_BITS
     empty = write_arrays(folder, "empty", [])
 
     def summed(rows: DataFrame, save) -> DataFrame:
-        return rows.groupBy("shard").applyInArrow(save, _STEP_DDL)
+        return rows.groupBy("kind", "shard").applyInArrow(save, _STEP_DDL)
 
-    def listed(rows: list, kind: str) -> list[tuple[str, int]]:
+    def listed(rows: list, kind: str, count: int) -> list[tuple[str, int]]:
         found = {r["place"]: (r["path"], r["size"]) for r in rows if r["kind"] == kind}
-        return [found.get(i, (empty, 0)) for i in range(shards)]
+        return [found.get(i, (empty, 0)) for i in range(count)]
 
     def seen(rows: list, kind: str) -> np.ndarray:
         return sum((np.array(r["seen"][:4]) for r in rows if r["kind"] == kind), np.zeros(4, np.int64))
 
     # One small row per saved file comes back; the arrays stay in their files.
     words = summed(plain.mapInArrow(_count_words(shards), _STEP_DDL), _save_words(folder)).collect()
-    word_files = listed(words, "words")
+    release_unused(docs.sparkSession)
+    word_files = listed(words, "words", shards)
     starts = np.r_[0, np.cumsum([n for _, n in word_files])].astype(np.int64)
     starts = np.r_[starts, starts[-1] + 1]
-    triples = summed(plain.mapInArrow(_count_triples(word_files, shards), _STEP_DDL), _save_triples(folder, shards))
-    rows = summed(summed(triples, _save_pairs(folder, starts)), _save_facts(folder, starts)).collect()
+    about_words = [f"{folder}/about_words/part={part}" for part in range(1 << PART_BITS)]
+    for part, path in enumerate(about_words):
+        summed(summed(plain.mapInArrow(_count_triples(word_files, part, all_shards), _STEP_DDL),
+                      _save_triples(folder, all_shards)),
+               _save_pairs(folder, all_shards, starts)).write.parquet(path)
+        release_unused(docs.sparkSession)
+    rows = summed(docs.sparkSession.read.schema(_STEP_DDL).parquet(*about_words), _save_facts(folder, starts)).collect()
     start_facts = [np.array(r["seen"][4:]) for r in rows if r["kind"] == "facts" and r["place"] == shards]
+    ended = listed(rows, "ended", all_shards)
     return NgramModel(
-        word_files, [path for path, _ in listed(rows, "facts")], listed(rows, "pairs"), listed(rows, "triples"),
-        sum(r["total"] for r in words), seen(rows, "triples"), seen(rows, "pairs"), seen(rows, "facts"),
-        sum(r["total"] for r in rows if r["kind"] == "pairs"), start_facts[0] if start_facts else np.zeros(_FACTS, np.int64))
+        word_files, [path for path, _ in listed(rows, "facts", shards)], listed(rows, "begun", all_shards), ended,
+        listed(rows, "triples", all_shards), sum(r["total"] for r in words), seen(rows, "triples"), seen(rows, "ended"),
+        seen(rows, "facts"), sum(n for _, n in ended), start_facts[0] if start_facts else np.zeros(_FACTS, np.int64))
 
 
 def _interpolated(counts: np.ndarray, context: np.ndarray, cut: np.ndarray, lower: np.ndarray) -> np.ndarray:
     """Discounted share of a context's entries, with what the discounts leave spread as ``lower``."""
-    total = np.maximum(context[:, 1], 1)
-    left = np.where(context[:, 1] > 0, context[:, 2:] @ cut[1:] / total, 1.0)
+    total = np.maximum(context[:, 0], 1)
+    # Not a matrix product: that would start threads of its own in every task.
+    off = context[:, 1] * cut[1] + context[:, 2] * cut[2] + context[:, 3] * cut[3]
+    left = np.where(context[:, 0] > 0, off / total, 1.0)
     return (counts - cut[np.minimum(counts, 3)]) / total + left * lower
 
 
@@ -385,11 +488,12 @@ class Scorer:
 
     def __init__(self, model: NgramModel):
         self.model, self.words = model, Words(model.word_files, model.fact_files)
-        self.pairs, self.triples = HashTable(model.pair_files, _FACTS), HashTable(model.triple_files, 1)
+        self.begun, self.ended = HashTable(model.begun_files, _BEGUN), HashTable(model.ended_files, 1)
+        self.triples = HashTable(model.triple_files, 1)
         self.triple_cut, self.pair_cut, self.word_cut = map(
             discounts, [model.triple_seen, model.pair_seen, model.word_seen])
         start = np.array([model.vocabulary])
-        self.two_starts = self.pairs.find(mix(_pairs(start, start)))[0]
+        self.two_starts = self.begun.find(_begun_hashes(_pairs(start, start)))[0]
 
     def _single(self, contexts: np.ndarray) -> np.ndarray:
         """Chances of words by the number of different words before them, unknown words included."""
@@ -403,27 +507,29 @@ class Scorer:
         first, size = _first_places(texts), self.model.vocabulary
         keys, inverse = np.unique(np.concatenate(texts), return_inverse=True)
         numbers = self.words.find(keys)
-        counts = self.words.gather(self.words.counts, numbers)
+        counts = self.words.gather(self.words.counts, 1, numbers)[:, 0]
         base = np.log10((counts + 1) / (self.model.tokens + size + 1))
-        facts = self.words.gather(self.words.facts, numbers)
+        facts = self.words.gather(self.words.facts, _FACTS, numbers)
 
         word = numbers[inverse]
         before = _previous(word, first, size)
         earlier = _previous(before, first, size)
         # An unknown word makes no known pair: its pairs and triples count as never seen.
         paired = (word >= 0) & (before >= 0)
-        about = np.zeros((len(word), _FACTS), np.int64)
-        about[paired] = self.pairs.find(mix(_pairs(before[paired], word[paired])))
+        pairs = _pairs(before[paired], word[paired])
+        ended, begun = np.zeros(len(word), np.int64), np.zeros((len(word), _BEGUN), np.int64)
+        ended[paired] = self.ended.find(_ended_hashes(pairs))[:, 0]
+        begun[paired] = self.begun.find(_begun_hashes(pairs))
         tripled = paired & (earlier >= 0)
         seen = np.zeros(len(word), np.int64)
         seen[tripled] = self.triples.find(
             _triple_hashes(_pairs(earlier[tripled], before[tripled]), word[tripled]))[:, 0]
 
-        one_back = np.r_[facts[inverse[:1]], facts[inverse[:-1]]]
-        one_back[first] = self.model.start_facts
-        two_back = np.r_[about[:1], about[:-1]]
+        one_back = np.r_[facts[inverse[:1]], facts[inverse[:-1]]][:, 1:]
+        one_back[first] = self.model.start_facts[1:]
+        two_back = np.r_[begun[:1], begun[:-1]]
         two_back[first] = self.two_starts
-        chance = _interpolated(about[:, 0], one_back, self.pair_cut, self._single(facts[:, 0])[inverse])
+        chance = _interpolated(ended, one_back, self.pair_cut, self._single(facts[:, 0])[inverse])
         chance = _interpolated(seen, two_back, self.triple_cut, chance)
         add = np.add.reduceat
         return add((counts > 0)[inverse].astype(np.int64), first), add(base[inverse], first), add(np.log10(chance), first)

@@ -35,11 +35,11 @@ def map_file(path: str) -> np.ndarray:
     if system.get_file_info(local).size == 0:
         return np.empty(0, np.uint8)
     if isinstance(system, fs.LocalFileSystem):
-        return np.memmap(local, np.uint8, "r")
+        return np.asarray(np.memmap(local, np.uint8, "r"))
     handle, copy = tempfile.mkstemp()
     with os.fdopen(handle, "wb") as out, system.open_input_stream(local) as source:
         shutil.copyfileobj(source, out)
-    mapped = np.memmap(copy, np.uint8, "r")
+    mapped = np.asarray(np.memmap(copy, np.uint8, "r"))
     os.unlink(copy)
     return mapped
 

@@ -65,15 +65,15 @@ def text_slices(batches, max_bytes: int = 4_000_000):
             yield ids, texts
 
 
-def shard_count(texts, shard_bytes: int) -> int:
+def shard_count(texts, shard_bytes: int, least: int | None = None) -> int:
     """Into how many groups to deal the rows of ``id_and_text``, so that one task can hold a group.
 
-    At least one for each shuffle partition, and more once these would pass ``shard_bytes`` of text.
+    At least ``least``, or one for each shuffle partition, and more once these would pass ``shard_bytes`` of text.
     """
     from pyspark.sql import functions as F
 
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // shard_bytes + 1)
+    return max(least or int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // shard_bytes + 1)
 
 
 def id_and_text(docs, id_col: str = "doc_id", text_col: str = "text"):

@@ -95,6 +95,17 @@ def test_language_scores_do_not_depend_on_shards(make_docs, odd_texts, tmp_path,
     assert np.allclose(found, expected)
 
 
+def test_language_model_files_are_small(make_docs, tmp_path):
+    rng = random.Random(7)
+    # Made up for the test: nearly every triple and pair of words comes once, which takes the most room.
+    docs = make_docs([" ".join(f"w{rng.randrange(3000)}" for _ in range(1000)) for _ in range(200)])
+    model = train_ngram_model(docs, f"file://{tmp_path}/model")
+    triples, pairs = (sum(n for _, n in files) for files in (model.triple_files, model.ended_files))
+    assert triples > pairs > 190_000
+    saved = sum(path.stat().st_size for path in (tmp_path / "model").glob("*.bin"))
+    assert saved < 6 * triples + 12 * pairs + 50 * model.vocabulary
+
+
 def test_model_of_no_texts(make_docs, tmp_path):
     model = train_ngram_model(make_docs([]), f"file://{tmp_path}/model")
     assert [r.n_known for r in score_texts(make_docs(["a b", None]), model).collect()] == [0, 0]
