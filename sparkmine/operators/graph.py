@@ -30,6 +30,11 @@ def known_edges(vertices: DataFrame, edges: DataFrame, vid: str = "id") -> DataF
             .select(*edges.columns))
 
 
+def _by_source(edges: DataFrame, parts: int) -> DataFrame:
+    """The edges, cached in ``parts`` partitions by source and in its order, so that no hop moves or sorts them again."""
+    return edges.repartition(parts, "src").sortWithinPartitions("src").persist()
+
+
 def _relax(state: DataFrame, by_source: DataFrame) -> DataFrame:
     """One hop: offer each fresh vertex's distance plus edge weight to its targets.
 
@@ -74,7 +79,7 @@ def shortest_distances(vertices: DataFrame, edges: DataFrame, origin: int, vid:
         raise ValueError("negative edge weight")
     cap = max_rounds or max(1, -(-vertices.count() // hops_per_round))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    by_source = usable.repartition(parts, "src").persist()
+    by_source = _by_source(usable, parts)
     store = RoundStore(spark, state_dir)
     start = store.last("state")
     if start is None:

@@ -46,6 +46,19 @@ def test_bad_inputs(spark):
         ops.shortest_distances(v, e, 1, max_rounds=1, hops_per_round=1)
 
 
+def test_hops_do_not_sort_the_edges_again(spark):
+    v, e = graph(spark)
+    start = spark.createDataFrame([(1, 0.0, True)], "node long, distance double, fresh boolean")
+    by_source = ops._by_source(e, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    result = ops._relax(start, by_source.hint("merge"))
+    assert {r.node: r.distance for r in result.collect()} == {1: 0.0, 2: 4.0, 3: 1.0}
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    by_source.unpersist()
+    hop = plan.split("InMemoryRelation")[0]
+    assert "SortMergeJoin" in hop and "Sort [node#" in hop
+    assert "Sort [src#" not in hop and "hashpartitioning(src#" not in hop
+
+
 def kruskal(edges):
     parent = {}
     def find(x):
