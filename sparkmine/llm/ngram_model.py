@@ -1,27 +1,27 @@
 """An interpolated modified Kneser-Ney model of word triples in sorted hash arrays.
 
 The first pass over the training texts counts words; a word's number is its
-place in the sorted array of word hashes. The second counts triples of word
-numbers. Both are counted per chunk of text first and then summed per shard, a
-range of evenly spread hashes, so a very common word or triple is one entry per
-chunk and no shard is larger than the others. The number of shards follows the
-size of the texts.
+place in the sorted array of word hashes. The second writes each text as a list
+of word numbers, from which triples are counted. Words and triples are counted per
+chunk of text first and then summed per shard, a range of evenly spread hashes, so
+a very common word or triple is one entry per chunk and no shard is larger than
+the others. The number of shards follows the size of the texts.
 
 The shorter orders come from the longer one. Triples say about each pair of
 words after how many different words it was seen, how often it begins a triple,
 and how many continuations it has had once, twice and more often. Pairs then say
 the same about single words.
 
-Triples are counted in parts, by their middle word, with one pass over the texts
-for each. A part knows all there is to say about the pairs that begin or end its
-triples, so its shuffle files can go before the next one starts, and the disks
-hold those of one part at a time.
+Triples are counted in parts, by their middle word, with one pass over the word
+numbers for each. A part knows all there is to say about the pairs that begin or
+end its triples, so its shuffle files can go before the next one starts, and the
+disks hold those of one part at a time.
 Scoring maps the arrays into each worker's memory and reads the pages it needs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -56,25 +56,32 @@ _STEP = pa.schema([("shard", pa.int32()), ("keys", pa.binary()), ("numbers", pa.
                    ("seen", pa.list_(pa.int64()))])
 _STEP_DDL = ("shard int, keys binary, numbers binary, kind string, place int, path string, size long, total long, "
              "seen array<long>")
+#: A text as the numbers of its words.
+_NUMBERS_DDL = "words array<int>"
 #: The shard in which rows about saved files travel on.
 _FILES = -1
 
 
-def _word_chunks(batches, size: int) -> Iterator[tuple[list, list[np.ndarray]]]:
-    """Ids and word hashes (with the end) of successive texts, about ``size`` words at a time."""
+def _chunks(found: Iterable[tuple[int | None, np.ndarray]], size: int) -> Iterator[tuple[list, list[np.ndarray]]]:
+    """Ids and words of successive texts, about ``size`` words at a time."""
     ids, texts, held = [], [], 0
-    for doc_ids, found in text_slices(batches):
-        for doc_id, text in zip(doc_ids, found, strict=True):
-            ids.append(doc_id)
-            texts.append(np.concatenate([hash_words(text.lower().split()), END]))
-            held += len(texts[-1])
-            if held >= size:
-                yield ids, texts
-                ids, texts, held = [], [], 0
+    for doc_id, words in found:
+        ids.append(doc_id)
+        texts.append(words)
+        held += len(words)
+        if held >= size:
+            yield ids, texts
+            ids, texts, held = [], [], 0
     if ids:
         yield ids, texts
 
 
+def _word_chunks(batches, size: int) -> Iterator[tuple[list, list[np.ndarray]]]:
+    """Ids and word hashes (with the end) of successive texts, about ``size`` words at a time."""
+    return _chunks(((doc_id, np.concatenate([hash_words(text.lower().split()), END]))
+                    for ids, texts in text_slices(batches) for doc_id, text in zip(ids, texts, strict=True)), size)
+
+
 def _pack(values: np.ndarray) -> bytes:
     """The values compressed byte by byte, all first bytes first."""
     return zstandard.compress(np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes(), 1)
@@ -351,14 +358,26 @@ def _save_words(folder: str):
     return _per_shard(save)
 
 
-def _count_triples(files: list[tuple[str, int]], part: int, shards: int):
+def _number_words(files: list[tuple[str, int]]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Words(files)
-        start = int(words.starts[-1])
         for _, texts in _word_chunks(batches, COUNTED_WORDS):
-            first = _first_places(texts)
             keys, inverse = np.unique(np.concatenate(texts), return_inverse=True)
-            word = words.find(keys)[inverse]
+            # Spark has no unsigned type; the upper half of the numbers becomes negative on the way.
+            numbers = words.find(keys).astype(np.uint32).view(np.int32)[inverse]
+            starts = np.r_[_first_places(texts), len(numbers)].astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(starts, numbers)], ["words"])
+
+    return run
+
+
+def _count_triples(start: int, part: int, shards: int):
+    """Count the triples of one part in texts of word numbers; ``start`` stands before each text."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbered = ((None, text.values.to_numpy().view(np.uint32)) for batch in batches for text in batch.column(0))
+        for _, texts in _chunks(numbered, COUNTED_WORDS):
+            first = _first_places(texts)
+            word = np.concatenate(texts).astype(np.int64)
             before = _previous(word, first, start)
             own = np.flatnonzero(_part_of(before) == part)
             contexts, place = np.unique(_pairs(_previous(before, first, start)[own], before[own]), return_inverse=True)
@@ -459,9 +478,13 @@ def train_ngram_model(docs: DataFrame, folder: str, id_col: str = "doc_id", text
     word_files = listed(words, "words", shards)
     starts = np.r_[0, np.cumsum([n for _, n in word_files])].astype(np.int64)
     starts = np.r_[starts, starts[-1] + 1]
+    # Each part reads the numbers, which spares it cutting and looking up all words again.
+    numbers = f"{folder}/word_numbers"
+    plain.mapInArrow(_number_words(word_files), _NUMBERS_DDL).write.parquet(numbers, compression="zstd")
+    numbered = docs.sparkSession.read.schema(_NUMBERS_DDL).parquet(numbers)
     about_words = [f"{folder}/about_words/part={part}" for part in range(1 << PART_BITS)]
     for part, path in enumerate(about_words):
-        summed(summed(plain.mapInArrow(_count_triples(word_files, part, all_shards), _STEP_DDL),
+        summed(summed(numbered.mapInArrow(_count_triples(int(starts[-2]), part, all_shards), _STEP_DDL),
                       _save_triples(folder, all_shards)),
                _save_pairs(folder, all_shards, starts)).write.parquet(path)
         release_unused(docs.sparkSession)

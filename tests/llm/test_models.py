@@ -95,6 +95,19 @@ def test_language_scores_do_not_depend_on_shards(make_docs, odd_texts, tmp_path,
     assert np.allclose(found, expected)
 
 
+def test_language_model_reads_the_texts_three_times(spark, make_docs, odd_texts, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        reads.add(1)
+        return text
+
+    train_ngram_model(make_docs(odd_texts).withColumn("text", counted("text")), f"file://{tmp_path}/model")
+    # For their size, their words and their word numbers; triples come from the numbers.
+    assert reads.value == 3 * len(odd_texts)
+
+
 def test_language_model_files_are_small(make_docs, tmp_path):
     rng = random.Random(7)
     # Made up for the test: nearly every triple and pair of words comes once, which takes the most room.
