high_load_drivers: drop conditions that cannot matter before merging readings

Symptom: high_load_drivers shuffled far more than it read, since rare conditions kept nearly all readings apart when equal ones were merged.
Evidence: On 60,937 readings it wrote 17 MB of shuffle and read 19, at 1083 CPU seconds a GB; on 608,964 readings (6.7 MB) a local run's event log shows 227 and 240 MB.
Fix: Keep only frequent conditions before merging, and only those of the high-load combinations when counting them among all readings. A reading has nine conditions at most, so at 10 % support 90 are kept at most, whatever the data size.
Effect: at 1 GB of input CPU 811 -> 293 s, shuffle 1.91 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.27 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 739 -> 101 MB; at 6 GB of input CPU 3150 -> 731 s, shuffle 11.19 -> 0.00 GB, spill 2.81 -> 0.00 GB, read 1.20 -> 1.64 GB, longest task 75 -> 18 s, peak JVM execution memory of a task 906 -> 101 MB; with hot keys, at 1 GB of input CPU 740 -> 264 s, shuffle 1.91 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.27 GB, longest task 15 -> 5 s, peak JVM execution memory of a task 739 -> 101 MB.

@@ -58,6 +58,11 @@ def compress_baskets(baskets: DataFrame, items: str = "items",
             .groupBy("items").agg(F.sum("weight").alias("weight")))
 
 
+def keep_items(baskets: DataFrame, kept: list[str], items: str = "items") -> DataFrame:
+    """The baskets with the ``kept`` items only, a short list; a basket may end up empty."""
+    return baskets.withColumn(items, F.array_intersect(items, F.array(*map(F.lit, kept)).cast("array<string>")))
+
+
 def item_counts(baskets: DataFrame, items: str = "items",
                 weight: str | None = None) -> DataFrame:
     """``item, freq``: the weighted number of baskets holding each item."""

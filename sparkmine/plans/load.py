@@ -41,16 +41,20 @@ def tokenised(df: DataFrame) -> DataFrame:
 def condition_patterns(df: DataFrame, support: str = TEN_PERCENT) -> DataFrame:
     """Frequent token sets over the readings of ``df``, ordered by items.
 
-    Readings are baskets of at most nine tokens; identical baskets are merged
-    before mining, which the many repeated conditions make worthwhile.
+    Readings are baskets of at most nine tokens, so no more than 9 / ``support``
+    tokens can be frequent. The others are dropped first: few different baskets
+    are left then, however many readings there are, and identical ones are merged
+    before mining.
     """
     baskets = tokenised(df).select(F.col("tokens").alias("items"))
     n = baskets.count()
     if n == 0:
         return df.sparkSession.createDataFrame(
             [], "items array<string>, size int, freq bigint, support double")
-    merged = ops.compress_baskets(baskets)
-    found = ops.frequent_itemsets(merged, ops.min_count_for(support, n), n, weight="weight")
+    min_count = ops.min_count_for(support, n)
+    frequent = ops.item_counts(baskets).filter(F.col("freq") >= min_count).collect()
+    merged = ops.compress_baskets(ops.keep_items(baskets, [r["item"] for r in frequent]))
+    found = ops.frequent_itemsets(merged, min_count, n, weight="weight")
     return found.orderBy("items")
 
 
@@ -90,7 +94,10 @@ def high_load_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     known = readings(spark, data_dir).filter(F.col("load").isNotNull())
     n, n_high = known.agg(F.count(F.lit(1)), F.count(F.when(F.col("load") > HIGH_LOAD_KW, 1))).first()
     high = condition_patterns(high_load(known)).select("items", F.col("freq").alias("high_freq"))
-    counted = ops.count_itemsets(tokenised(known).select(F.col("tokens").alias("items")), high)
+    # A tenth of the high readings holds each token of a combination, so there are 90 at most.
+    tokens = [r["token"] for r in high.select(F.explode("items").alias("token")).distinct().collect()]
+    baskets = tokenised(known).select(F.col("tokens").alias("items"))
+    counted = ops.count_itemsets(ops.keep_items(baskets, tokens), high)
     shares = counted.withColumn("high_share", F.col("high_freq") / F.col("freq")).withColumn(
         "lift", F.col("high_share") / F.lit(n_high / n if n_high else 1.0))
     ranked = dense_number(shares, [F.col("high_share").desc(), F.col("high_freq").desc(), F.col("items").asc()], "rank")

@@ -8,7 +8,9 @@ from collections import Counter, defaultdict
 import pytest
 
 from table_rows import spark_rows
+from sparkmine.operators import itemsets
 from sparkmine.plans import articles, baskets, load, mail, terrain
+from sparkmine.sources.tables import LOAD_READINGS_SCHEMA
 
 
 def test_basket_rules_match_direct_counts(spark, sf0001):
@@ -42,6 +44,25 @@ def test_high_load_drivers_match_direct_counts(spark, sf0001):
     assert order == sorted(order) and [r["rank"] for r in got] == list(range(1, len(got) + 1))
 
 
+def test_rare_conditions_do_not_keep_baskets_apart(spark, tmp_path, monkeypatch):
+    # Every reading has a pressure of its own.
+    rows = [(1, "20200101", i % 2 * 100, 10, "1", "0", "5", "9", 900.0 + i, None, "1", "0", 15000.0 if i % 2 else 10.0)
+            for i in range(200)]
+    spark.createDataFrame(rows, LOAD_READINGS_SCHEMA).write.parquet(f"{tmp_path}/load_readings.parquet")
+    merge, merged = itemsets.compress_baskets, []
+
+    def counted(*args, **kwargs):
+        found = merge(*args, **kwargs)
+        merged.append(found.count())
+        return found
+
+    monkeypatch.setattr(itemsets, "compress_baskets", counted)
+    found = {tuple(r["items"]): (r.high_freq, r.freq) for r in load.high_load_drivers(spark, str(tmp_path)).collect()}
+    assert len(found) == 2 ** 8 - 1
+    assert (found["time1",], found["dir1",], found["dir1", "time1"]) == ((100, 100), (100, 200), (100, 100))
+    assert max(merged) == 2
+
+
 def test_daily_load_is_smoothed_over_all_days(spark, sf0001):
     loads = defaultdict(list)
     for r in load.readings(spark, sf0001).collect():
